@@ -1,0 +1,35 @@
+"""Stage outputs that are reused only when their write completed.
+
+A Parquet write commits a ``_SUCCESS`` marker last; a stage whose folder lacks it (the job
+stopped or failed while writing) counts as incomplete and is written again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+
+def is_complete(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> bool:
+    try:
+        spark.read.text(f"{path.rstrip('/')}/{marker}").limit(1).collect()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return False
+        raise
+    return True
+
+
+def model_complete(spark: SparkSession, path: str) -> bool:
+    """An MLlib model folder is complete once its metadata write has committed."""
+    return is_complete(spark, f"{path.rstrip('/')}/metadata")
+
+
+def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame], reuse: bool = True) -> DataFrame:
+    """Return the table at ``path``, writing ``build()`` there first unless a complete copy
+    exists and ``reuse`` is set."""
+    if not (reuse and is_complete(spark, path)):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

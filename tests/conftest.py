@@ -85,8 +85,22 @@ def _norm(v):
     return v
 
 
+def _sortable(v):
+    if v is None:
+        return (0, 0)
+    if isinstance(v, bool):
+        return (1, int(v))
+    if isinstance(v, int):
+        return (1, v)
+    if isinstance(v, float):
+        return (1, float(f"{v:.6e}"))
+    if hasattr(v, "isoformat"):
+        return (2, v.replace(tzinfo=None).isoformat())
+    return (3, repr(v))
+
+
 def _key(row):
-    return tuple((0, "") if v is None else (1, repr(v) if not isinstance(v, (int, float)) else f"{float(v):.6e}") for v in row)
+    return tuple(_sortable(v) for v in row)
 
 
 def _close(a, b, rel=1e-9, abs_=1e-9):
