@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.events import fill_missing, flag, lowercase_categoricals, page_domain, purchase_flag
 from clickweave.operators import sessions as sess
-from clickweave.plans.common import clickstream, output_dir, processed
+from clickweave.plans.common import clickstream, processed
 from clickweave.plans.preprocess import event_times
 from clickweave.schemas import CATEGORICAL_COLUMNS, CLICKSTREAM, column_names
-from clickweave.sources.sinks import write_and_reload
 
 CONVERSION_ROW_COLUMNS = [
     "user_id",
@@ -77,9 +76,10 @@ def session_first_event(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preprocess_clickstream(spark: SparkSession, folder: str) -> DataFrame:
-    """Preprocessing stage: write the processed events table and return it."""
-    out = output_dir(spark, folder, "preprocess_clickstream") + "/processed_events"
-    return write_and_reload(processed(spark, folder), out)
+    """Preprocessing stage: write the processed events table, replacing earlier output."""
+    from clickweave.plans.stages import StageRun
+
+    return StageRun(spark, folder, rebuild=["preprocess_clickstream"]).processed()
 
 
 def conversion_rows_of(processed_events: DataFrame) -> DataFrame:
@@ -92,12 +92,6 @@ def conversion_rows_of(processed_events: DataFrame) -> DataFrame:
     )
 
 
-def conversion_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the conversion rows table and return it."""
-    out = output_dir(spark, folder, "conversion_rows") + "/conversion_rows"
-    return write_and_reload(conversion_rows_of(processed(spark, folder)), out)
-
-
 def class_distribution_of(rows: DataFrame) -> DataFrame:
     return rows.groupBy("converted").agg(F.count(F.lit(1)).cast("bigint").alias("sessions"))
 

@@ -1,41 +1,28 @@
-"""Feature, segmentation and conversion-model jobs.
+"""Feature, segmentation, conversion-model and evaluation jobs over a data folder.
 
-Stage outputs (feature tables with their fitted specs, the split, the fitted forest, the
-segment model) are written below the workspace, and later jobs over the same data folder
-reuse an output once its write has completed, the way the stages of one run hand tables to
-each other.
+Stage jobs build their own stage again ("replacing earlier output") and reuse complete
+outputs of the stages they depend on; the other jobs read stage outputs, building any that
+are missing. All stage outputs of a data folder live in one ``StageRun`` folder below the
+workspace.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators import conversion as conv
 from clickweave.operators import features as feat
-from clickweave.operators import kmeans
 from clickweave.operators import sampling
-from clickweave.plans.common import output_dir, processed
-from clickweave.plans.events import conversion_rows_of
+from clickweave.plans.stages import SEED, StageRun
 from clickweave.plans.users import profiles_of
-from clickweave.schemas import (
-    CONVERSION_CATEGORICAL_COLUMNS,
-    CONVERSION_NUMERIC_COLUMNS,
-    USER_CATEGORICAL_COLUMNS,
-    USER_NUMERIC_COLUMNS,
-)
-from clickweave.sources import stages
-
-SEED = 42
-RESTARTS = 10
-SEGMENT_K = 4
-ELBOW_KS = list(range(2, 11))
+from clickweave.schemas import USER_CATEGORICAL_COLUMNS, USER_NUMERIC_COLUMNS
+from clickweave.sources.sinks import sink_csv
+from clickweave.workspace import job_dir
 
 
-class SingleClassError(ValueError):
-    """Raised when conversion rows hold one label and relabelling was not requested."""
+def _run(spark: SparkSession, folder: str, *rebuild: str) -> StageRun:
+    return StageRun(spark, folder, rebuild=rebuild)
 
 
 # ---------------------------------------------------------------- user features
@@ -55,219 +42,112 @@ def one_hot_categoricals(spark: SparkSession, folder: str) -> DataFrame:
     return feat.one_hot_long(profiles, spec, "user_id")
 
 
-def _user_features(spark: SparkSession, folder: str) -> tuple[DataFrame, feat.FeatureSpec]:
-    base = output_dir(spark, folder, "user_feature_table")
-    table, spec_path = f"{base}/features", f"{base}/spec"
-    if stages.is_complete(spark, table) and stages.is_complete(spark, spec_path):
-        return spark.read.parquet(table), feat.FeatureSpec.load(spark, spec_path)
-    profiles = stages.materialize(spark, f"{base}/profiles", lambda: profiles_of(spark, folder))
-    spec = feat.fit_features(profiles, USER_NUMERIC_COLUMNS, USER_CATEGORICAL_COLUMNS)
-    feat.feature_vectors(profiles, spec, ["user_id"]).write.mode("overwrite").parquet(table)
-    spec.save(spark, spec_path)
-    return spark.read.parquet(table), spec
+def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature stage, user side: write the user profile table."""
+    return _run(spark, folder, "user_profiles").profiles()
 
 
 def user_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature stage: one scaled, one-hot feature array per user; table and spec written."""
-    return _user_features(spark, folder)[0]
-
-
-# ---------------------------------------------------------- conversion features
+    """Feature stage: write one scaled, one-hot feature array per user and the fitted spec."""
+    return _run(spark, folder, "user_feature_table").user_features()[0]
 
 
-def _conversion_rows(spark: SparkSession, folder: str) -> DataFrame:
-    base = output_dir(spark, folder, "conversion_feature_table")
-    return stages.materialize(spark, f"{base}/conversion_rows", lambda: conversion_rows_of(processed(spark, folder)))
-
-
-def _conversion_features(spark: SparkSession, folder: str) -> tuple[DataFrame, feat.FeatureSpec]:
-    base = output_dir(spark, folder, "conversion_feature_table")
-    table, spec_path = f"{base}/features", f"{base}/spec"
-    if stages.is_complete(spark, table) and stages.is_complete(spark, spec_path):
-        return spark.read.parquet(table), feat.FeatureSpec.load(spark, spec_path)
-    rows = _conversion_rows(spark, folder)
-    spec = feat.fit_features(rows, CONVERSION_NUMERIC_COLUMNS, CONVERSION_CATEGORICAL_COLUMNS)
-    feat.feature_vectors(rows, spec, ["session_id", "converted"]).write.mode("overwrite").parquet(table)
-    spec.save(spark, spec_path)
-    return spark.read.parquet(table), spec
+def conversion_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one labelled row per session, taken from its first processed row."""
+    return _run(spark, folder, "conversion_rows").conversion_rows()
 
 
 def conversion_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature stage: one labelled feature array per session; table and spec written."""
-    return _conversion_features(spark, folder)[0]
+    """Feature stage: write one labelled feature array per session and the fitted spec."""
+    return _run(spark, folder, "conversion_feature_table").conversion_features()[0]
 
 
 # ------------------------------------------------------------------- segments
 
 
-def _sweep(spark: SparkSession, folder: str) -> list[kmeans.KMeansResult]:
-    features, _ = _user_features(spark, folder)
-    configs = [(k, SEED + r) for k in ELBOW_KS for r in range(RESTARTS)]
-    return kmeans.fit_many(features, configs, "features", "user_id")
-
-
-def elbow_of(results: list[kmeans.KMeansResult], spark: SparkSession) -> DataFrame:
-    rows = []
-    for k in sorted({r.k for r in results}):
-        best = kmeans.best_of([r for r in results if r.k == k])
-        rows.append((k, float(best.cost) if best else None))
-    return spark.createDataFrame(rows, "k int, cost double")
+def segment_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Mining stage: K-means segments (k = 4, ten restarts, seed 42) with the k = 2..10 cost
+    sweep, per-cluster feature means and sizes, and the saved model."""
+    return _run(spark, folder, "segment_users").segments()
 
 
 def kmeans_elbow(spark: SparkSession, folder: str) -> DataFrame:
-    """Lowest within-cluster sum of squared distances over ten restarts, for k = 2..10."""
-    return elbow_of(_sweep(spark, folder), spark)
-
-
-def _renumber(assigned: DataFrame, k: int) -> DataFrame:
-    """Clusters numbered by member count descending, ties by their smallest user id."""
-    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.min("user_id").alias("first")).collect()
-    order = sorted(sizes, key=lambda r: (-r["n"], r["first"]))
-    mapping = {r["cluster"]: i for i, r in enumerate(order)}
-    expr = F.lit(None).cast("int")
-    for old, new in mapping.items():
-        expr = F.when(F.col("cluster") == F.lit(old), F.lit(new)).otherwise(expr)
-    return assigned.withColumn("cluster", expr.cast("int"))
-
-
-def segment_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Mining stage: K-means (k = 4, ten restarts, seed 42) on the user feature table.
-
-    Runs the k = 2..10 cost sweep in the same passes and takes the k = 4 model from it;
-    writes the elbow table, assignments, per-cluster feature means and sizes, and the model.
-    """
-    base = output_dir(spark, folder, "segment_users")
-    features, spec = _user_features(spark, folder)
-    results = _sweep(spark, folder)
-    best = kmeans.best_of([r for r in results if r.k == SEGMENT_K])
-    if best is None:
-        reasons = sorted({r.failed or "empty cluster" for r in results if r.k == SEGMENT_K})
-        raise ValueError(f"no valid {SEGMENT_K}-cluster segmentation: {reasons}")
-    elbow_of(results, spark).write.mode("overwrite").parquet(f"{base}/elbow")
-    assigned = _renumber(kmeans.assign(features, best.centres).select("user_id", "features", "cluster"), SEGMENT_K)
-    assigned.select("user_id", "cluster").write.mode("overwrite").parquet(f"{base}/assignments")
-    out = spark.read.parquet(f"{base}/assignments")
-    names = spec.names()
-    with_feats = out.join(features, "user_id")
-    means = with_feats.groupBy("cluster").agg(
-        *[F.avg(F.col("features")[i]).alias(n) for i, n in enumerate(names)],
-        F.count(F.lit(1)).cast("bigint").alias("count"),
-    )
-    means.write.mode("overwrite").parquet(f"{base}/cluster_means")
-    model = {"k": SEGMENT_K, "seed": best.seed, "cost": best.cost, "feature_names": names, "centres": best.centres.tolist()}
-    spark.createDataFrame([(json.dumps(model),)], "model string").coalesce(1).write.mode("overwrite").text(f"{base}/model")
-    return out
+    """Best-of-ten-restarts within-cluster sum of squared distances for k = 2..10."""
+    return _run(spark, folder).elbow()
 
 
 # ---------------------------------------------------------- conversion model
 
 
 def stratified_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
-    features, _ = _conversion_features(spark, folder)
-    return sampling.stratified_split(features, "session_id", "converted", 0.2, SEED)
-
-
-def _split(spark: SparkSession, folder: str) -> DataFrame:
-    base = output_dir(spark, folder, "train_conversion_model")
-    features, _ = _conversion_features(spark, folder)
-    return stages.materialize(spark, f"{base}/split", lambda: sampling.stratified_split(features, "session_id", "converted", 0.2, SEED))
+    """The 80/20 split of labelled sessions used to train and test the forest."""
+    return _run(spark, folder).split()
 
 
 def balanced_class_weights(spark: SparkSession, folder: str) -> DataFrame:
-    train = _split(spark, folder).where(F.col("split") == "train")
+    """Training sessions weighted so each label carries equal total weight."""
+    train = _run(spark, folder).split().where(F.col("split") == "train")
     return sampling.balanced_weights(train.select("session_id", "converted"), "converted")
 
 
 def relabel_single_class(spark: SparkSession, folder: str) -> DataFrame:
-    """Opt-in training aid, applied here to the conversion rows as asked."""
-    features, _ = _conversion_features(spark, folder)
-    return sampling.relabel_single_class(features, "session_id", "converted", 0.1, SEED)
-
-
-def _training_rows(spark: SparkSession, folder: str, relabel: bool) -> DataFrame:
-    features, _ = _conversion_features(spark, folder)
-    labels = features.groupBy("converted").count().collect()
-    if len(labels) < 2:
-        if not relabel:
-            raise SingleClassError("conversion rows hold a single label; request relabelling to train anyway")
-        flipped = sampling.relabel_single_class(features, "session_id", "converted", 0.1, SEED)
-        features = features.drop("converted").join(flipped.select("session_id", "converted"), "session_id")
-    return features
-
-
-def trained_model(spark: SparkSession, folder: str, relabel: bool = False):
-    """The fitted conversion forest of this data folder, trained and saved on first use."""
-    base = output_dir(spark, folder, "train_conversion_model")
-    path = f"{base}/model"
-    if stages.model_complete(spark, path):
-        return conv.load_model(path)
-    rows = _training_rows(spark, folder, relabel)
-    split = _split(spark, folder)
-    train = rows.join(split.where(F.col("split") == "train").select("session_id"), "session_id")
-    weighted = sampling.balanced_weights(train, "converted")
-    model = conv.train_forest(weighted, "converted", "weight", SEED)
-    conv.save_model(model, path)
-    return model
-
-
-def _test_rows(spark: SparkSession, folder: str) -> DataFrame:
-    features, _ = _conversion_features(spark, folder)
-    split = _split(spark, folder).where(F.col("split") == "test").select("session_id")
-    return features.join(split, "session_id")
+    """Opt-in training aid applied to the conversion rows (no change when both labels occur)."""
+    rows = _run(spark, folder).conversion_rows()
+    return sampling.relabel_single_class(rows, "session_id", "converted", 0.1, SEED)
 
 
 def train_conversion_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit (or load) the weighted forest; one row describing it."""
-    model = trained_model(spark, folder)
+    """The fitted forest, described in one row."""
+    model = _run(spark, folder).model()
     return spark.createDataFrame(
         [(model.getNumTrees, model.getOrDefault("maxDepth"), model.numFeatures, model.totalNumNodes)],
         "num_trees int, max_depth int, feature_count int, total_nodes int",
     )
 
 
-def _scored(spark: SparkSession, folder: str, model) -> DataFrame:
-    rows = _conversion_rows(spark, folder).select("session_id", "user_id")
-    test = _test_rows(spark, folder).join(rows, "session_id", "left")
-    return conv.score(model, test, ["session_id", "user_id", "converted"])
+def train_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Mining stage: split, fit the balanced forest, save it and its importances, and report
+    the hold-out accuracy."""
+    return _run(spark, folder, "train_conversion_model").model_summary()
 
 
 def score_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out sessions with the forest's probability of conversion and predicted label."""
-    return _scored(spark, folder, trained_model(spark, folder))
-
-
-def importances_of(spark: SparkSession, folder: str) -> DataFrame:
-    _, spec = _conversion_features(spark, folder)
-    return conv.feature_importance(spark, trained_model(spark, folder), spec.names())
+    return _run(spark, folder).scored()
 
 
 def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    return importances_of(spark, folder)
+    return _run(spark, folder).importances()
 
 
 def top_features(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
-    return conv.top_features(importances_of(spark, folder), n)
-
-
-def train_conversion_model(spark: SparkSession, folder: str, relabel: bool = False) -> DataFrame:
-    """Mining stage: split, fit the balanced forest, save it, write importances and report
-    train size, test size, feature count and hold-out accuracy."""
-    base = output_dir(spark, folder, "train_conversion_model")
-    model = trained_model(spark, folder, relabel)
-    split = _split(spark, folder)
-    counts = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    scored = _scored(spark, folder, model)
-    acc = scored.agg(F.avg((F.col("prediction") == F.col("converted")).cast("double")).alias("a")).first()["a"]
-    importances_of(spark, folder).write.mode("overwrite").parquet(f"{base}/importances")
-    return spark.createDataFrame(
-        [(counts.get("train", 0), counts.get("test", 0), model.numFeatures, acc)],
-        "train_rows bigint, test_rows bigint, feature_count int, accuracy double",
-    )
+    return conv.top_features(_run(spark, folder).importances(), n)
 
 
 def persisted_model_rescore(spark: SparkSession, folder: str) -> DataFrame:
     """Save the fitted forest to this job's folder, load it back and rescore the test rows."""
-    path = output_dir(spark, folder, "persisted_model_rescore") + "/model"
-    conv.save_model(trained_model(spark, folder), path)
+    run = _run(spark, folder)
+    path = job_dir(spark, folder, "persisted_model_rescore") + "/model"
+    conv.save_model(run.model(), path)
     reloaded = conv.load_model(path)
-    return _scored(spark, folder, reloaded).select("session_id", "probability", "prediction")
+    return run.scored(reloaded).select("session_id", "probability", "prediction")
+
+
+# --------------------------------------------------------------------- reports
+
+
+def business_insights(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-row insight report, also written as CSV with the details as JSON text."""
+    out = _run(spark, folder).report_tables()["insights"]
+    sink_csv(out, job_dir(spark, folder, "business_insights") + "/insights", single_file=True)
+    return out
+
+
+def write_evaluation_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluation stage: write the five CSV reports and return the data rows of each."""
+    return _run(spark, folder, "write_evaluation_reports").reports()
+
+
+def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stage in order in this job's own folder, resuming at the first incomplete one."""
+    return StageRun(spark, folder, root=job_dir(spark, folder, "run_all_stages")).run_all()

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.operators import users
-from clickweave.plans.common import clickstream, output_dir, processed
+from clickweave.plans.common import clickstream, processed
 from clickweave.plans.events import PROCESSED_CTE_SQL
-from clickweave.sources.sinks import write_and_reload
 
 
 def user_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,12 +21,6 @@ def profiles_of(spark: SparkSession, folder: str) -> DataFrame:
     return users.user_profiles(processed(spark, folder))
 
 
-def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature stage, user side: write the user profile table and return it."""
-    out = output_dir(spark, folder, "user_profiles") + "/user_profiles"
-    return write_and_reload(profiles_of(spark, folder), out)
-
-
 def approx_user_session_counts(spark: SparkSession, folder: str) -> DataFrame:
     return users.approx_user_session_counts(clickstream(spark, folder))
 
