@@ -125,6 +125,26 @@ def duration_minutes(start: str | Column, end: str | Column) -> Column:
     return (micros.cast("double") / F.lit(60_000_000.0)).cast("double")
 
 
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp, with no zone lookup."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return ((_col(ts) - epoch).cast("decimal(38,6)") * F.lit(1_000_000)).cast("bigint")
+
+
+def wall_time_instant(ts: str | Column) -> Column:
+    """A zone-free wall time as the instant with that wall time in UTC (for APIs such as
+    watermarks that need an instant); independent of the session time zone."""
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def instant_wall_time(ts: str | Column) -> Column:
+    """Inverse of ``wall_time_instant``: the UTC wall time of an instant, zone-free."""
+    micros = F.unix_micros(_col(ts))
+    seconds = (micros.cast("decimal(38,6)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def lowercase_categoricals(df: DataFrame, cols: list[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """Lower-case the categorical columns that are present; other columns are untouched."""
     present = [c for c in cols if c in df.columns]

@@ -6,16 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clickweave.functions.events import epoch_micros
 from clickweave.schemas import USER_NUMERIC_COLUMNS
 
 
-def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-free timestamp, without any time zone lookup."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return ((c - epoch).cast("decimal(38,6)") * F.lit(1_000_000)).cast("bigint")
-
-
 def current_segments(assignments: DataFrame) -> DataFrame:
     """One current segment per user: the latest assignment, ties to the smallest cluster.
 
