@@ -49,3 +49,9 @@ WITH e AS (SELECT try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') AS t, lower(event
 SELECT date_trunc('hour', t) AS window_start, count(*) AS events, count(*) FILTER (WHERE et = 'purchase') AS purchases
 FROM e WHERE t IS NOT NULL GROUP BY 1
 """
+
+STREAM_INGEST_CLICKSTREAM_SQL = """
+SELECT *, try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') AS event_time,
+       CAST(try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') AS DATE) AS event_date
+FROM clickstream
+"""
