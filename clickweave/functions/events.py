@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from clickweave.schemas import CATEGORICAL_COLUMNS, WEEKDAY_NAMES
 
 # Event time text, exactly "yyyy-MM-dd HH:mm:ss".
-_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 # Literal tokens that mean "missing" in CSV exports.
 MISSING_TOKENS = ["", "NA", "null", "NaN"]
@@ -30,21 +30,25 @@ def parse_event_time(c: str | Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text into a zone-free timestamp.
 
     Null, empty, malformed or impossible times (such as ``0000-00-00 00:00:00``) give null.
-    The parse never consults the session time zone, and an invalid value never raises under
-    ANSI mode.
+    The text is checked once against the fixed layout and its parts are then cut out by
+    position; the parse never consults the session time zone and never raises under ANSI
+    mode.
     """
     c = _col(c)
 
-    def part(i: int, to: str) -> Column:
-        return F.regexp_extract(c, _TIME_PATTERN, i).try_cast(to)
-
-    return F.try_make_timestamp_ntz(
-        part(1, "int"),
-        part(2, "int"),
-        part(3, "int"),
-        part(4, "int"),
-        part(5, "int"),
-        part(6, "decimal(16,6)"),
+    def part(start: int, length: int, to: str) -> Column:
+        return F.substring(c, start, length).try_cast(to)
+
+    return F.when(
+        c.rlike(_TIME_PATTERN),
+        F.try_make_timestamp_ntz(
+            part(1, 4, "int"),
+            part(6, 2, "int"),
+            part(9, 2, "int"),
+            part(12, 2, "int"),
+            part(15, 2, "int"),
+            part(18, 2, "decimal(16,6)"),
+        ),
     )
 
 

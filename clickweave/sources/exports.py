@@ -115,7 +115,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (``wholetext``), so a file is always parsed in one piece and its
     line numbers are exact; export files are bounded batches, so one file fits a task.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value")
     )
     return lines_of_files(files)
