@@ -98,6 +98,17 @@ def user_event_pivot(events: DataFrame, types: list[str] = EVENT_TYPES) -> DataF
     )
 
 
+def referrer_conversion(rows: DataFrame) -> DataFrame:
+    """Per entry referrer (the referrer of each session's first row): sessions, converted
+    sessions, conversion rate and bounce rate, both in percent."""
+    return rows.groupBy("referrer").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("converted").cast("bigint").alias("converted_sessions"),
+        (F.lit(100.0) * F.avg("converted")).alias("conversion_rate"),
+        (F.lit(100.0) * F.avg("is_bounce")).alias("bounce_rate"),
+    )
+
+
 def confusion_counts(predictions: DataFrame, actual: str = "converted", predicted: str = "prediction") -> DataFrame:
     """Rows per (actual, predicted) label pair that occurs."""
     return predictions.groupBy(

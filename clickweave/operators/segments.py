@@ -120,3 +120,21 @@ def customer_journey(counts: DataFrame, named: DataFrame) -> DataFrame:
     """Page categories visited per segment with the segment's display name; a frequency
     table that says nothing about the order of visits."""
     return counts.join(named, "cluster", "left").select("cluster", "page_category", "count", "cluster_name")
+
+
+def segment_reassignments(assignments: DataFrame) -> DataFrame:
+    """Users per (previous cluster, current cluster) among users assigned more than once.
+
+    The previous assignment is the latest one strictly before the current one. Both are
+    partial aggregates per user, joined on the user, so no user's history is gathered in
+    one place.
+    """
+    current = current_segments(assignments)
+    earlier = assignments.join(
+        current.select("user_id", F.col("assigned_at").alias("__current_at")), "user_id"
+    ).where(F.col("assigned_at") < F.col("__current_at"))
+    previous = current_segments(earlier.drop("__current_at"))
+    pairs = previous.select("user_id", F.col("cluster").alias("previous_cluster")).join(
+        current.select("user_id", F.col("cluster").alias("current_cluster")), "user_id"
+    )
+    return pairs.groupBy("previous_cluster", "current_cluster").agg(F.count(F.lit(1)).alias("users"))

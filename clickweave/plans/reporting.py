@@ -55,6 +55,20 @@ def user_event_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return reports.user_event_pivot(processed(spark, folder))
 
 
+def referrer_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Which entry referrers bring sessions that convert or bounce."""
+    from clickweave.operators.sessions import session_first_event
+
+    rows = session_first_event(processed(spark, folder), "event_id", ["referrer", "purchase_count", "pageview_count"])
+    return reports.referrer_conversion(
+        rows.select(
+            "referrer",
+            (F.col("purchase_count") > 0).cast("int").alias("converted"),
+            (F.col("pageview_count") == 1).cast("int").alias("is_bounce"),
+        )
+    )
+
+
 def flags_of(spark: SparkSession, folder: str) -> DataFrame:
     return session_flags(session_metrics(clickstream(spark, folder)))
 
@@ -166,3 +180,13 @@ SELECT sc.model_run, count(f.converted) AS sessions,
        CAST(count(*) FILTER (WHERE sc.prediction = f.converted) AS DOUBLE) / nullif(count(f.converted), 0) AS accuracy
 FROM session_scores sc LEFT JOIN flags f ON sc.session_id = f.session_id GROUP BY 1
 """
+
+REFERRER_CONVERSION_SQL = f"""
+WITH {PROCESSED_CTE_SQL},
+f AS (SELECT DISTINCT ON (session_id) session_id, referrer, purchase_count, pageview_count
+      FROM processed ORDER BY session_id, event_id)
+SELECT referrer, count(*) AS sessions, count(*) FILTER (WHERE purchase_count > 0) AS converted_sessions,
+       100.0 * avg(CASE WHEN purchase_count > 0 THEN 1 ELSE 0 END) AS conversion_rate,
+       100.0 * avg(CASE WHEN pageview_count = 1 THEN 1 ELSE 0 END) AS bounce_rate
+FROM f GROUP BY referrer
+"""

@@ -70,6 +70,11 @@ def customer_journey(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def segment_reassignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How users moved between segments: previous versus current cluster of reassigned users."""
+    return seg.segment_reassignments(user_segments(spark, folder))
+
+
 def read_first_available(spark: SparkSession, folder: str) -> DataFrame:
     """Segment assignments from the first existing candidate location.
 
@@ -138,3 +143,12 @@ SELECT k.cluster, k.page_category, k.count, nm.cluster_name FROM k LEFT JOIN nm
 """
 
 READ_FIRST_AVAILABLE_SQL = "SELECT * FROM user_segments"
+
+SEGMENT_REASSIGNMENTS_SQL = """
+WITH a AS (SELECT * FROM user_segments WHERE cluster IS NOT NULL),
+cur AS (SELECT DISTINCT ON (user_id) user_id, cluster, assigned_at FROM a ORDER BY user_id, assigned_at DESC, cluster, source),
+prev AS (SELECT DISTINCT ON (a.user_id) a.user_id, a.cluster FROM a JOIN cur ON a.user_id = cur.user_id
+         WHERE a.assigned_at < cur.assigned_at ORDER BY a.user_id, a.assigned_at DESC, a.cluster, a.source)
+SELECT prev.cluster AS previous_cluster, cur.cluster AS current_cluster, count(*) AS users
+FROM prev JOIN cur ON prev.user_id = cur.user_id GROUP BY 1, 2
+"""
