@@ -80,102 +80,121 @@ class KMeansResult:
         return self.failed is None and len(self.sizes) == self.k and min(self.sizes) > 0
 
 
-def _seed_step(data: DataFrame, models: list[tuple[int, int, int]], chosen: dict, step: int) -> dict:
-    """One k-means++ seeding step for every model still choosing centres.
-
-    ``models`` holds (model id, k, seed); returns model id -> (vector, any positive weight).
-    """
-    active = [(m, k, s) for (m, k, s) in models if k > step]
-    centres = {m: np.array(chosen[m]) for (m, _, _) in active} if step > 0 else {}
-    _uniform, _matrix, _sq_dist = _kernels()
+def _blocks(features: DataFrame, features_col: str, key_col: str):
+    """The feature table as cached NumPy blocks: one ``(matrix, row hashes)`` pair per Arrow
+    batch, built in one Arrow pass and persisted for the iterations that follow."""
+    data = features.select(F.col(features_col).alias("f"), F.xxhash64(F.col(key_col)).alias("kh"))
+    _, _matrix, _ = _kernels()
 
-    def pick(batches):
+    def pack(batches):
         import pandas as pd
 
-        best: dict = {}
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x = _matrix(pdf, "f")
             h = pdf["kh"].to_numpy(dtype=np.int64)
-            for m, _, s in active:
-                u = _uniform(h, s, step)
-                if step == 0:
-                    key = u
-                    positive = True
-                else:
-                    w = _sq_dist(x, centres[m]).min(1)
-                    with np.errstate(divide="ignore"):
-                        key = np.where(w > 0, -np.log(u) / np.where(w > 0, w, 1.0), np.inf)
-                    positive = bool((w > 0).any())
-                i = int(np.argmin(key))
-                cand = (float(key[i]), x[i].tolist(), positive)
-                prev = best.get(m)
-                if prev is None or cand[0] < prev[0]:
-                    best[m] = (cand[0], cand[1], positive or (prev[2] if prev else False))
-                elif positive:
-                    best[m] = (prev[0], prev[1], True)
-        yield pd.DataFrame(
-            {
-                "m": list(best.keys()),
-                "key": [v[0] for v in best.values()],
-                "f": [v[1] for v in best.values()],
-                "pos": [v[2] for v in best.values()],
-            }
-        )
-
-    out = data.mapInPandas(pick, "m int, key double, f array<double>, pos boolean")
-    rows = out.groupBy("m").agg(F.min_by("f", "key").alias("f"), F.max("pos").alias("pos")).collect()
-    return {r["m"]: (np.array(r["f"], dtype=np.float64), bool(r["pos"])) for r in rows}
-
-
-def _lloyd_step(data: DataFrame, centres: dict) -> dict:
-    """Assign rows to the nearest centre of every model and return per-model sums, counts
-    and costs: model id -> (sums k x d, counts k, cost)."""
-    items = list(centres.items())
-    _, _matrix, _sq_dist = _kernels()
+            yield pd.DataFrame({"n": [x.shape[0]], "d": [x.shape[1]], "x": [x.tobytes()], "h": [h.tobytes()]})
 
-    def accumulate(batches):
-        import pandas as pd
+    packed = data.mapInPandas(pack, "n int, d int, x binary, h binary")
+
+    def unpack(row):
+        import numpy as np
+
+        x = np.frombuffer(row["x"], dtype=np.float64).reshape(row["n"], row["d"])
+        return x, np.frombuffer(row["h"], dtype=np.int64)
+
+    return packed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
 
-        acc: dict = {}
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = _matrix(pdf, "f")
-            for m, c in items:
-                d = _sq_dist(x, c)
-                a = d.argmin(1)
-                k = c.shape[0]
-                counts = np.bincount(a, minlength=k).astype(np.int64)
-                sums = np.zeros_like(c)
-                np.add.at(sums, a, x)
-                cost = float(d[np.arange(len(a)), a].sum())
-                if m in acc:
-                    s0, c0, k0 = acc[m]
-                    acc[m] = (s0 + sums, c0 + counts, k0 + cost)
-                else:
-                    acc[m] = (sums, counts, cost)
-        rows = []
-        for m, (sums, counts, cost) in acc.items():
-            for j in range(sums.shape[0]):
-                rows.append((m, j, int(counts[j]), cost if j == 0 else 0.0, sums[j].tolist()))
-        yield pd.DataFrame(rows, columns=["m", "c", "n", "cost", "s"])
-
-    out = data.mapInPandas(accumulate, "m int, c int, n bigint, cost double, s array<double>")
-    # One aggregation: per (model, cluster, dimension) the coordinate sum; the count and the
-    # cost ride along and are read from dimension 0 (the cost sits on cluster 0).
-    long = out.select("m", "c", "n", "cost", F.posexplode("s").alias("j", "v"))
-    agg = long.groupBy("m", "c", "j").agg(F.sum("v").alias("v"), F.sum("n").alias("n"), F.sum("cost").alias("cost"))
-    result: dict = {m: [np.zeros_like(c), np.zeros(c.shape[0], dtype=np.int64), 0.0] for m, c in items}
-    for r in agg.collect():
-        entry = result[r["m"]]
-        entry[0][r["c"], r["j"]] = r["v"]
-        if r["j"] == 0:
-            entry[1][r["c"]] = r["n"]
-            if r["c"] == 0:
-                entry[2] = float(r["cost"])
-    return {m: tuple(v) for m, v in result.items()}
+
+def _seed_step(blocks, models: list[tuple[int, int, int]], chosen: dict, step: int) -> dict:
+    """One k-means++ seeding step for every model still choosing centres.
+
+    ``models`` holds (model id, k, seed); returns model id -> (vector, any positive weight).
+    Each block proposes its best candidate per model; candidates are reduced pairwise.
+    """
+    active = [(m, k, s) for (m, k, s) in models if k > step]
+    centres = {m: np.array(chosen[m]) for (m, _, _) in active} if step > 0 else {}
+    _uniform, _, _sq_dist = _kernels()
+
+    def pick(block):
+        import numpy as np
+
+        x, h = block
+        best = {}
+        for m, _, s in active:
+            u = _uniform(h, s, step)
+            if step == 0:
+                key, positive = u, True
+            else:
+                w = _sq_dist(x, centres[m]).min(1)
+                with np.errstate(divide="ignore"):
+                    key = np.where(w > 0, -np.log(u) / np.where(w > 0, w, 1.0), np.inf)
+                positive = bool((w > 0).any())
+            i = int(np.argmin(key))
+            best[m] = (float(key[i]), x[i].copy(), positive)
+        return best
+
+    def better(a, b):
+        out = dict(a)
+        for m, cand in b.items():
+            prev = out.get(m)
+            if prev is None:
+                out[m] = cand
+            else:
+                keep = prev if prev[0] <= cand[0] else cand
+                out[m] = (keep[0], keep[1], prev[2] or cand[2])
+        return out
+
+    merged = blocks.map(pick).treeReduce(better, depth=2)
+    return {m: (v[1], v[2]) for m, v in merged.items()}
+
+
+def _lloyd_step(blocks, centres: dict) -> dict:
+    """Assign rows to the nearest centre of every model and return per-model sums, counts
+    and costs: model id -> (sums k x d, counts k, cost). Partial sums of the blocks are added
+    in a tree, so the driver receives a few model-sized results."""
+    items = list(centres.items())
+    _, _, _sq_dist = _kernels()
+
+    stacked = np.vstack([c for _, c in items])
+    offsets = np.cumsum([0] + [c.shape[0] for _, c in items])
+
+    def accumulate(block):
+        import numpy as np
+
+        # Distances to every centre of every model in one product, then a one-hot matrix of
+        # the nearest centre per model gives all per-cluster sums in a second product.
+        x, _ = block
+        n = x.shape[0]
+        rows = np.arange(n)
+        d = _sq_dist(x, stacked)
+        onehot = np.zeros((n, stacked.shape[0]))
+        costs = []
+        for j in range(len(items)):
+            dm = d[:, offsets[j] : offsets[j + 1]]
+            a = dm.argmin(1)
+            onehot[rows, offsets[j] + a] = 1.0
+            costs.append(float(dm[rows, a].sum()))
+        sums = onehot.T @ x
+        counts = onehot.sum(0).round().astype(np.int64)
+        return {
+            m: (sums[offsets[j] : offsets[j + 1]], counts[offsets[j] : offsets[j + 1]], costs[j])
+            for j, (m, _) in enumerate(items)
+        }
+
+    def add(a, b):
+        out = dict(a)
+        for m, (s, n, cost) in b.items():
+            if m in out:
+                s0, n0, c0 = out[m]
+                out[m] = (s0 + s, n0 + n, c0 + cost)
+            else:
+                out[m] = (s, n, cost)
+        return out
+
+    total = blocks.map(accumulate).treeReduce(add, depth=2)
+    return {m: total.get(m, (np.zeros_like(c), np.zeros(c.shape[0], dtype=np.int64), 0.0)) for m, c in items}
 
 
 def fit_many(
@@ -187,8 +206,10 @@ def fit_many(
     tol: float = 1e-9,
 ) -> list[KMeansResult]:
     """Fit one K-means model per ``(k, seed)`` in ``configs``, all in the same passes."""
-    data = features.select(F.col(features_col).alias("f"), F.xxhash64(F.col(key_col)).alias("kh"))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = _blocks(features, features_col, key_col)
+    if data.isEmpty():
+        data.unpersist()
+        return [KMeansResult(k, s, np.zeros((0, 0)), failed="no rows") for k, s in configs]
     try:
         models = [(i, k, s) for i, (k, s) in enumerate(configs)]
         results = {i: KMeansResult(k, s, np.zeros((0, 0))) for i, k, s in models}
