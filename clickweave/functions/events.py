@@ -52,11 +52,6 @@ def parse_event_time(c: str | Column) -> Column:
     )
 
 
-def to_event_time(c: str | Column) -> Column:
-    """Event time as a zone-free timestamp, whether the column holds text or a timestamp."""
-    return parse_event_time(c)
-
-
 def weekday_number(ts: str | Column) -> Column:
     """Weekday with Monday as 0 and Sunday as 6."""
     return F.weekday(_col(ts)).cast("int")

@@ -13,15 +13,19 @@ Stages, in order:
 
 Every stage reads the written outputs of earlier stages, never their in-memory plans, so
 each stage's lineage starts at storage. A stage is complete once all its outputs are
-written and its completion marker (which records the main output's row count) exists; a
+written and its completion entry (which records the main output's row count) exists; a
 rerun after a stop or failure starts at the first incomplete stage. A failing stage stops
-the run with an error naming it.
+the run with an error naming it. Every build writes a new version folder, so an interrupted
+rebuild never damages the last complete output of a stage.
 """
 
 from __future__ import annotations
 
 import json
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +44,6 @@ from clickweave.schemas import (
     USER_CATEGORICAL_COLUMNS,
     USER_NUMERIC_COLUMNS,
 )
-from clickweave.sources import stages as store
 from clickweave.sources.sinks import sink_csv
 from clickweave.sources.tables import read_table
 from clickweave.workspace import job_dir
@@ -87,24 +90,50 @@ class StageRun:
         self.root = (root or job_dir(spark, folder, "stages")).rstrip("/")
         self.relabel = relabel
         self.rebuild = set(rebuild)
+        self._entries: dict[str, dict | None] = {}
+        self._building: dict[str, str] = {}
 
     # ------------------------------------------------------------ bookkeeping
-
-    def path(self, stage: str, name: str) -> str:
-        return f"{self.root}/{stage}/{name}"
-
-    def _marker(self, stage: str) -> str:
-        return f"{self.root}/{stage}/_stage_complete"
+    #
+    # Each build of a stage writes into a fresh version folder; when all its outputs are
+    # written, an entry naming that folder and the main output's row count is appended to
+    # the stage's completion log. Readers use the newest entry, so an interrupted rebuild
+    # leaves the previous complete version in force, and nothing is deleted.
+
+    def _log(self, stage: str) -> str:
+        return f"{self.root}/{stage}/_complete"
+
+    def _entry(self, stage: str) -> dict | None:
+        if stage not in self._entries:
+            try:
+                rows = self.spark.read.schema("path string, rows bigint").json(self._log(stage))
+                newest = rows.orderBy(F.desc("path")).limit(1).collect()
+            except AnalysisException as exc:
+                if "PATH_NOT_FOUND" not in str(exc):
+                    raise
+                newest = []
+            self._entries[stage] = newest[0].asDict() if newest else None
+        return self._entries[stage]
 
     def complete(self, stage: str) -> bool:
-        return store.is_complete(self.spark, self._marker(stage))
+        return self._entry(stage) is not None
 
     def rows(self, stage: str) -> int:
-        return int(json.loads(self.spark.read.text(self._marker(stage)).first()[0])["rows"])
+        return int(self._entry(stage)["rows"])
+
+    def path(self, stage: str, name: str) -> str:
+        if stage in self._building:
+            return f"{self._building[stage]}/{name}"
+        entry = self._entry(stage)
+        if entry is None:
+            raise RuntimeError(f"stage {stage} has no complete output")
+        return f"{entry['path']}/{name}"
 
     def _finish(self, stage: str, rows: int) -> None:
-        text = json.dumps({"stage": stage, "rows": int(rows)})
-        self.spark.createDataFrame([(text,)], "v string").coalesce(1).write.mode("overwrite").text(self._marker(stage))
+        version = self._building.pop(stage)
+        entry = self.spark.createDataFrame([(version, int(rows))], "path string, rows bigint")
+        entry.coalesce(1).write.mode("append").json(self._log(stage))
+        self._entries[stage] = {"path": version, "rows": int(rows)}
 
     def _needs_build(self, stage: str) -> bool:
         return stage in self.rebuild or not self.complete(stage)
@@ -112,16 +141,18 @@ class StageRun:
     def _run(self, stage: str, build) -> None:
         if not self._needs_build(stage):
             return
+        self._building[stage] = f"{self.root}/{stage}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         try:
             rows = build()
         except Exception as exc:
+            self._building.pop(stage, None)
             raise StageFailed(f"stage {stage} failed: {exc}") from exc
         self._finish(stage, rows)
         self.rebuild.discard(stage)
 
     def _write(self, df: DataFrame, stage: str, name: str) -> int:
         path = self.path(stage, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path).count()
 
     def _read(self, stage: str, name: str) -> DataFrame:

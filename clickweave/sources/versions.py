@@ -1,9 +1,10 @@
 """Versioned tables for upserts on plain Parquet storage.
 
 An upsert never overwrites the folder it reads. Each new table state is written to a fresh
-version folder, and only after that write succeeds is a one-line pointer replaced. Readers
-follow the pointer, so a failed or interrupted write leaves the previous version current.
-Old versions are kept; removing them is left to the storage's retention policy.
+version folder, and only after that write succeeds is a pointer entry naming it appended
+to the pointer folder. Version names sort by commit time, readers take the newest entry,
+and nothing is ever deleted, so a failed or interrupted commit leaves the previous version
+current. Old versions are kept; removing them is left to the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POINTER = "_current"
 
@@ -20,12 +22,12 @@ POINTER = "_current"
 def current_path(spark: SparkSession, root: str) -> str | None:
     """Folder of the current version of the table at ``root``, or None before the first commit."""
     try:
-        rows = spark.read.schema("path string").json(f"{root}/{POINTER}").collect()
+        newest = spark.read.schema("path string").json(f"{root}/{POINTER}").agg(F.max("path")).first()
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return None
         raise
-    return rows[0]["path"] if rows else None
+    return newest[0] if newest else None
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
@@ -33,13 +35,37 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return None if path is None else spark.read.parquet(path)
 
 
+def _new_version(root: str) -> str:
+    return f"{root}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _point_to(spark: SparkSession, root: str, version: str) -> None:
+    spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("append").json(f"{root}/{POINTER}")
+
+
 def commit(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and make it current."""
     spark = df.sparkSession
-    version = f"{root}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    version = _new_version(root)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("overwrite").json(f"{root}/{POINTER}")
+    _point_to(spark, root, version)
+    return version
+
+
+def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+    """Write several tables into one new version folder and make it current in one step, so
+    readers see all of them from the same version or none."""
+    version = _new_version(root)
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{version}/{name}")
+    _point_to(spark, root, version)
     return version
+
+
+def read_current_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Table ``name`` of the current version written by ``commit_tables``."""
+    path = current_path(spark, root)
+    return None if path is None else spark.read.parquet(f"{path}/{name}")

@@ -29,11 +29,11 @@ def test_run_stops_at_failing_stage_and_resumes(spark, sf_small, scratch_dir):
         StageRun(spark, data, root=root).run_all()
     run = StageRun(spark, data, root=root)
     assert all(run.complete(s) for s in STAGES[:-1]) and not run.complete(STAGES[-1])
-    marker = f"{root}/preprocess_clickstream/_stage_complete"
-    before = os.path.getmtime(marker)
+    before = run.path("preprocess_clickstream", "processed_events")
     copy_tables(spark, sf_small, data, ["session_scores"])
-    out = {r.stage: r.rows for r in StageRun(spark, data, root=root).run_all().collect()}
-    assert os.path.getmtime(marker) == before
+    again = StageRun(spark, data, root=root)
+    out = {r.stage: r.rows for r in again.run_all().collect()}
+    assert again.path("preprocess_clickstream", "processed_events") == before
     assert list(out) == STAGES
     assert out["preprocess_clickstream"] == read_table(spark, sf_small, "clickstream").count()
     assert out["write_evaluation_reports"] == 5
