@@ -50,3 +50,10 @@ def test_synthetic_events_are_reproducible_and_valid(spark):
     # The generated events feed the cleaning stage like collected ones.
     raw = a.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
     assert preprocess_events(raw).where(F.col("timestamp").isNull()).count() == 0
+
+
+def test_session_tuning_sizes_shuffle_partitions(spark):
+    from clickweave.session import shuffle_partitions
+
+    assert shuffle_partitions(100 * 1024**4, 8) == 409600
+    assert shuffle_partitions(10, 8) == 16
