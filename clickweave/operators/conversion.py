@@ -65,7 +65,8 @@ def top_features(importances: DataFrame, n: int = 3) -> DataFrame:
 
 
 def save_model(model: RandomForestClassificationModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save to the new folder ``path`` (an existing folder is an error, never replaced)."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> RandomForestClassificationModel:

@@ -72,7 +72,7 @@ class FeatureSpec:
         return FeatureSpec(d["numeric"], d["means"], d["stds"], d["categorical"], d["vocabularies"])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame([(self.to_json(),)], "spec string").coalesce(1).write.mode("overwrite").text(path)
+        spark.createDataFrame([(self.to_json(),)], "spec string").coalesce(1).write.mode("errorifexists").text(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FeatureSpec":

@@ -17,7 +17,8 @@ from clickweave.operators import sampling
 from clickweave.plans.stages import SEED, StageRun
 from clickweave.plans.users import profiles_of
 from clickweave.schemas import USER_CATEGORICAL_COLUMNS, USER_NUMERIC_COLUMNS
-from clickweave.sources.sinks import sink_csv
+from clickweave.sources import versions
+from clickweave.sources.sinks import publish_csv
 from clickweave.workspace import job_dir
 
 
@@ -125,11 +126,14 @@ def top_features(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
 
 
 def persisted_model_rescore(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the fitted forest to this job's folder, load it back and rescore the test rows."""
+    """Save the fitted forest as the job's current model (a new version replaces the earlier
+    one), load the current model back in a new job and rescore the test rows."""
     run = _run(spark, folder)
-    path = job_dir(spark, folder, "persisted_model_rescore") + "/model"
-    conv.save_model(run.model(), path)
-    reloaded = conv.load_model(path)
+    root = job_dir(spark, folder, "persisted_model_rescore") + "/model"
+    version = versions.new_version(root)
+    conv.save_model(run.model(), version)
+    versions.point_to(spark, root, version)
+    reloaded = conv.load_model(versions.current_path(spark, root))
     return run.scored(reloaded).select("session_id", "probability", "prediction")
 
 
@@ -139,7 +143,7 @@ def persisted_model_rescore(spark: SparkSession, folder: str) -> DataFrame:
 def business_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Five-row insight report, also written as CSV with the details as JSON text."""
     out = _run(spark, folder).report_tables()["insights"]
-    sink_csv(out, job_dir(spark, folder, "business_insights") + "/insights", single_file=True)
+    publish_csv(out, job_dir(spark, folder, "business_insights") + "/insights", single_file=True)
     return out
 
 

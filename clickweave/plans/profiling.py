@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.events import parse_event_time
 from clickweave.operators import profile
 from clickweave.plans.common import clickstream, output_dir
-from clickweave.sources.sinks import write_and_reload
+from clickweave.sources.sinks import publish_parquet
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +100,7 @@ def raw_profile(raw: DataFrame) -> DataFrame:
 def profile_raw_clickstream(spark: SparkSession, folder: str) -> DataFrame:
     """Profiling stage: write the long profile table of the raw clickstream and return it."""
     raw = clickstream(spark, folder)
-    return write_and_reload(raw_profile(raw), output_dir(spark, folder, "profile_raw_clickstream") + "/profile")
+    return publish_parquet(raw_profile(raw), output_dir(spark, folder, "profile_raw_clickstream") + "/profile")
 
 
 # DuckDB statements of the same results, over views named after the tables.

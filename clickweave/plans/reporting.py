@@ -13,14 +13,13 @@ from clickweave.operators import reports
 from clickweave.operators.sessions import session_flags, session_metrics
 from clickweave.plans.common import clickstream, output_dir, processed, session_scores
 from clickweave.plans.events import PROCESSED_CTE_SQL, CLEAN_CTE_SQL
-from clickweave.sources.sinks import sink_csv
+from clickweave.sources.sinks import publish_csv
 
 DEFAULT_MODEL_RUN = "forest_2026_03_31"
 
 
 def _write_report(df: DataFrame, spark: SparkSession, folder: str, job: str, name: str) -> DataFrame:
-    path = output_dir(spark, folder, job) + "/" + name
-    sink_csv(df, path, single_file=True)
+    publish_csv(df, output_dir(spark, folder, job) + "/" + name, single_file=True)
     return df
 
 

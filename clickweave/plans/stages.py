@@ -231,7 +231,7 @@ class StageRun:
         )
         self._write(means, stage, "cluster_means")
         model = {"k": SEGMENT_K, "seed": best.seed, "cost": best.cost, "feature_names": names, "centres": best.centres.tolist()}
-        self.spark.createDataFrame([(json.dumps(model),)], "model string").coalesce(1).write.mode("overwrite").text(
+        self.spark.createDataFrame([(json.dumps(model),)], "model string").coalesce(1).write.mode("errorifexists").text(
             self.path(stage, "model")
         )
         return n

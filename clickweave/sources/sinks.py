@@ -1,4 +1,8 @@
-"""Writers for stage tables and CSV reports."""
+"""Writers for stage tables and CSV reports.
+
+Writers never delete: ``sink_*`` write to a path that must not exist yet, and ``publish_*``
+replace earlier output by writing a new version below a root and pointing the root at it.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +21,7 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 
 def sink_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with ``df`` as CSV with a header.
+    """Write ``df`` as CSV with a header to the new folder ``path``.
 
     ``single_file`` is for reports whose size is bounded by design (a funnel, a heatmap, a
     confusion matrix); large tables keep one file per partition.
@@ -25,18 +29,31 @@ def sink_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out = _csv_ready(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite ``path`` with ``df`` as a Parquet table."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a Parquet table to the new folder ``path``."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a stage table and return it read back, which also cuts the plan's lineage."""
-    sink_parquet(df, path, partition_by)
-    return df.sparkSession.read.parquet(path)
+def publish_csv(df: DataFrame, root: str, single_file: bool = False) -> str:
+    """Replace the report at ``root``: write a new version and make it current; returns the
+    version folder holding the CSV files."""
+    from clickweave.sources import versions
+
+    version = versions.new_version(root)
+    sink_csv(df, version, single_file)
+    versions.point_to(df.sparkSession, root, version)
+    return version
+
+
+def publish_parquet(df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``root`` with a new version and return it read back, which also
+    cuts the plan's lineage."""
+    from clickweave.sources import versions
+
+    return df.sparkSession.read.parquet(versions.commit(df, root, partition_by))

@@ -35,33 +35,36 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return None if path is None else spark.read.parquet(path)
 
 
-def _new_version(root: str) -> str:
+def new_version(root: str) -> str:
+    """A fresh, not yet existing version folder below ``root``; names sort by time."""
     return f"{root}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _point_to(spark: SparkSession, root: str, version: str) -> None:
+def point_to(spark: SparkSession, root: str, version: str) -> None:
+    """Make ``version`` (written completely beforehand) the current version of ``root``."""
     spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("append").json(f"{root}/{POINTER}")
 
 
+
 def commit(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and make it current."""
     spark = df.sparkSession
-    version = _new_version(root)
+    version = new_version(root)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    _point_to(spark, root, version)
+    point_to(spark, root, version)
     return version
 
 
 def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
     """Write several tables into one new version folder and make it current in one step, so
     readers see all of them from the same version or none."""
-    version = _new_version(root)
+    version = new_version(root)
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{version}/{name}")
-    _point_to(spark, root, version)
+    point_to(spark, root, version)
     return version
 
 

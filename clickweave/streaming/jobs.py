@@ -5,9 +5,10 @@ in a checkpoint folder and writes results so that a restart from the checkpoint
 loses nor repeats rows:
 
 - raw event ingest uses the file sink, whose commit log makes each micro-batch visible once;
-- session metrics and export ingest use ``foreachBatch`` and write each micro-batch into its
-  own ``batch=<id>`` partition with overwrite, so a micro-batch replayed after a failure
-  replaces its earlier attempt instead of adding to it;
+- session metrics and export ingest use ``foreachBatch``: each attempt at a micro-batch
+  writes its own ``batch=<id>/attempt=<name>`` folder and then appends a commit entry, and
+  readers take the newest committed attempt of each batch, so a micro-batch replayed after
+  a failure replaces its earlier attempt instead of adding to it, and nothing is deleted;
 - the funnel and the hourly counts keep running totals in Spark's state store and write
   the updated totals per micro-batch the same way.
 
@@ -21,6 +22,10 @@ processing-time trigger instead to keep a job running.
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -60,18 +65,38 @@ def run_available(writer: DataStreamWriter, trigger: dict | None = None) -> Stre
     return query
 
 
+def _attempt_name() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
+    entry = spark.createDataFrame([(int(batch_id), attempt)], "batch bigint, attempt string")
+    entry.coalesce(1).write.mode("append").json(f"{root}/_commits")
+
+
 def _batch_writer(root: str, build):
-    """``foreachBatch`` function writing ``build(batch)`` into ``root/batch=<id>``."""
+    """``foreachBatch`` function writing ``build(batch)`` as a committed attempt of the batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = build(batch)
-        out.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        attempt = _attempt_name()
+        build(batch).write.mode("errorifexists").parquet(f"{root}/batch={batch_id}/attempt={attempt}")
+        _commit(batch.sparkSession, root, batch_id, attempt)
 
     return write
 
 
 def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    return spark.read.schema(f"{schema}, batch bigint").parquet(root)
+    """Rows of the newest committed attempt of every micro-batch, with its ``batch`` id."""
+    data = spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(root)
+    try:
+        commits = spark.read.schema("batch bigint, attempt string").json(f"{root}/_commits")
+        commits.limit(1).collect()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return data.limit(0).drop("attempt")
+    newest = commits.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return data.join(newest, ["batch", "attempt"]).drop("attempt")
 
 
 # ----------------------------------------------------------------- raw ingest
@@ -235,8 +260,11 @@ def csv_exports_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = exports.ingest_lines(exports.lines_of_files(batch))
-        accepted.write.mode("overwrite").parquet(f"{root}/raw_events/batch={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+        attempt = _attempt_name()
+        accepted.write.mode("errorifexists").parquet(f"{root}/raw_events/batch={batch_id}/attempt={attempt}")
+        rejected.write.mode("errorifexists").parquet(f"{root}/quarantine/batch={batch_id}/attempt={attempt}")
+        _commit(batch.sparkSession, f"{root}/raw_events", batch_id, attempt)
+        _commit(batch.sparkSession, f"{root}/quarantine", batch_id, attempt)
 
     writer = files.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint")
     return run_available(writer, trigger)
