@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickweave.functions.events import epoch_micros
+from clickweave.operators.joins import hot_keys_of, skew_safe_join
 from clickweave.schemas import USER_NUMERIC_COLUMNS
 
 
@@ -85,12 +86,14 @@ def cluster_stats(joined: DataFrame, numeric: list[str] = USER_NUMERIC_COLUMNS)
 def event_segments(events: DataFrame, current: DataFrame) -> DataFrame:
     """Tag each event with its user's current segment; users without one drop out.
 
-    A very busy user is one hot join key; adaptive execution splits such a partition
-    (inner joins allow splitting either side).
+    A very busy user is a hot join key: it is found by counting events per user (a partial
+    aggregate) and split over several tasks; see ``operators.joins``.
     """
-    return events.select("event_id", "user_id", "page_category").join(
-        current.select("user_id", "cluster"), "user_id", "inner"
-    ).select("event_id", "user_id", "cluster", "page_category")
+    rows = events.select("event_id", "user_id", "page_category")
+    hot = hot_keys_of(rows, "user_id")
+    return skew_safe_join(rows, current.select("user_id", "cluster"), "user_id", "inner", hot).select(
+        "event_id", "user_id", "cluster", "page_category"
+    )
 
 
 def segment_page_counts(events: DataFrame, current: DataFrame) -> DataFrame:
@@ -130,8 +133,9 @@ def segment_reassignments(assignments: DataFrame) -> DataFrame:
     one place.
     """
     current = current_segments(assignments)
-    earlier = assignments.join(
-        current.select("user_id", F.col("assigned_at").alias("__current_at")), "user_id"
+    hot = hot_keys_of(assignments, "user_id")
+    earlier = skew_safe_join(
+        assignments, current.select("user_id", F.col("assigned_at").alias("__current_at")), "user_id", "inner", hot
     ).where(F.col("assigned_at") < F.col("__current_at"))
     previous = current_segments(earlier.drop("__current_at"))
     pairs = previous.select("user_id", F.col("cluster").alias("previous_cluster")).join(

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.events import clean_double, duration_minutes, flag, lowercase, parse_event_time
+from clickweave.operators.joins import hot_keys_by_count, skew_safe_join
 from clickweave.schemas import SESSION_METRIC_COLUMNS
 
 # Mergeable state behind the session metric columns.
@@ -117,18 +118,13 @@ def session_flags(sessions: DataFrame) -> DataFrame:
 def attach_session_metrics(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Left-join each event to its session's metrics.
 
-    Rows without a session never match. Their join key is replaced by a distinct per-row
-    value so they spread over all shuffle partitions instead of all hashing to the null key's
-    partition. A hot non-null session is split by adaptive skew-join handling.
+    Rows without a session spread over all partitions, and a session holding a large share
+    of the rows (found from the session table's own counts) is split over several tasks; see
+    ``operators.joins``.
     """
-    key = "__session_key"
-    salted = F.when(
-        F.col("session_id").isNull(),
-        F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string")),
-    ).otherwise(F.col("session_id"))
-    left = events.withColumn(key, salted)
-    right = sessions.select(F.col("session_id").alias(key), *[F.col(c) for c in SESSION_METRIC_COLUMNS])
-    return left.join(right, key, "left").drop(key)
+    hot = hot_keys_by_count(sessions, "session_id", "session_event_count")
+    right = sessions.select("session_id", *SESSION_METRIC_COLUMNS)
+    return skew_safe_join(events, right, "session_id", "left", hot)
 
 
 def session_first_event(events: DataFrame, order_by: str = "event_id", cols: list[str] | None = None) -> DataFrame:
