@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.plans.preprocess import preprocess_events
+from clickweave.plans.preprocess import preprocess_events, processed_event_columns
 from clickweave.sources.tables import read_table
 from clickweave.workspace import job_dir
 
@@ -34,5 +34,10 @@ def processed(spark: SparkSession, folder: str) -> DataFrame:
     return preprocess_events(clickstream(spark, folder))
 
 
+def processed_events_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-level columns of the processed events (no session metrics), as a lazy plan."""
+    return processed_event_columns(clickstream(spark, folder))
+
+
 def output_dir(spark: SparkSession, folder: str, job: str) -> str:
     return job_dir(spark, folder, job)

@@ -90,6 +90,22 @@ def clean_events(raw: DataFrame) -> DataFrame:
     return lowered.withColumn("page_domain", page_domain("page_url"))
 
 
+EVENT_LEVEL_COLUMNS = PROCESSED_COLUMNS[: PROCESSED_COLUMNS.index("page_domain") + 1]
+
+
+def processed_event_columns(raw: DataFrame) -> DataFrame:
+    """The event-level columns of the processed events, without session metrics.
+
+    Joining session metrics keeps every row once and changes none of these columns, so
+    reports that use only event type, time, user, category or domain read this cheaper plan:
+    no session aggregation and no shuffle of the events.
+    """
+    cleaned = clean_events(raw)
+    numeric = [c for c in _FILL_NUMERIC if c in EVENT_LEVEL_COLUMNS]
+    text = [c for c in _FILL_TEXT if c in EVENT_LEVEL_COLUMNS]
+    return fill_columns(cleaned, numeric, text).select(*EVENT_LEVEL_COLUMNS)
+
+
 def preprocess_events(raw: DataFrame) -> DataFrame:
     """Processed events: cleaned rows, their session's metrics and flags, missing values filled.
 

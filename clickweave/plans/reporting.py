@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickweave.operators import reports
 from clickweave.operators.sessions import session_flags, session_metrics
-from clickweave.plans.common import clickstream, output_dir, processed, session_scores
+from clickweave.plans.common import clickstream, output_dir, processed, processed_events_only, session_scores
 from clickweave.plans.events import PROCESSED_CTE_SQL, CLEAN_CTE_SQL
 from clickweave.sources.sinks import publish_csv
 
@@ -24,7 +24,7 @@ def _write_report(df: DataFrame, spark: SparkSession, folder: str, job: str, nam
 
 
 def funnel_of(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.conversion_funnel(processed(spark, folder))
+    return reports.conversion_funnel(processed_events_only(spark, folder))
 
 
 def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,7 @@ def funnel_dropoff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def by_time_of(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.conversion_by_time(processed(spark, folder))
+    return reports.conversion_by_time(processed_events_only(spark, folder))
 
 
 def conversion_by_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def conversion_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_event_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.user_event_pivot(processed(spark, folder))
+    return reports.user_event_pivot(processed_events_only(spark, folder))
 
 
 def referrer_conversion(spark: SparkSession, folder: str) -> DataFrame:

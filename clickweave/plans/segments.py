@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.operators import segments as seg
-from clickweave.plans.common import output_dir, processed, segment_names, user_segments
+from clickweave.plans.common import output_dir, processed_events_only, segment_names, user_segments
 from clickweave.plans.events import PROCESSED_CTE_SQL
 from clickweave.plans.users import MODES_CTE_SQL, USER_METRICS_SELECT_SQL, profiles_of
 from clickweave.schemas import USER_SEGMENTS
@@ -42,11 +42,11 @@ def cluster_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return seg.event_segments(processed(spark, folder), current_of(spark, folder))
+    return seg.event_segments(processed_events_only(spark, folder), current_of(spark, folder))
 
 
 def page_counts_of(spark: SparkSession, folder: str) -> DataFrame:
-    return seg.segment_page_counts(processed(spark, folder), current_of(spark, folder))
+    return seg.segment_page_counts(processed_events_only(spark, folder), current_of(spark, folder))
 
 
 def segment_page_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def top_pages_per_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def journey_of(spark: SparkSession, folder: str) -> DataFrame:
     current = current_of(spark, folder)
-    counts = seg.segment_page_counts(processed(spark, folder), current)
+    counts = seg.segment_page_counts(processed_events_only(spark, folder), current)
     return seg.customer_journey(counts, seg.name_segments(current, segment_names(spark, folder)))
 
 

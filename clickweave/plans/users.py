@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.operators import users
-from clickweave.plans.common import clickstream, processed
+from clickweave.plans.common import clickstream, processed, processed_events_only
 from clickweave.plans.events import PROCESSED_CTE_SQL
 
 
@@ -14,7 +14,7 @@ def user_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_modal_device_referrer(spark: SparkSession, folder: str) -> DataFrame:
-    return users.user_modal_device_referrer(processed(spark, folder))
+    return users.user_modal_device_referrer(processed_events_only(spark, folder))
 
 
 def profiles_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -162,3 +162,13 @@ def test_null_session_rows_get_zero_metrics(spark):
     assert got[3].session_id == "unknown" and got[3].session_event_count == 0 and got[3].session_start is None
     assert got[1].session_event_count == 3
     assert not math.isnan(got[3].avg_time_spent)
+
+
+def test_event_level_plan_equals_processed_columns(spark, raw, sf_small):
+    from clickweave.plans.preprocess import EVENT_LEVEL_COLUMNS, processed_event_columns
+    from clickweave.sources.tables import read_table
+
+    for source in (raw, read_table(spark, sf_small, "clickstream")):
+        full = preprocess_events(source).select(*EVENT_LEVEL_COLUMNS)
+        light = processed_event_columns(source)
+        assert full.exceptAll(light).count() == 0 and light.exceptAll(full).count() == 0
