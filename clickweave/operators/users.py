@@ -67,3 +67,54 @@ def approx_user_session_counts(events: DataFrame, rsd: float = 0.01) -> DataFram
 
 
 PROFILE_COLUMNS = ["user_id", *USER_NUMERIC_COLUMNS, "most_used_device", "most_common_referrer"]
+
+# Session values that user metrics average over events, with the metric each one feeds.
+_WEIGHTED = [
+    ("session_event_count", "avg_events_per_session"),
+    ("pageview_count", "avg_pageviews_per_session"),
+    ("click_count", "avg_clicks_per_session"),
+    ("add_to_cart_count", "avg_add_to_cart_per_session"),
+    ("avg_time_spent", "avg_time_spent"),
+    ("session_duration_minutes", "avg_session_duration"),
+    ("is_bounce", "bounce_rate"),
+]
+
+
+def user_profiles_from_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """User profiles from cleaned events and session metrics, without joining metrics onto
+    every event.
+
+    A user's event-weighted mean of a session value is the sum, over the user's sessions, of
+    (the user's rows in that session x the value), divided by the user's rows. So events are
+    only counted per (user, session) and per (user, device) / (user, referrer), all partial
+    aggregates, and the session metrics are joined to the (user, session) counts. The result
+    equals ``user_profiles`` of the processed events (users and sessions filled with
+    ``unknown``, rows without a session counting zero metrics).
+    """
+    user = F.coalesce(F.col("user_id"), F.lit("unknown")).alias("user_id")
+    pairs = events.groupBy(user, F.col("session_id")).agg(F.count(F.lit(1)).alias("__n"))
+    # Rows without a session match nothing; a per-user key spreads them over partitions.
+    join_key = F.coalesce(F.col("session_id"), F.concat(F.lit("\u0000"), F.col("user_id")))
+    values = sessions.select(
+        F.col("session_id").alias("__key"),
+        *[F.col(c) for c in ("session_event_count", "pageview_count", "click_count", "add_to_cart_count", "purchase_count")],
+        F.coalesce(F.col("avg_time_spent"), F.lit(0.0)).alias("avg_time_spent"),
+        F.coalesce(F.col("session_duration_minutes"), F.lit(0.0)).alias("session_duration_minutes"),
+        F.when(F.col("pageview_count") == 1, 1).otherwise(0).alias("is_bounce"),
+    )
+    joined = pairs.withColumn("__key", join_key).join(values, "__key", "left")
+    n = F.col("__n")
+    weighted = [
+        (F.sum(n * F.coalesce(F.col(src), F.lit(0))) / F.sum(n)).cast("double").alias(dst) for src, dst in _WEIGHTED
+    ]
+    metrics = joined.groupBy("user_id").agg(
+        *weighted[:4],
+        F.sum(n * F.coalesce(F.col("purchase_count"), F.lit(0))).cast("bigint").alias("total_purchases"),
+        *weighted[4:],
+        F.count_distinct(F.coalesce(F.col("session_id"), F.lit("unknown"))).cast("bigint").alias("session_count"),
+    )
+    modes = events.groupBy(user).agg(
+        F.mode(F.coalesce(F.col("device_type"), F.lit("unknown")), True).alias("most_used_device"),
+        F.mode(F.coalesce(F.col("referrer"), F.lit("unknown")), True).alias("most_common_referrer"),
+    )
+    return metrics.join(modes, "user_id").select(*PROFILE_COLUMNS)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.operators import users
-from clickweave.plans.common import clickstream, processed, processed_events_only
+from clickweave.operators.sessions import session_metrics
+from clickweave.plans.common import clickstream, processed_events_only
+from clickweave.plans.preprocess import clean_events
 from clickweave.plans.events import PROCESSED_CTE_SQL
 
 
 def user_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return users.user_metrics(processed(spark, folder))
+    return profiles_of(spark, folder).drop("most_used_device", "most_common_referrer")
 
 
 def user_modal_device_referrer(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,7 +20,10 @@ def user_modal_device_referrer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profiles_of(spark: SparkSession, folder: str) -> DataFrame:
-    return users.user_profiles(processed(spark, folder))
+    """User profiles straight from the raw clickstream: session metrics are joined to
+    per-(user, session) counts instead of to every event."""
+    cleaned = clean_events(clickstream(spark, folder))
+    return users.user_profiles_from_sessions(cleaned, session_metrics(cleaned, time_col="timestamp"))
 
 
 def approx_user_session_counts(spark: SparkSession, folder: str) -> DataFrame:
