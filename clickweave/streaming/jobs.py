@@ -34,7 +34,7 @@ from clickweave.functions.events import instant_wall_time, lowercase, parse_even
 from clickweave.operators import sessions as sess
 from clickweave.operators.reports import conversion_funnel
 from clickweave.schemas import CLICKSTREAM, SESSION_METRIC_COLUMNS
-from clickweave.sources import exports
+from clickweave.sources import exports, versions
 
 
 def stream_path(path: str) -> str:
@@ -151,13 +151,34 @@ _PARTIAL_SCHEMA = (
 )
 
 
+def _session_partials_since(spark: SparkSession, root: str) -> DataFrame:
+    """The compacted partials (if any) and the committed micro-batch partials after them."""
+    compacted = versions.read_current(spark, f"{root}/compacted")
+    partials = _read_batches(spark, f"{root}/partials", _PARTIAL_SCHEMA)
+    if compacted is None:
+        return partials.drop("batch")
+    through = compacted.agg(F.max("through")).first()[0]
+    return compacted.drop("through").unionByName(partials.where(F.col("batch") > through).drop("batch"))
+
+
 def current_session_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """The session metrics table: all micro-batch partials merged per session."""
-    partials = _read_batches(spark, f"{root}/partials", _PARTIAL_SCHEMA).drop("batch")
-    merged = sess.finalize_session_metrics(sess.merge_partials(partials))
+    """The session metrics table: compacted and later micro-batch partials merged per session."""
+    merged = sess.finalize_session_metrics(sess.merge_partials(_session_partials_since(spark, root)))
     return merged.select("session_id", *SESSION_METRIC_COLUMNS)
 
 
+def compact_session_partials(spark: SparkSession, root: str) -> int | None:
+    """Merge everything committed so far into one compacted version of per-session partials,
+    so later reads merge that version and only the batches after it. Returns the last batch
+    id included, or None when nothing is committed yet. Nothing is deleted."""
+    through = _read_batches(spark, f"{root}/partials", _PARTIAL_SCHEMA).agg(F.max("batch")).first()[0]
+    if through is None:
+        return None
+    merged = sess.merge_partials(_session_partials_since(spark, root))
+    versions.commit(merged.withColumn("through", F.lit(int(through)).cast("bigint")), f"{root}/compacted")
+    return int(through)
+
+
 # ------------------------------------------------------------------- funnel
 
 

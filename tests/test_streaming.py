@@ -49,6 +49,7 @@ def test_session_metrics_stream_equals_batch(spark, raw, scratch_dir):
     first, second = waves(raw)
     land(first, landing, 2)
     jobs.session_metrics_stream(spark, landing, root, max_files_per_trigger=1)
+    assert jobs.compact_session_partials(spark, root) is not None
     land(second, landing, 2)
     jobs.session_metrics_stream(spark, landing, root, max_files_per_trigger=1)
     jobs.session_metrics_stream(spark, landing, root, max_files_per_trigger=1)
