@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.events import fill_missing, flag, lowercase_categoricals, page_domain, purchase_flag
 from clickweave.operators import sessions as sess
-from clickweave.plans.common import clickstream, processed
-from clickweave.plans.preprocess import event_times
+from clickweave.plans.common import clickstream
+from clickweave.plans.preprocess import clean_events, event_times, processed_event_columns
 from clickweave.schemas import CATEGORICAL_COLUMNS, CLICKSTREAM, column_names
 
 CONVERSION_ROW_COLUMNS = [
@@ -92,12 +92,51 @@ def conversion_rows_of(processed_events: DataFrame) -> DataFrame:
     )
 
 
+_FIRST_ROW_COLUMNS = ["user_id", "is_weekend", "hour", "device_type", "referrer", "page_category"]
+_SESSION_VALUES = ["pageview_count", "click_count", "add_to_cart_count", "session_duration_minutes", "avg_time_spent"]
+
+
+def conversion_rows_from_sessions(raw: DataFrame) -> DataFrame:
+    """``conversion_rows_of(preprocess_events(raw))`` without joining metrics onto events.
+
+    Each session's first row is taken from the cleaned events (a partial aggregate) and then
+    joined to that session's metrics, one row per session on each side. Rows without a
+    session form the session ``unknown`` with zero metrics, as in the processed events; a
+    flag carried with the first row keeps them apart from a real session of that name.
+    """
+    flagged = raw.withColumn("__no_session", F.col("session_id").isNull())
+    events = processed_event_columns(flagged, extra=["__no_session"])
+    first = sess.session_first_event(events, "event_id", [*_FIRST_ROW_COLUMNS, "__no_session"])
+    cleaned = clean_events(raw)
+    metrics = sess.session_metrics(cleaned, time_col="timestamp").select(
+        "session_id", "session_event_count", "purchase_count", *_SESSION_VALUES
+    )
+    joined = first.join(metrics, "session_id", "left")
+
+    def value(c: str):
+        return F.when(F.col("__no_session"), F.lit(0)).otherwise(F.coalesce(F.col(c), F.lit(0)))
+
+    return joined.select(
+        "session_id",
+        "user_id",
+        *[value(c).cast("bigint").alias(c) for c in _SESSION_VALUES[:3]],
+        *[value(c).cast("double").alias(c) for c in _SESSION_VALUES[3:]],
+        "is_weekend",
+        "hour",
+        "device_type",
+        "referrer",
+        "page_category",
+        flag(value("session_event_count") > 1).alias("is_returning_user"),
+        flag(value("purchase_count") > 0).alias("converted"),
+    )
+
+
 def class_distribution_of(rows: DataFrame) -> DataFrame:
     return rows.groupBy("converted").agg(F.count(F.lit(1)).cast("bigint").alias("sessions"))
 
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return class_distribution_of(conversion_rows_of(processed(spark, folder)))
+    return class_distribution_of(conversion_rows_from_sessions(clickstream(spark, folder)))
 
 
 # DuckDB statement of the processed events table; queries append a final SELECT.

@@ -93,7 +93,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
 EVENT_LEVEL_COLUMNS = PROCESSED_COLUMNS[: PROCESSED_COLUMNS.index("page_domain") + 1]
 
 
-def processed_event_columns(raw: DataFrame) -> DataFrame:
+def processed_event_columns(raw: DataFrame, extra: list[str] = ()) -> DataFrame:
     """The event-level columns of the processed events, without session metrics.
 
     Joining session metrics keeps every row once and changes none of these columns, so
@@ -103,7 +103,7 @@ def processed_event_columns(raw: DataFrame) -> DataFrame:
     cleaned = clean_events(raw)
     numeric = [c for c in _FILL_NUMERIC if c in EVENT_LEVEL_COLUMNS]
     text = [c for c in _FILL_TEXT if c in EVENT_LEVEL_COLUMNS]
-    return fill_columns(cleaned, numeric, text).select(*EVENT_LEVEL_COLUMNS)
+    return fill_columns(cleaned, numeric, text).select(*EVENT_LEVEL_COLUMNS, *extra)
 
 
 def preprocess_events(raw: DataFrame) -> DataFrame:

@@ -56,15 +56,11 @@ def user_event_pivot(spark: SparkSession, folder: str) -> DataFrame:
 
 def referrer_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Which entry referrers bring sessions that convert or bounce."""
-    from clickweave.operators.sessions import session_first_event
+    from clickweave.plans.events import conversion_rows_from_sessions
 
-    rows = session_first_event(processed(spark, folder), "event_id", ["referrer", "purchase_count", "pageview_count"])
+    rows = conversion_rows_from_sessions(clickstream(spark, folder))
     return reports.referrer_conversion(
-        rows.select(
-            "referrer",
-            (F.col("purchase_count") > 0).cast("int").alias("converted"),
-            (F.col("pageview_count") == 1).cast("int").alias("is_bounce"),
-        )
+        rows.select("referrer", "converted", (F.col("pageview_count") == 1).cast("int").alias("is_bounce"))
     )
 
 

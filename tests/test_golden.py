@@ -187,3 +187,14 @@ def test_profiles_from_session_pairs_equal_per_event_profiles(spark, raw, sf_sma
             f = fast[u]
             assert tuple(f[c] for c in USER_NUMERIC_COLUMNS) == pytest.approx(tuple(s[c] for c in USER_NUMERIC_COLUMNS), rel=1e-12)
             assert (f.most_used_device, f.most_common_referrer) == (s.most_used_device, s.most_common_referrer)
+
+
+def test_conversion_rows_from_sessions_equal_first_processed_rows(spark, raw, sf_small):
+    from clickweave.plans.events import conversion_rows_from_sessions
+    from clickweave.sources.tables import read_table
+
+    odd = raw.withColumn("session_id", F.when(F.col("event_id").isin(3, 8), None).otherwise(F.col("session_id")))
+    for source in (raw, odd, read_table(spark, sf_small, "clickstream")):
+        fast = conversion_rows_from_sessions(source)
+        slow = conversion_rows_of(preprocess_events(source)).select(*fast.columns)
+        assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
