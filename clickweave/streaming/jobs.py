@@ -260,24 +260,35 @@ def current_hourly_conversions(spark: SparkSession, root: str) -> DataFrame:
 # -------------------------------------------------------------- CSV exports
 
 
-def export_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Export files landing under ``landing`` as whole-file rows (each file is one row, so a
-    file is always applied in one micro-batch). Files laid out as ``file_name=<name>/``
-    folders keep their export name; other files are named by their path."""
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", False)
+def export_file_stream(
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, named_folders: bool = False
+) -> DataFrame:
+    """Export files landing under ``landing`` as whole-file rows (``file_name``, ``value``);
+    each file is one row, so a file is always applied in one micro-batch.
+
+    With ``named_folders`` the files lie in ``file_name=<export name>/`` folders and keep that
+    name; otherwise a file is named by its path.
+    """
+    reader = spark.readStream.format("text").option("wholetext", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.schema("value string, file_name string").load(landing)
+    if named_folders:
+        return reader.schema("value string, file_name string").load(landing).select("file_name", "value")
+    files = reader.schema("value string").load(landing)
+    return files.select(F.col("_metadata.file_path").alias("file_name"), "value")
 
 
 def csv_exports_stream(
-    spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None, trigger=None
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    trigger=None,
+    named_folders: bool = False,
 ) -> StreamingQuery:
     """Parse landing export files; each micro-batch writes its accepted events to
     ``root/raw_events`` and its rejected lines to ``root/quarantine``."""
-    files = export_file_stream(spark, landing, max_files_per_trigger).select(
-        F.coalesce(F.col("file_name"), F.col("_metadata.file_path")).alias("file_name"), "value"
-    )
+    files = export_file_stream(spark, landing, max_files_per_trigger, named_folders)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = exports.ingest_lines(exports.lines_of_files(batch))

@@ -102,3 +102,34 @@ def test_hourly_counts_respect_lateness(spark, scratch_dir):
     assert got["2026-03-02 12:00:00"] == (1, 1)
     # The 10:00 hour holds its sure row; the late row may or may not be counted, never twice.
     assert got["2026-03-02 10:00:00"][0] in (1, 2)
+
+
+def test_csv_export_stream_applies_each_file_once(spark, scratch_dir):
+    from clickweave.sources import exports
+
+    landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "exports")
+    os.makedirs(landing)
+    header = "user_id,session_id,timestamp,page_category,page_url,event_type,device_type,referrer,time_spent,ip_address,browser"
+
+    def write_file(name, lines):
+        # Made-up export files: header, good lines, a short line, a bad dwell value, a blank line.
+        with open(os.path.join(landing, name), "w") as fh:
+            fh.write("\n".join([header, *lines]) + "\n")
+
+    write_file("batch_00000001.csv", [
+        "u1,s1,2026-03-02 10:00:00,home,/,page_view,mobile,google,1.5,10.0.0.1,Chrome",
+        "u1,s1,2026-03-02 10:01:00,cart",
+        "",
+    ])
+    jobs.csv_exports_stream(spark, landing, root, max_files_per_trigger=1)
+    write_file("batch_00000002.csv", [
+        "u2,s2,2026-03-03 11:00:00,product,/product/4,click,Desktop,NA,12.50s,10.0.0.2,Safari",
+        "u2,s2,NA,product,/product/4,purchase,desktop,email,3,10.0.0.2,Safari",
+    ])
+    jobs.csv_exports_stream(spark, landing, root, max_files_per_trigger=1)
+    jobs.csv_exports_stream(spark, landing, root, max_files_per_trigger=1)
+    accepted, rejected = jobs.ingested_exports(spark, root)
+    want_acc, want_rej = exports.ingest_lines(exports.read_export_files(spark, landing))
+    assert sorted(accepted.collect()) == sorted(want_acc.collect())
+    assert sorted(rejected.collect()) == sorted(want_rej.collect())
+    assert accepted.count() == 2 and rejected.count() == 2
