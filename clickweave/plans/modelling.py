@@ -155,3 +155,32 @@ def write_evaluation_reports(spark: SparkSession, folder: str) -> DataFrame:
 def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Every stage in order in this job's own folder, resuming at the first incomplete one."""
     return StageRun(spark, folder, root=job_dir(spark, folder, "run_all_stages")).run_all()
+
+
+def _scaled_sql() -> str:
+    from clickweave.plans.segments import PROFILES_CTE_SQL
+
+    cols = ",\n       ".join(
+        f"CASE WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 "
+        f"ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}"
+        for c in USER_NUMERIC_COLUMNS
+    )
+    return f"WITH {PROFILES_CTE_SQL}\nSELECT user_id,\n       {cols}\nFROM prof"
+
+
+def _one_hot_sql() -> str:
+    from clickweave.plans.segments import PROFILES_CTE_SQL
+
+    return f"""WITH {PROFILES_CTE_SQL},
+vocab AS (SELECT DISTINCT 'most_used_device' AS col, most_used_device AS v FROM prof
+          UNION ALL SELECT DISTINCT 'most_common_referrer', most_common_referrer FROM prof)
+SELECT p.user_id, vocab.col || '=' || vocab.v AS feature,
+       CASE WHEN (vocab.col = 'most_used_device' AND p.most_used_device = vocab.v)
+              OR (vocab.col = 'most_common_referrer' AND p.most_common_referrer = vocab.v)
+            THEN 1.0 ELSE 0.0 END AS value
+FROM prof p CROSS JOIN vocab"""
+
+
+# DuckDB statements of the scaled metrics and the long one-hot table.
+STANDARD_SCALE_USER_METRICS_SQL = _scaled_sql()
+ONE_HOT_CATEGORICALS_SQL = _one_hot_sql()
