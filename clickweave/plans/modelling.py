@@ -184,3 +184,31 @@ FROM prof p CROSS JOIN vocab"""
 # DuckDB statements of the scaled metrics and the long one-hot table.
 STANDARD_SCALE_USER_METRICS_SQL = _scaled_sql()
 ONE_HOT_CATEGORICALS_SQL = _one_hot_sql()
+
+
+def _report_rows_sql() -> str:
+    from clickweave.plans.reporting import CONVERSION_HEATMAP_SQL
+    from clickweave.plans.segments import SEGMENT_PAGE_COUNTS_SQL
+
+    return f"""SELECT 'funnel' AS report, CAST(4 AS BIGINT) AS rows
+UNION ALL SELECT 'heatmap', (SELECT count(*) FROM ({CONVERSION_HEATMAP_SQL}))
+UNION ALL SELECT 'journey', (SELECT count(*) FROM ({SEGMENT_PAGE_COUNTS_SQL}))
+UNION ALL SELECT 'confusion_matrix', 3
+UNION ALL SELECT 'insights', 5"""
+
+
+def _stage_rows_sql() -> str:
+    return """WITH p AS (SELECT coalesce(user_id, 'unknown') AS u, coalesce(session_id, 'unknown') AS s FROM clickstream)
+SELECT CAST(1 AS INTEGER) AS stage_order, 'preprocess_clickstream' AS stage, (SELECT count(*) FROM p) AS rows
+UNION ALL SELECT 2, 'user_profiles', (SELECT count(DISTINCT u) FROM p)
+UNION ALL SELECT 3, 'user_feature_table', (SELECT count(DISTINCT u) FROM p)
+UNION ALL SELECT 4, 'conversion_rows', (SELECT count(DISTINCT s) FROM p)
+UNION ALL SELECT 5, 'conversion_feature_table', (SELECT count(DISTINCT s) FROM p)
+UNION ALL SELECT 6, 'segment_users', (SELECT count(DISTINCT u) FROM p)
+UNION ALL SELECT 7, 'train_conversion_model', 1
+UNION ALL SELECT 8, 'write_evaluation_reports', 5"""
+
+
+# DuckDB statements of the rows each report and each stage writes.
+WRITE_EVALUATION_REPORTS_SQL = _report_rows_sql()
+RUN_ALL_STAGES_SQL = _stage_rows_sql()
