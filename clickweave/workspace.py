@@ -1,8 +1,9 @@
 """Where jobs write their tables.
 
 Stage outputs, reports, fitted models and streaming checkpoints go below one shared folder.
-It is taken, in order, from the session settings ``spark.clickweave.workspace`` and
-``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a local-mode session
+It is taken, in order, from the session setting ``spark.clickweave.workspace`` (a stable
+location: set it to resume stages or streams across applications) and the context's
+checkpoint folder, which Spark derives from ``spark.checkpoint.dir``. Only a local-mode session
 with neither setting gets a fresh temporary folder of its own, which it then also uses as its
 checkpoint folder; a cluster session without a shared folder is an error.
 """
@@ -30,7 +31,9 @@ def workspace_root(spark: SparkSession) -> str:
     root = _conf(spark, WORKSPACE_CONF)
     if root:
         return root.rstrip("/")
-    checkpoint = _conf(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
+    # The context's checkpoint folder is the shared folder named by spark.checkpoint.dir plus
+    # a folder of this application, so unrelated applications never read each other's state.
+    checkpoint = spark.sparkContext.getCheckpointDir() or _conf(spark, "spark.checkpoint.dir")
     if checkpoint:
         return checkpoint.rstrip("/") + "/clickweave"
     if spark.sparkContext.master.startswith("local"):

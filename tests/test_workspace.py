@@ -25,7 +25,7 @@ def test_checkpoint_folder_is_used_without_explicit_workspace(spark):
     try:
         spark.conf.unset(WORKSPACE_CONF)
         root = workspace_root(spark)
-        checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        checkpoint = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
         assert root == checkpoint.rstrip("/") + "/clickweave"
     finally:
         if before is not None:
