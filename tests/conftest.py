@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -94,8 +95,10 @@ def _sortable(v):
         return (1, v)
     if isinstance(v, float):
         return (1, float(f"{v:.6e}"))
-    if hasattr(v, "isoformat"):
+    if isinstance(v, datetime.datetime):
         return (2, v.replace(tzinfo=None).isoformat())
+    if hasattr(v, "isoformat"):
+        return (2, v.isoformat())
     return (3, repr(v))
 
 
@@ -111,7 +114,7 @@ def _close(a, b, rel=1e-9, abs_=1e-9):
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
         except (TypeError, ValueError):
             return False
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
+    if isinstance(a, datetime.datetime) and isinstance(b, datetime.datetime):
         return a.replace(tzinfo=None) == b.replace(tzinfo=None)
     return a == b
 
