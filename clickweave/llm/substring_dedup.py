@@ -192,10 +192,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     place = F.min(F.struct("doc_id", "place")).alias("at")
     found = texts.mapInPandas(_segments, digits).groupBy("first", "second").agg(place)
+    found = stored(found.select("first", "at.*"), "substring-segments")
     shared = found.groupBy("first").count().filter("count > 1").select("first", F.lit(1).alias("shared"))
     marked = found.join(shared, "first", "left")
-    marks = marked.select("at.doc_id", (F.col("at.place") + F.coalesce("shared", F.lit(0))).alias("place"))
-    resolved = _attach(texts, marks).mapInPandas(
+    marks = marked.select("doc_id", (F.col("place") + F.coalesce("shared", F.lit(0))).alias("place"))
+    resolved = _attach(texts, stored(marks, "substring-places")).mapInPandas(
         _resolve, f"doc_id {kind}, {RESULT_TYPES}, text string, still array<long>, repeated binary"
     )
     resolved = stored(resolved, "substring-passes")
