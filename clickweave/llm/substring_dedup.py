@@ -7,8 +7,11 @@ Windows are told apart digit by digit, and each pass looks only at what the last
    share it, so they are sorted together, as one segment of text.
 2. The second digit is the rest of the segment. Equal segments hold equal windows: all but the
    first segment go. A first digit that one segment alone has is unique, and its windows stay.
-3. Only segments that share the first digit but not the second are split into windows, whose
-   last digit is the whole window. Equal groups are then exactly the repeated windows.
+3. Segments that share the first digit but not the second may still share windows. Those reach
+   at least ``SIDE`` bytes beyond the first digit on one side, so the next digit is the first one
+   with as many bytes before or after it. Segments with no repeated one stay.
+4. What is left is split into windows, whose last digit is the whole window. Equal groups are
+   then exactly the repeated windows.
 
 Every pass is an aggregation that keeps the first place of a key, so copies are reduced before
 the shuffle and no group is ever gathered.
@@ -28,9 +31,10 @@ from clickweave.llm.common import stored, table
 
 WINDOW = 100
 GRAM = 32
+SIDE = (WINDOW - GRAM) // 2
 #: Windows treated at once, to bound memory for very long texts.
 BLOCK = 1 << 19
-#: A segment is stored in one number: its start, then 7 bits of size and one for a shared digit.
+#: A segment is stored in one number: its start, then 7 bits of size and one that marks it as open.
 SIZE_BITS = 8
 
 _random = np.random.default_rng(20240229)
@@ -67,8 +71,12 @@ class _Hashes:
         return found
 
 
-def segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of windows and the two digits of the segments of ``data`` (at most a block)."""
+def segments(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, number of windows and the digits of the segments of ``data`` (at most a block).
+
+    The digits are the first, the second and those with more bytes before and after the first, 0
+    where no window of the segment reaches that far.
+    """
     hashes = _Hashes(data)
     n, reach = len(data) - WINDOW + 1, WINDOW - GRAM + 1
     grams = hashes(slice(0, len(data) - GRAM + 1), slice(GRAM, None))
@@ -84,7 +92,12 @@ def segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     anchor = (least & np.uint64((1 << 20) - 1)).astype(np.int64)
     start = np.concatenate(([0], np.flatnonzero(np.diff(anchor)) + 1))
     end = np.append(start[1:], n)
-    return start, end - start, grams[anchor[start]].view(np.int64), hashes(start, end - 1 + WINDOW).view(np.int64)
+    at, last = anchor[start], end - 1 + WINDOW
+    reached = (at - SIDE >= start, at + GRAM + SIDE <= last)
+    sides = (np.where(reached[0], at - SIDE, at), np.where(reached[1], at, at - SIDE).clip(0))
+    near = [np.where(r, (hashes(x, x + GRAM + SIDE) >> np.uint64(32)).astype(np.uint32) | np.uint32(1), 0) for r, x in zip(reached, sides)]
+    digits = (grams[at].view(np.int64), hashes(start, last).view(np.int64), *(x.astype(np.uint32).view(np.int32) for x in near))
+    return start, end - start, *digits
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -97,13 +110,13 @@ def _segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row, text in enumerate(frame["text"]):
             data = _bytes(text)
             for at in range(0, len(data) - WINDOW + 1, BLOCK):
-                start, size, first, second = segments(data[at : at + BLOCK + WINDOW - 1])
+                start, size, *digits = segments(data[at : at + BLOCK + WINDOW - 1])
                 rows.append(np.full(len(start), row))
-                parts.append((((start + at) << SIZE_BITS) + 2 * size, first, second))
+                parts.append((((start + at) << SIZE_BITS) + 2 * size, *digits))
         if parts:
-            place, first, second = (np.concatenate(p) for p in zip(*parts))
             ids = frame["doc_id"].take(np.concatenate(rows)).reset_index(drop=True)
-            yield pd.DataFrame({"doc_id": ids, "place": place, "first": first, "second": second})
+            columns = ("place", "first", "second", "before", "after")
+            yield pd.DataFrame({"doc_id": ids} | {c: np.concatenate(p) for c, p in zip(columns, zip(*parts))})
 
 
 def _windows(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -132,11 +145,11 @@ def _resolve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc_id, text, firsts in zip(frame["doc_id"], frame["text"], frame["firsts"]):
             data = _bytes(text)
-            places = np.sort(np.array(firsts if firsts is not None else [], np.int64))
+            places = np.array(firsts if firsts is not None else [], np.int64)
+            places, still = places[places & 1 == 0], np.sort(places[places & 1 == 1])
             start, size = places >> SIZE_BITS, (places & ((1 << SIZE_BITS) - 1)) >> 1
             repeated = np.ones(max(0, len(data) - WINDOW + 1), bool)
             repeated[_windows(start, size)] = False
-            still = places[places & 1 == 1]
             if len(still):
                 rows.append((doc_id, None, None, None, None, text, still, np.packbits(repeated).tobytes()))
             else:
@@ -178,6 +191,19 @@ def _attach(documents: DataFrame, places: DataFrame) -> DataFrame:
     return documents.join(own, documents["doc_id"].eqNullSafe(own["__id"]), "left").drop("__id")
 
 
+def _marks(found: DataFrame) -> DataFrame:
+    """Places of all first segments, and again, marked as open, of those that may share windows."""
+    shared = found.groupBy("first").count().filter("count > 1").select("first")
+    side = lambda number, name: F.struct(F.lit(number).alias("side"), F.col(name).alias("digit"))
+    sides = F.array(side(0, "before"), side(1, "after"))
+    near = found.join(shared, "first", "left_semi").select("first", "doc_id", "place", F.inline(sides)).filter("digit <> 0")
+    near = stored(near, "substring-sides")
+    keys = ["first", "side", "digit"]
+    repeated = near.groupBy(*keys).count().filter("count > 1").select(*keys)
+    still = near.join(repeated, keys, "left_semi").select("doc_id", F.col("place") + 1).distinct()
+    return found.select("doc_id", "place").union(still)
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """What is left of every document once repeated windows are removed.
 
@@ -190,18 +216,16 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
     digits = f"doc_id {kind}, place long, first long, second long"
     texts = documents.select("doc_id", "text")
-    place = F.min(F.struct("doc_id", "place")).alias("at")
-    found = texts.mapInPandas(_segments, digits).groupBy("first", "second").agg(place)
+    found = texts.mapInPandas(_segments, f"{digits}, before int, after int").groupBy("first", "second")
+    found = found.agg(F.min(F.struct("doc_id", "place", "before", "after")).alias("at"))
     found = stored(found.select("first", "at.*"), "substring-segments")
-    shared = found.groupBy("first").count().filter("count > 1").select("first", F.lit(1).alias("shared"))
-    marked = found.join(shared, "first", "left")
-    marks = marked.select("doc_id", (F.col("place") + F.coalesce("shared", F.lit(0))).alias("place"))
-    resolved = _attach(texts, stored(marks, "substring-places")).mapInPandas(
+    resolved = _attach(texts, stored(_marks(found), "substring-places")).mapInPandas(
         _resolve, f"doc_id {kind}, {RESULT_TYPES}, text string, still array<long>, repeated binary"
     )
     resolved = stored(resolved, "substring-passes")
     still = resolved.filter("still is not null").select("doc_id", "text", "still", "repeated")
-    windows = still.mapInPandas(_last_digits, digits).groupBy("first", "second").agg(place).select("at.*")
+    windows = still.mapInPandas(_last_digits, digits).groupBy("first", "second")
+    windows = windows.agg(F.min(F.struct("doc_id", "place")).alias("at")).select("at.*")
     last = _attach(still, windows).mapInPandas(_finish, f"doc_id {kind}, {RESULT_TYPES}")
     return resolved.filter("still is null").select("doc_id", *RESULT).union(last)
 
