@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +23,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet below the shared folder and read back.
-
-    Later steps then start from files that every executor sees, so a lost executor costs its
-    running tasks only, and what needed Python is computed once. The shuffle files behind
-    ``df`` are of no more use then, and are deleted at once to keep disks free.
-    """
+def _write(df: DataFrame, name: str) -> str:
+    """Path of a new folder that holds ``df`` as Parquet."""
     spark = df.sparkSession
     path = f"{workspace_root(spark)}/text/{name}-{uuid.uuid4().hex}"
     before = spark.conf.get(CLEANUP)
@@ -36,7 +33,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet below the shared folder and read back.
+
+    Later steps then start from files that every executor sees, so a lost executor costs its
+    running tasks only, and what needed Python is computed once. The shuffle files behind
+    ``df`` are of no more use then, and are deleted at once to keep disks free.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(_write(df, name))
+
+
+@contextmanager
+def held(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``stored``, for a table that is needed within the ``with`` block only and deleted after it."""
+    spark = df.sparkSession
+    path = _write(df, name)
+    yield spark.read.schema(df.schema).parquet(path)
+    own = spark._jvm.org.apache.hadoop.fs.Path(path)
+    own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
 
 
 def let(value: Column, body) -> Column:

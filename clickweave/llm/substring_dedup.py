@@ -24,18 +24,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm.common import stored, table
+from clickweave.llm.common import held, stored, table
 
 WINDOW = 100
 GRAM = 32
 SIDE = (WINDOW - GRAM) // 2
 #: Windows treated at once, to bound memory for very long texts.
 BLOCK = 1 << 19
-#: A segment is stored in one number: its start, then 7 bits of size and one that marks it as open.
-SIZE_BITS = 8
+#: A segment is stored in one number: its start, 7 bits of size, and a bit for each side on which a
+#: longer digit is repeated, which leaves its windows that reach further on that side open.
+SIZE_BITS = 9
+BEFORE, AFTER = 1, 2
 
 _random = np.random.default_rng(20240229)
 _BYTES = _random.integers(1, 2**63, (2, 256), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -112,17 +115,33 @@ def _segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for at in range(0, len(data) - WINDOW + 1, BLOCK):
                 start, size, *digits = segments(data[at : at + BLOCK + WINDOW - 1])
                 rows.append(np.full(len(start), row))
-                parts.append((((start + at) << SIZE_BITS) + 2 * size, *digits))
+                parts.append((((start + at) << SIZE_BITS) + 4 * size, *digits))
         if parts:
             ids = frame["doc_id"].take(np.concatenate(rows)).reset_index(drop=True)
             columns = ("place", "first", "second", "before", "after")
             yield pd.DataFrame({"doc_id": ids} | {c: np.concatenate(p) for c, p in zip(columns, zip(*parts))})
 
 
-def _windows(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+def _windows(places: np.ndarray) -> np.ndarray:
     """All windows of segments, by their starts."""
-    before = np.cumsum(size) - size
-    return np.repeat(start - before, size) + np.arange(size.sum())
+    size = places >> 2 & 127
+    return np.repeat((places >> SIZE_BITS) - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def _open_windows(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Windows of open segments that reach ``SIDE`` bytes beyond the first digit on a repeated side."""
+    found = []
+    for at in range(0, len(data) - WINDOW + 1, BLOCK):
+        own = places[(places >> SIZE_BITS >= at) & (places >> SIZE_BITS < at + BLOCK)]
+        if len(own):
+            part = data[at : at + BLOCK + WINDOW - 1]
+            grams = _Hashes(part)(slice(0, len(part) - GRAM + 1), slice(GRAM, None)) >> np.uint64(20)
+            start = (own >> SIZE_BITS) - at
+            anchor = start + grams[start[:, None] + np.arange(WINDOW - GRAM + 1)].argmin(1)
+            windows = _windows(own)
+            middle, side = (np.repeat(x, own >> 2 & 127) for x in (anchor + at - SIDE, own & 3))
+            found.append(windows[((windows <= middle) & (side & BEFORE > 0)) | ((windows >= middle) & (side & AFTER > 0))])
+    return np.concatenate(found)
 
 
 def _digest(data: np.ndarray, repeated: np.ndarray) -> tuple[int, int, int, str]:
@@ -140,18 +159,17 @@ RESULT_TYPES = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
 def _resolve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Results of documents without open segments; the others with their text and open places."""
+    """Results of documents without open segments; the others with their packed text and open places."""
     for frame in frames:
         rows = []
         for doc_id, text, firsts in zip(frame["doc_id"], frame["text"], frame["firsts"]):
             data = _bytes(text)
             places = np.array(firsts if firsts is not None else [], np.int64)
-            places, still = places[places & 1 == 0], np.sort(places[places & 1 == 1])
-            start, size = places >> SIZE_BITS, (places & ((1 << SIZE_BITS) - 1)) >> 1
+            places, still = places[places & 3 == 0], np.sort(places[places & 3 > 0])
             repeated = np.ones(max(0, len(data) - WINDOW + 1), bool)
-            repeated[_windows(start, size)] = False
+            repeated[_windows(places)] = False
             if len(still):
-                rows.append((doc_id, None, None, None, None, text, still, np.packbits(repeated).tobytes()))
+                rows.append((doc_id, None, None, None, None, zstandard.compress(data.tobytes()), still, np.packbits(repeated).tobytes()))
             else:
                 rows.append((doc_id, *_digest(data, np.flatnonzero(repeated)), None, None, None))
         out = pd.DataFrame(rows, columns=["doc_id", *RESULT, "text", "still", "repeated"])
@@ -161,9 +179,8 @@ def _resolve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _last_digits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for doc_id, text, still in zip(frame["doc_id"], frame["text"], frame["still"]):
-            data = _bytes(text)
-            places = np.asarray(still, np.int64)
-            windows = _windows(places >> SIZE_BITS, (places & ((1 << SIZE_BITS) - 1)) >> 1)
+            data = np.frombuffer(zstandard.decompress(text), np.uint8)
+            windows = _open_windows(data, np.asarray(still, np.int64))
             for at in range(0, len(data) - WINDOW + 1, BLOCK):
                 own = windows[(windows >= at) & (windows < at + BLOCK)]
                 if len(own):
@@ -176,10 +193,9 @@ def _finish(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
         for doc_id, text, still, packed, firsts in frame[["doc_id", "text", "still", "repeated", "firsts"]].itertuples(index=False):
-            data = _bytes(text)
+            data = np.frombuffer(zstandard.decompress(text), np.uint8)
             repeated = np.unpackbits(np.frombuffer(packed, np.uint8), count=len(data) - WINDOW + 1).astype(bool)
-            places = np.asarray(still, np.int64)
-            repeated[_windows(places >> SIZE_BITS, (places & ((1 << SIZE_BITS) - 1)) >> 1)] = True
+            repeated[_open_windows(data, np.asarray(still, np.int64))] = True
             repeated[np.array(firsts if firsts is not None else [], np.int64)] = False
             rows.append((doc_id, *_digest(data, np.flatnonzero(repeated))))
         yield pd.DataFrame(rows, columns=["doc_id", *RESULT])
@@ -192,16 +208,16 @@ def _attach(documents: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _marks(found: DataFrame) -> DataFrame:
-    """Places of all first segments, and again, marked as open, of those that may share windows."""
+    """Places of all first segments, and again, with their repeated sides, of those that may share windows."""
     shared = found.groupBy("first").count().filter("count > 1").select("first")
-    side = lambda number, name: F.struct(F.lit(number).alias("side"), F.col(name).alias("digit"))
-    sides = F.array(side(0, "before"), side(1, "after"))
+    side = lambda bit, name: F.struct(F.lit(bit).alias("side"), F.col(name).alias("digit"))
+    sides = F.array(side(BEFORE, "before"), side(AFTER, "after"))
     near = found.join(shared, "first", "left_semi").select("first", "doc_id", "place", F.inline(sides)).filter("digit <> 0")
     near = stored(near, "substring-sides")
     keys = ["first", "side", "digit"]
     repeated = near.groupBy(*keys).count().filter("count > 1").select(*keys)
-    still = near.join(repeated, keys, "left_semi").select("doc_id", F.col("place") + 1).distinct()
-    return found.select("doc_id", "place").union(still)
+    still = near.join(repeated, keys, "left_semi").groupBy("doc_id", "place").agg(F.sum("side").alias("sides"))
+    return found.select("doc_id", "place").union(still.select("doc_id", F.col("place") + F.col("sides")))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -218,9 +234,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     found = texts.mapInPandas(_segments, f"{digits}, before int, after int").groupBy("first", "second")
     found = found.agg(F.min(F.struct("doc_id", "place", "before", "after")).alias("at"))
-    found = stored(found.select("first", "at.*"), "substring-segments")
-    resolved = _attach(texts, stored(_marks(found), "substring-places")).mapInPandas(
-        _resolve, f"doc_id {kind}, {RESULT_TYPES}, text string, still array<long>, repeated binary"
+    with held(found.select("first", "at.*"), "substring-segments") as found:
+        marks = stored(_marks(found), "substring-places")
+    resolved = _attach(texts, marks).mapInPandas(
+        _resolve, f"doc_id {kind}, {RESULT_TYPES}, text binary, still array<long>, repeated binary"
     )
     resolved = stored(resolved, "substring-passes")
     still = resolved.filter("still is not null").select("doc_id", "text", "still", "repeated")
