@@ -178,15 +178,18 @@ def _resolve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _last_digits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        for doc_id, text, still in zip(frame["doc_id"], frame["text"], frame["still"]):
+        rows, parts = [], []
+        for row, (text, still) in enumerate(zip(frame["text"], frame["still"])):
             data = np.frombuffer(zstandard.decompress(text), np.uint8)
             windows = _open_windows(data, np.asarray(still, np.int64))
             for at in range(0, len(data) - WINDOW + 1, BLOCK):
-                own = windows[(windows >= at) & (windows < at + BLOCK)]
-                if len(own):
-                    part = data[at : at + BLOCK + WINDOW - 1]
-                    keys = [_Hashes(part, salt)(own - at, own - at + WINDOW).view(np.int64) for salt in (0, 1)]
-                    yield pd.DataFrame({"doc_id": [doc_id] * len(own), "place": own, "first": keys[0], "second": keys[1]})
+                own = windows[(windows >= at) & (windows < at + BLOCK)] if len(data) > BLOCK else windows
+                part = data[at : at + BLOCK + WINDOW - 1]
+                rows.append(np.full(len(own), row))
+                parts.append((own, *(_Hashes(part, salt)(own - at, own - at + WINDOW).view(np.int64) for salt in (0, 1))))
+        if parts:
+            ids = frame["doc_id"].take(np.concatenate(rows)).reset_index(drop=True)
+            yield pd.DataFrame({"doc_id": ids} | {c: np.concatenate(p) for c, p in zip(("place", "first", "second"), zip(*parts))})
 
 
 def _finish(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
