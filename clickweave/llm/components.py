@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.llm.common import stored
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable node for every node of ``links``.
@@ -18,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     node with itself and repeated links have no effect.
     """
     edges = links.toDF("u", "v").filter("u <> v")
-    edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    edges = stored(edges, "links")
     before = None
     while True:
         both = edges.union(edges.select("v", "u"))
@@ -26,9 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u")
-        edges = (
-            small.select("v", "m").union(small.select("u", "m")).toDF("u", "v").filter("u <> v").distinct().checkpoint()
-        )
+        edges = small.select("v", "m").union(small.select("u", "m")).toDF("u", "v").filter("u <> v").distinct()
+        edges = stored(edges, "links")
         now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))"), F.expr("sum(xxhash64(u, v) % 1000003)")).first()
         if now == before:
             break

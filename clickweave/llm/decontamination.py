@@ -1,8 +1,8 @@
 """Benchmark decontamination: every passage of the corpus queries an index of test items.
 
 Items are scored with BM25, as the share of an item's own BM25 weight whose words a passage
-holds. The index prunes as block-max WAND does: a passage without any word heavy enough to
-be needed for the threshold is skipped, then blocks of items whose summed block maxima stay
+holds. The index prunes as block-max WAND does: a passage is skipped if it has none of the words
+without which no item reaches the threshold, then blocks of items whose summed block maxima stay
 below it, and only the rest is scored. Retrieved items count as leaked once their question and
 answer are verified in the passage.
 """
@@ -23,8 +23,8 @@ LEAST_SCORE = 0.6
 LEAST_OVERLAP = 0.8
 SHINGLE_WORDS = 5
 K1, B = 1.2, 0.75
-#: Items in one index block, and items in one index; more items take further passes.
-BLOCK_ITEMS = 16
+#: Blocks of one index, and items in it at most; more items take further passes.
+BLOCKS = 32
 INDEX_ITEMS = 20_000
 #: Shortest step between passages, in words; a passage has two steps.
 LEAST_STEP = 64
@@ -61,44 +61,40 @@ class ItemIndex:
             weights = {w: idf(w) * n * (K1 + 1) / (n + norm) for w, n in counts.items()}
             mass = sum(weights.values())
             light = 0.0
-            for w in sorted(weights, key=lambda w: (weights[w], w)):
+            # Shortest words first, so that the words that a passage needs are long, and rare in any text.
+            for w in sorted(weights, key=lambda w: (len(w), w)):
                 at = self.words.setdefault(w, len(self.words))
                 rows.append((at, k, weights[w] / mass))
                 light += weights[w] / mass
-                if light >= LEAST_SCORE - 1e-9:  # the lighter words alone can't reach the threshold
+                if light >= LEAST_SCORE - 1e-9:  # the shorter words alone can't reach the threshold
                     needed.add(at)
-        self.heavy = np.zeros(len(self.words) + 1, bool)
-        self.heavy[list(needed)] = True
+        self.needed = np.zeros(len(self.words) + 1, bool)
+        self.needed[list(needed)] = True
         rows.sort()
         self.term, self.item = (np.array([r[i] for r in rows], np.int64) for i in (0, 1))
         self.weight = np.array([r[2] for r in rows])
         self.first = np.searchsorted(self.term, np.arange(len(self.words) + 1))
-        blocks = pd.DataFrame({"t": self.term, "b": self.item // BLOCK_ITEMS, "w": self.weight}).groupby(["t", "b"])["w"].max().reset_index()
-        self.block, self.most = blocks["b"].to_numpy(), blocks["w"].to_numpy()
-        self.block_first = np.searchsorted(blocks["t"].to_numpy(), np.arange(len(self.words) + 1))
-
-    @staticmethod
-    def _rows(first: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        """Places of the postings of ``terms``, one after another."""
-        sizes = first[terms + 1] - first[terms]
-        return np.repeat(first[terms] - np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes) + np.arange(sizes.sum())
+        self.block = np.arange(len(items)) * BLOCKS // len(items)
+        self.most = np.zeros((len(self.words), BLOCKS), np.float32)
+        np.maximum.at(self.most, (self.term, self.block[self.item]), self.weight)
 
     def retrieve(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """All items that score at least ``LEAST_SCORE`` for the distinct word numbers ``terms``."""
-        at = self._rows(self.block_first, terms)
-        live = np.bincount(self.block[at], self.most[at], minlength=len(self.items) // BLOCK_ITEMS + 1) >= LEAST_SCORE - 1e-9
+        live = self.most[terms].sum(0) >= LEAST_SCORE - 1e-3
         if not live.any():
             return []
-        at = self._rows(self.first, terms)
-        at = at[live[self.item[at] // BLOCK_ITEMS]]
+        sizes = self.first[terms + 1] - self.first[terms]
+        at = np.repeat(self.first[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        at = at[live[self.block[self.item[at]]]]
         scores = np.bincount(self.item[at], self.weight[at])
         return [(int(k), float(scores[k])) for k in np.flatnonzero(scores >= LEAST_SCORE - 1e-9)]
 
     def search(self, text: str) -> Iterator[tuple]:
         """Leaked items of ``text``: id, score, overlap of question and answer, first word."""
         words = WORD.findall(text.lower())
-        numbers = np.fromiter(map(lambda w, get=self.words.get: get(w, -1), words), np.int64, len(words))
-        marks = np.flatnonzero(self.heavy[numbers])
+        number = self.words.get
+        numbers = np.array([number(w, -1) for w in words], np.int64)
+        marks = np.flatnonzero(self.needed[numbers])
         last = max(0, -(-len(words) // self.step) - 2)
         turns = np.unique(np.concatenate((marks // self.step, marks // self.step - 1)))
         best: dict[int, tuple] = {}

@@ -165,6 +165,7 @@ def _resolve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_id, text, firsts in zip(frame["doc_id"], frame["text"], frame["firsts"]):
             data = _bytes(text)
             places = np.array(firsts if firsts is not None else [], np.int64)
+            places = places[(places >> SIZE_BITS) + (places >> 2 & 127) <= len(data) - WINDOW + 1]
             places, still = places[places & 3 == 0], np.sort(places[places & 3 > 0])
             repeated = np.ones(max(0, len(data) - WINDOW + 1), bool)
             repeated[_windows(places)] = False
@@ -199,7 +200,8 @@ def _finish(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             data = np.frombuffer(zstandard.decompress(text), np.uint8)
             repeated = np.unpackbits(np.frombuffer(packed, np.uint8), count=len(data) - WINDOW + 1).astype(bool)
             repeated[_open_windows(data, np.asarray(still, np.int64))] = True
-            repeated[np.array(firsts if firsts is not None else [], np.int64)] = False
+            firsts = np.array(firsts if firsts is not None else [], np.int64)
+            repeated[firsts[firsts < len(repeated)]] = False
             rows.append((doc_id, *_digest(data, np.flatnonzero(repeated))))
         yield pd.DataFrame(rows, columns=["doc_id", *RESULT])
 
@@ -229,7 +231,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     ``documents`` needs ``doc_id`` and ``text`` (null: empty). Returns ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (removed runs) and ``kept_sha256``. The first place is that
     with the smallest ``doc_id``, then the smallest start; a null id comes before all others. Rows
-    with the same id count as one document and return one by one. Texts shorter than a window
+    with the same id count as one document, whose text they should share, and return one by one. Texts shorter than a window
     stay whole.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
