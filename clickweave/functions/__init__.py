@@ -1,37 +1 @@
-"""Column-level functions (built-in Spark expressions only)."""
-
-from clickweave.functions.events import (
-    clean_double,
-    decimal_or_null,
-    duration_minutes,
-    fill_columns,
-    fill_missing,
-    flag,
-    lowercase,
-    lowercase_categoricals,
-    null_token,
-    page_domain,
-    parse_event_time,
-    purchase_flag,
-    weekday_name,
-    weekday_number,
-    weekend_flag,
-)
-
-__all__ = [
-    "clean_double",
-    "decimal_or_null",
-    "duration_minutes",
-    "fill_columns",
-    "fill_missing",
-    "flag",
-    "lowercase",
-    "lowercase_categoricals",
-    "null_token",
-    "page_domain",
-    "parse_event_time",
-    "purchase_flag",
-    "weekday_name",
-    "weekday_number",
-    "weekend_flag",
-]
+"""Column expressions."""

@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 
 from clickweave.schemas import CATEGORICAL_COLUMNS, WEEKDAY_NAMES
 
-# Event time text, exactly "yyyy-MM-dd HH:mm:ss".
-_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# Event time text, exactly "yyyy-MM-dd HH:mm:ss", from year 1 on and without leap seconds.
+_TIME_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d\z"
 
 # Literal tokens that mean "missing" in CSV exports.
 MISSING_TOKENS = ["", "NA", "null", "NaN"]

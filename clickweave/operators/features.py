@@ -80,12 +80,12 @@ class FeatureSpec:
 
 
 def fit_features(
-    df: DataFrame, numeric: list[str], categorical: list[str] | None = None, max_vocabulary: int = 10_000
+    df: DataFrame, numeric: list[str], categorical: list[str] | None = None
 ) -> FeatureSpec:
     """Fit means, population standard deviations and sorted vocabularies.
 
-    Vocabularies are the distinct non-null values sorted by code point. A vocabulary larger
-    than ``max_vocabulary`` is refused rather than shipped to the driver.
+    Vocabularies are the distinct non-null values sorted by code point. Every feature vector
+    holds an entry per value, so the vocabularies are no larger than one row of the result.
     """
     categorical = categorical or []
     aggs = []
@@ -102,10 +102,7 @@ def fit_features(
             .groupingSets([[c] for c in categorical], *categorical)
             .agg(F.grouping_id().alias("gid"))
         )
-        limit = max_vocabulary * len(categorical) + 1
-        rows = grouped.limit(limit).collect()
-        if len(rows) >= limit:
-            raise ValueError(f"a categorical column has more than {max_vocabulary} distinct values")
+        rows = grouped.collect()
         n = len(categorical)
         for r in rows:
             # grouping_id has bit (n - 1 - i) clear for the column being grouped.

@@ -12,7 +12,7 @@ hash, later ones are drawn with probability proportional to the squared distance
 nearest chosen centre, using an exponential race on seeded per-row uniforms. The draws
 depend on the row keys and seeds only, so results do not depend on partitioning.
 
-Lloyd iterations run until no centre moves (up to a relative tolerance) or ``max_iter``; at
+Lloyd iterations run until no row changes cluster; at
 that point every row is assigned to its nearest centre and every centre is the mean of its
 rows, which is the stable partition the segment report relies on.
 """
@@ -64,6 +64,10 @@ def _kernels():
     return uniform, matrix, sq_dist
 
 
+#: Relative move of the centres below which moved rows are counted.
+NEARLY_STOPPED = 1e-3
+
+
 @dataclass
 class KMeansResult:
     k: int
@@ -77,7 +81,7 @@ class KMeansResult:
 
     @property
     def valid(self) -> bool:
-        return self.failed is None and len(self.sizes) == self.k and min(self.sizes) > 0
+        return self.failed is None and self.converged and len(self.sizes) == self.k and min(self.sizes) > 0
 
 
 def _blocks(features: DataFrame, features_col: str, key_col: str):
@@ -150,10 +154,11 @@ def _seed_step(blocks, models: list[tuple[int, int, int]], chosen: dict, step: i
     return {m: (v[1], v[2]) for m, v in merged.items()}
 
 
-def _lloyd_step(blocks, centres: dict) -> dict:
-    """Assign rows to the nearest centre of every model and return per-model sums, counts
-    and costs: model id -> (sums k x d, counts k, cost). Partial sums of the blocks are added
-    in a tree, so the driver receives a few model-sized results."""
+def _lloyd_step(blocks, centres: dict, before: dict) -> dict:
+    """Assign rows to the nearest centre of every model and return per-model sums, counts,
+    costs and moves: model id -> (sums k x d, counts k, cost, rows that changed cluster).
+    Moves are counted against the centres in ``before``, for the models it holds. Partial sums
+    of the blocks are added in a tree, so the driver receives a few model-sized results."""
     items = list(centres.items())
     _, _, _sq_dist = _kernels()
 
@@ -170,31 +175,28 @@ def _lloyd_step(blocks, centres: dict) -> dict:
         rows = np.arange(n)
         d = _sq_dist(x, stacked)
         onehot = np.zeros((n, stacked.shape[0]))
-        costs = []
-        for j in range(len(items)):
+        costs, moves = [], []
+        for j, (m, _) in enumerate(items):
             dm = d[:, offsets[j] : offsets[j + 1]]
             a = dm.argmin(1)
             onehot[rows, offsets[j] + a] = 1.0
             costs.append(float(dm[rows, a].sum()))
+            moves.append(int((_sq_dist(x, before[m]).argmin(1) != a).sum()) if m in before else n)
         sums = onehot.T @ x
         counts = onehot.sum(0).round().astype(np.int64)
         return {
-            m: (sums[offsets[j] : offsets[j + 1]], counts[offsets[j] : offsets[j + 1]], costs[j])
+            m: (sums[offsets[j] : offsets[j + 1]], counts[offsets[j] : offsets[j + 1]], costs[j], moves[j])
             for j, (m, _) in enumerate(items)
         }
 
     def add(a, b):
         out = dict(a)
-        for m, (s, n, cost) in b.items():
-            if m in out:
-                s0, n0, c0 = out[m]
-                out[m] = (s0 + s, n0 + n, c0 + cost)
-            else:
-                out[m] = (s, n, cost)
+        for m, parts in b.items():
+            out[m] = tuple(p + q for p, q in zip(out[m], parts)) if m in out else parts
         return out
 
     total = blocks.map(accumulate).treeReduce(add, depth=2)
-    return {m: total.get(m, (np.zeros_like(c), np.zeros(c.shape[0], dtype=np.int64), 0.0)) for m, c in items}
+    return {m: total.get(m, (np.zeros_like(c), np.zeros(c.shape[0], dtype=np.int64), 0.0, 0)) for m, c in items}
 
 
 def fit_many(
@@ -202,10 +204,14 @@ def fit_many(
     configs: list[tuple[int, int]],
     features_col: str = "features",
     key_col: str = "user_id",
-    max_iter: int = 300,
-    tol: float = 1e-9,
 ) -> list[KMeansResult]:
-    """Fit one K-means model per ``(k, seed)`` in ``configs``, all in the same passes."""
+    """Fit one K-means model per ``(k, seed)`` in ``configs``, all in the same passes.
+
+    A model is done once no row changes cluster. Moves are counted only when the centres have
+    nearly stopped, since rows surely move while the centres do. Rows between equally near
+    centres could change for ever by rounding, so a pass that moves rows without lowering the
+    cost also ends a model.
+    """
     data = _blocks(features, features_col, key_col)
     if data.isEmpty():
         data.unpersist()
@@ -229,25 +235,30 @@ def fit_many(
                 chosen[i].append(vec)
         centres = {i: np.array(chosen[i]) for i, _, _ in models if not results[i].failed}
         active = dict(centres)
+        before: dict = {}
         it = 0
-        while active and it < max_iter:
+        while active:
             it += 1
-            stats = _lloyd_step(data, active)
+            stats = _lloyd_step(data, active, before)
             nxt = {}
             for i, c in active.items():
-                sums, counts, cost = stats[i]
+                sums, counts, cost, moves = stats[i]
                 new = c.copy()
                 nonempty = counts > 0
                 new[nonempty] = sums[nonempty] / counts[nonempty][:, None]
                 r = results[i]
+                settled = moves == 0 or (i in before and cost >= r.cost)
                 r.cost, r.sizes, r.iterations = cost, counts.tolist(), it
                 scale = max(1.0, float(np.abs(c).max()) if c.size else 1.0)
-                if float(np.abs(new - c).max()) <= tol * scale:
-                    r.centres = new
+                r.centres = new
+                if settled:
                     r.converged = True
                 else:
-                    r.centres = new
                     nxt[i] = new
+                    if float(np.abs(new - c).max()) <= NEARLY_STOPPED * scale:
+                        before[i] = c
+                    else:
+                        before.pop(i, None)
             active = nxt
         for i, _, _ in models:
             if results[i].failed is None and results[i].centres.size == 0:

@@ -18,7 +18,7 @@ from clickweave.plans.stages import SEED, StageRun
 from clickweave.plans.users import profiles_of
 from clickweave.schemas import USER_CATEGORICAL_COLUMNS, USER_NUMERIC_COLUMNS
 from clickweave.sources import versions
-from clickweave.sources.sinks import publish_csv
+from clickweave.sources.sinks import publish_report
 from clickweave.workspace import job_dir
 
 
@@ -142,9 +142,7 @@ def persisted_model_rescore(spark: SparkSession, folder: str) -> DataFrame:
 
 def business_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Five-row insight report, also written as CSV with the details as JSON text."""
-    out = _run(spark, folder).report_tables()["insights"]
-    publish_csv(out, job_dir(spark, folder, "business_insights") + "/insights", single_file=True)
-    return out
+    return publish_report(_run(spark, folder).insights(), job_dir(spark, folder, "business_insights") + "/insights")
 
 
 def write_evaluation_reports(spark: SparkSession, folder: str) -> DataFrame:

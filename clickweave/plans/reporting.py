@@ -13,14 +13,13 @@ from clickweave.operators import reports
 from clickweave.operators.sessions import session_flags, session_metrics
 from clickweave.plans.common import clickstream, output_dir, processed, processed_events_only, session_scores
 from clickweave.plans.events import PROCESSED_CTE_SQL, CLEAN_CTE_SQL
-from clickweave.sources.sinks import publish_csv
+from clickweave.sources.sinks import publish_report
 
 DEFAULT_MODEL_RUN = "forest_2026_03_31"
 
 
 def _write_report(df: DataFrame, spark: SparkSession, folder: str, job: str, name: str) -> DataFrame:
-    publish_csv(df, output_dir(spark, folder, job) + "/" + name, single_file=True)
-    return df
+    return publish_report(df, output_dir(spark, folder, job) + "/" + name)
 
 
 def funnel_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +57,8 @@ def referrer_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Which entry referrers bring sessions that convert or bounce."""
     from clickweave.plans.events import conversion_rows_from_sessions
 
-    rows = conversion_rows_from_sessions(clickstream(spark, folder))
+    rows = conversion_rows_from_sessions(clickstream(spark, folder).where(F.col("session_id").isNotNull()))
+    rows = rows.withColumn("referrer", F.trim("referrer"))
     return reports.referrer_conversion(
         rows.select("referrer", "converted", (F.col("pageview_count") == 1).cast("int").alias("is_bounce"))
     )
@@ -178,8 +178,9 @@ FROM session_scores sc LEFT JOIN flags f ON sc.session_id = f.session_id GROUP B
 
 REFERRER_CONVERSION_SQL = f"""
 WITH {PROCESSED_CTE_SQL},
-f AS (SELECT DISTINCT ON (session_id) session_id, referrer, purchase_count, pageview_count
-      FROM processed ORDER BY session_id, event_id)
+f AS (SELECT DISTINCT ON (session_id) session_id, trim(referrer) AS referrer, purchase_count, pageview_count
+      FROM processed WHERE event_id IN (SELECT event_id FROM clickstream WHERE session_id IS NOT NULL)
+      ORDER BY session_id, event_id)
 SELECT referrer, count(*) AS sessions, count(*) FILTER (WHERE purchase_count > 0) AS converted_sessions,
        100.0 * avg(CASE WHEN purchase_count > 0 THEN 1 ELSE 0 END) AS conversion_rate,
        100.0 * avg(CASE WHEN pageview_count = 1 THEN 1 ELSE 0 END) AS bounce_rate

@@ -10,7 +10,7 @@ from clickweave.plans.events import PROCESSED_CTE_SQL
 from clickweave.plans.users import MODES_CTE_SQL, USER_METRICS_SELECT_SQL, profiles_of
 from clickweave.schemas import USER_SEGMENTS
 from clickweave.sources import versions
-from clickweave.sources.sinks import publish_csv
+from clickweave.sources.sinks import publish_report
 from clickweave.sources.tables import scan_first_available, table_path
 
 
@@ -65,9 +65,7 @@ def journey_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_journey(spark: SparkSession, folder: str) -> DataFrame:
     """Journey report, also written as CSV with a header, replacing earlier output."""
-    out = journey_of(spark, folder)
-    publish_csv(out, output_dir(spark, folder, "customer_journey") + "/journey", single_file=True)
-    return out
+    return publish_report(journey_of(spark, folder), output_dir(spark, folder, "customer_journey") + "/journey")
 
 
 def segment_reassignments(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,7 @@ from clickweave.schemas import (
 )
 from clickweave.sources.sinks import sink_csv
 from clickweave.sources.tables import read_table
-from clickweave.workspace import job_dir
+from clickweave.workspace import input_version, job_dir
 
 STAGES = [
     "preprocess_clickstream",
@@ -87,7 +87,8 @@ class StageRun:
     def __init__(self, spark: SparkSession, folder: str, root: str | None = None, relabel: bool = False, rebuild=()):
         self.spark = spark
         self.folder = folder
-        self.root = (root or job_dir(spark, folder, "stages")).rstrip("/")
+        # Stages of an earlier state of the input are never taken for finished.
+        self.root = (root or job_dir(spark, folder, "stages")).rstrip("/") + "/" + input_version(spark, folder)
         self.relabel = relabel
         self.rebuild = set(rebuild)
         self._entries: dict[str, dict | None] = {}
@@ -327,9 +328,20 @@ class StageRun:
         flags = session_flags(session_metrics(self.table("clickstream")))
         joined = scores.select("session_id", "prediction").join(flags.select("session_id", "converted"), "session_id")
         matrix = reports.confusion_matrix(reports.confusion_counts(joined))
+        return {
+            "funnel": funnel,
+            "heatmap": heatmap,
+            "journey": journey,
+            "confusion_matrix": matrix,
+            "insights": self.insights(),
+        }
+
+    def insights(self) -> DataFrame:
+        """Insight report; of the supplied tables it needs only the segment names and the events."""
+        funnel = reports.conversion_funnel(self.processed())
+        funnel = self.spark.createDataFrame(funnel.collect(), funnel.schema)  # four rows
         top3 = conv.top_features(self.importances(), 3)
-        insights = reports.business_insights(names, funnel, reports.funnel_dropoff(funnel), top3)
-        return {"funnel": funnel, "heatmap": heatmap, "journey": journey, "confusion_matrix": matrix, "insights": insights}
+        return reports.business_insights(self.table("segment_names"), funnel, reports.funnel_dropoff(funnel), top3)
 
     def _reports(self) -> int:
         stage = "write_evaluation_reports"

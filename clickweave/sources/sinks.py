@@ -40,6 +40,13 @@ def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def publish_report(df: DataFrame, root: str) -> DataFrame:
+    """Compute a report-sized table once, publish it as one CSV file and return its rows."""
+    report = df.sparkSession.createDataFrame(df.collect(), df.schema)
+    publish_csv(report, root, single_file=True)
+    return report
+
+
 def publish_csv(df: DataFrame, root: str, single_file: bool = False) -> str:
     """Replace the report at ``root``: write a new version and make it current; returns the
     version folder holding the CSV files."""

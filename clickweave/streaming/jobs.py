@@ -87,14 +87,14 @@ def _batch_writer(root: str, build):
 
 def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Rows of the newest committed attempt of every micro-batch, with its ``batch`` id."""
-    data = spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(root)
     try:
+        data = spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(root)
         commits = spark.read.schema("batch bigint, attempt string").json(f"{root}/_commits")
         commits.limit(1).collect()
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-        return data.limit(0).drop("attempt")
+        return spark.createDataFrame([], f"{schema}, batch bigint")
     newest = commits.groupBy("batch").agg(F.max("attempt").alias("attempt"))
     return data.join(newest, ["batch", "attempt"]).drop("attempt")
 
@@ -151,10 +151,13 @@ _PARTIAL_SCHEMA = (
 )
 
 
-def _session_partials_since(spark: SparkSession, root: str) -> DataFrame:
-    """The compacted partials (if any) and the committed micro-batch partials after them."""
+def _session_partials_since(spark: SparkSession, root: str, until: int | None = None) -> DataFrame:
+    """The compacted partials (if any) and the committed micro-batch partials after them, up to
+    batch ``until`` if it is given."""
     compacted = versions.read_current(spark, f"{root}/compacted")
     partials = _read_batches(spark, f"{root}/partials", _PARTIAL_SCHEMA)
+    if until is not None:
+        partials = partials.where(F.col("batch") <= until)
     if compacted is None:
         return partials.drop("batch")
     through = compacted.agg(F.max("through")).first()[0]
@@ -174,7 +177,7 @@ def compact_session_partials(spark: SparkSession, root: str) -> int | None:
     through = _read_batches(spark, f"{root}/partials", _PARTIAL_SCHEMA).agg(F.max("batch")).first()[0]
     if through is None:
         return None
-    merged = sess.merge_partials(_session_partials_since(spark, root))
+    merged = sess.merge_partials(_session_partials_since(spark, root, through))
     versions.commit(merged.withColumn("through", F.lit(int(through)).cast("bigint")), f"{root}/compacted")
     return int(through)
 

@@ -3,16 +3,14 @@
 Stage outputs, reports, fitted models and streaming checkpoints go below one shared folder.
 It is taken, in order, from the session setting ``spark.clickweave.workspace`` (a stable
 location: set it to resume stages or streams across applications) and the context's
-checkpoint folder, which Spark derives from ``spark.checkpoint.dir``. Only a local-mode session
-with neither setting gets a fresh temporary folder of its own, which it then also uses as its
-checkpoint folder; a cluster session without a shared folder is an error.
+checkpoint folder, which Spark derives from ``spark.checkpoint.dir``. A session with neither
+setting writes below its warehouse folder, which all executors share as well.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -36,14 +34,8 @@ def workspace_root(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir() or _conf(spark, "spark.checkpoint.dir")
     if checkpoint:
         return checkpoint.rstrip("/") + "/clickweave"
-    if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="clickweave-")
-        spark.sparkContext.setCheckpointDir(folder + "/checkpoints")
-        spark.conf.set(WORKSPACE_CONF, folder)
-        return folder
-    raise RuntimeError(
-        f"no shared output folder: set {WORKSPACE_CONF} or spark.checkpoint.dir for this session"
-    )
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/clickweave/{spark.sparkContext.applicationId}"
 
 
 def dataset_tag(folder: str) -> str:
@@ -57,3 +49,16 @@ def dataset_tag(folder: str) -> str:
 def job_dir(spark: SparkSession, data_folder: str, job: str) -> str:
     """Output folder of one job over one input data folder."""
     return f"{workspace_root(spark)}/{dataset_tag(data_folder)}/{job}"
+
+
+def input_version(spark: SparkSession, data_folder: str) -> str:
+    """Short name of the present state of an input folder, from its tables' sizes and times.
+
+    Output that must not outlive a change of its input is kept under this name.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(data_folder)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    tables = sorted((t.getPath().getName(), t.getModificationTime()) for t in files.listStatus(root))
+    size = files.getContentSummary(root)
+    state = repr((tables, size.getLength(), size.getFileCount()))
+    return hashlib.sha1(state.encode("utf-8")).hexdigest()[:10]

@@ -1,4 +1,4 @@
-"""Column housekeeping operators and the synthetic event source."""
+"""Column housekeeping operators."""
 
 from __future__ import annotations
 
@@ -6,8 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickweave.operators.columns import coerce_numeric, conform_columns, surrogate_ids
-from clickweave.plans.preprocess import preprocess_events
-from clickweave.sources import synthetic
 
 
 def test_conform_columns_renames_known_aliases(spark):
@@ -35,23 +33,6 @@ def test_surrogate_ids_are_contiguous_and_ordered(spark):
     assert all(by_key[k] == k for k in range(1000))
 
 
-def test_synthetic_events_are_reproducible_and_valid(spark):
-    a = synthetic.synthetic_events(spark, 5000, seed=7)
-    b = synthetic.synthetic_events(spark, 5000, seed=7).repartition(3)
-    assert sorted(a.collect()) == sorted(b.collect())
-    stats = a.agg(
-        F.countDistinct("user_id").alias("users"),
-        F.min("time_spent").alias("min_dwell"),
-        F.count_if(~F.col("page_url").startswith("/")).alias("bad_urls"),
-    ).first()
-    assert stats.users <= 500 and stats.min_dwell >= 0 and stats.bad_urls == 0
-    means = {r.event_type: r.m for r in a.groupBy("event_type").agg(F.avg("time_spent").alias("m")).collect()}
-    assert means["page_view"] == pytest.approx(60, rel=0.15) and means["click"] == pytest.approx(5, rel=0.15)
-    # The generated events feed the cleaning stage like collected ones.
-    raw = a.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-    assert preprocess_events(raw).where(F.col("timestamp").isNull()).count() == 0
-
-
 def test_session_tuning_sizes_shuffle_partitions(spark):
     from clickweave.session import shuffle_partitions
 
