@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm.common import table
+from clickweave.llm.common import held, table
 from clickweave.llm.logistic import fit_logistic, sigmoid
 
 ORDERS = (4, 5, 6)
@@ -66,28 +66,50 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> T
     and with labels of one kind every score leans to that kind.
     """
     chosen = labels.select("doc_id", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "toxic").limit(rows)
+    size = 1 << BUCKET_BITS
 
-    def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [np.unique(np.concatenate([*buckets(t), np.zeros(0, np.uint32)])).astype("<i4").tobytes() for t in frame["text"]]
-            yield pd.DataFrame({"toxic": frame["toxic"], "features": found})
+    def distinct(text: str | None) -> np.ndarray:
+        return np.unique(np.concatenate([*buckets(text), np.zeros(0, np.uint32)]))
 
-    # At most ``rows`` rows: a bounded broadcast and a bounded sample on the driver.
+    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        both, toxic = np.zeros(size, np.int64), np.zeros(size, np.int64)
+        for frame in frames:
+            for label, text in zip(frame["toxic"], frame["text"]):
+                found = distinct(text)
+                both[found] += 1
+                toxic[found] += label
+        used = np.flatnonzero(both)
+        yield pd.DataFrame({"bucket": used, "both": both[used], "toxic": toxic[used]})
+
+    # At most ``rows`` rows: a bounded broadcast, and texts stored once for the two passes below.
+    # The first counts every feature, the second brings only features that count to the driver.
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    data = sample.select("text", F.col("toxic").cast("int")).mapInPandas(features, "toxic int, features binary").collect()
-    size = 1 << BUCKET_BITS
-    if not data:
-        return Toxicity(np.zeros(size, np.float32), 0.0)
+    with held(sample.select("text", F.col("toxic").cast("int")), "toxicity-sample") as texts:
+        totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+        if not totals:
+            return Toxicity(np.zeros(size, np.float32), 0.0)
+        n_toxic, n_other = totals.get(1, 0), totals.get(0, 0)
+        counts = texts.mapInPandas(counted, "bucket int, both long, toxic long")
+        counts = counts.groupBy("bucket").agg(F.sum("both").alias("both"), F.sum("toxic").alias("toxic"))
+        share = lambda part, whole: F.log((part + 1) / F.lit(float(whole + 2)))
+        counts = counts.withColumn("ratio", share(F.col("toxic"), n_toxic) - share(F.col("both") - F.col("toxic"), n_other))
+        counts = counts.filter((F.col("both") >= LEAST_DOCUMENTS) & (F.abs("ratio") >= LEAST_RATIO))
+        weighty = counts.select("bucket", "ratio").toPandas()
+        ratio = np.zeros(size)
+        ratio[weighty["bucket"].to_numpy(int)] = weighty["ratio"].to_numpy(float)
+        counting = documents.sparkSession.sparkContext.broadcast(ratio != 0)
+
+        def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                found = [distinct(t) for t in frame["text"]]
+                kept = [f[counting.value[f]].astype("<i4").tobytes() for f in found]
+                yield pd.DataFrame({"toxic": frame["toxic"], "features": kept})
+
+        data = texts.mapInPandas(features, "toxic int, features binary").collect()
     data.sort(key=lambda r: (r["toxic"], bytes(r["features"])))
     y = np.array([r["toxic"] for r in data], float)
     found = [np.frombuffer(r["features"], "<i4") for r in data]
     row, column = np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found)
-    toxic = np.bincount(column, weights=y[row], minlength=size)
-    both = np.bincount(column, minlength=size)
-    ratio = np.log((toxic + 1) / (y.sum() + 2)) - np.log((both - toxic + 1) / (len(y) - y.sum() + 2))
-    ratio[(both < LEAST_DOCUMENTS) | (np.abs(ratio) < LEAST_RATIO)] = 0
-    kept = ratio[column] != 0
-    row, column = row[kept], column[kept]
     used, place = np.unique(column, return_inverse=True)
     value = ratio[column]
     dot = lambda w: np.bincount(row, weights=value * w[place], minlength=len(y))
