@@ -6,6 +6,9 @@ final merge), so none of them gathers rows of a group in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,53 +35,87 @@ def table_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def _value_aggs(values: Column, exact: bool, accuracy: int) -> list[Column]:
-    if exact:
-        quartiles = [F.percentile(values, p) for p in (0.25, 0.5, 0.75)]
-    else:
-        q = F.percentile_approx(values, [0.25, 0.5, 0.75], accuracy)
-        quartiles = [q[i] for i in range(3)]
+QUARTILES = (0.25, 0.5, 0.75)
+#: Exact quantiles are looked up among the values within this share of all ranks around them.
+NEIGHBOURHOOD = 0.001
+
+
+def exact_quantiles(values: DataFrame, probabilities: tuple[float, ...] = QUARTILES) -> Column:
+    """Exact quantiles of the only column of ``values``, interpolated, as an array to use in a select.
+
+    A sketch gives bounds close to each quantile, which cut the values into a few ranges. The
+    ranges' totals then tell which of them hold a wanted position, and only those are put in
+    order. Bounds that are off make a range longer, never the result wrong. Nulls are skipped;
+    without a value every quantile is null.
+    """
+    rows = values.toDF("value").where(F.col("value").isNotNull())
+    counts = rows.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    near = [min(max(p + side * NEIGHBOURHOOD, 0.0), 1.0) for p in probabilities for side in (-1, 1)]
+    cuts = rows.agg(F.percentile_approx("value", near, 10_000)).scalar()
+    above = reduce(add, [(F.col("value") > F.col("cuts")[i]).cast("int") for i in range(len(near))])
+    placed = counts.withColumn("cuts", cuts).select("value", "n", above.alias("range"))
+    total = counts.agg(F.sum("n")).scalar()
+    positions = [(total - 1) * F.lit(p) for p in probabilities]
+    wanted = [place for position in positions for place in (F.floor(position), F.ceil(position))]
+    # One row per range: one window over them all, and a bounded broadcast.
+    ends = placed.groupBy("range").agg(F.sum("n").alias("size")).withColumn("end", F.sum("size").over(Window.orderBy("range")))
+    starts = ends.select("range", (F.col("end") - F.col("size")).alias("start"), "end")
+    holding = starts.where(reduce(or_, [(place >= F.col("start")) & (place < F.col("end")) for place in wanted]))
+    near = placed.join(F.broadcast(holding.select("range", "start")), "range")
+    before = F.col("start") + F.sum("n").over(Window.partitionBy("range").orderBy("value")) - F.col("n")
+    near = near.withColumn("before", before)
+    at = lambda place: F.max(F.when((F.col("before") <= place) & (place < F.col("before") + F.col("n")), F.col("value")))
+    found = near.agg(*[at(place).alias(f"v{i}") for i, place in enumerate(wanted)])
+    between = [
+        F.col(f"v{2 * i}") + (F.col(f"v{2 * i + 1}") - F.col(f"v{2 * i}")) * (position - F.floor(position))
+        for i, position in enumerate(positions)
+    ]
+    return found.select(F.array(*between)).scalar()
+
+
+def moment_aggs(col: str) -> list[Column]:
+    """Aggregates for the number of values, their mean, sample deviation, minimum and maximum."""
+    values = clean_double(col)
     return [
         F.count(values).cast("bigint").alias("count"),
         F.avg(values).alias("mean"),
-        F.stddev_samp(values).alias("std"),
+        # stddev_samp is NaN for a single value; the summary reports null instead.
+        F.when(F.count(values) >= 2, F.stddev_samp(values)).alias("std"),
         F.min(values).alias("min"),
-        quartiles[0].cast("double").alias("p25"),
-        quartiles[1].cast("double").alias("p50"),
-        quartiles[2].cast("double").alias("p75"),
         F.max(values).alias("max"),
     ]
 
 
-def numeric_summary_aggs(col: str, exact: bool = True, accuracy: int = 10_000) -> list[Column]:
-    """Aggregate expressions of ``describe_numeric``, for fusing into a larger aggregation."""
-    values = clean_double(col)
-    aggs = _value_aggs(values, exact, accuracy)
-    # stddev_samp is NaN for a single value; the summary reports null instead.
-    aggs[2] = F.when(F.count(values) >= 2, F.stddev_samp(values)).alias("std")
-    return aggs
-
-
 def describe_numeric(df: DataFrame, col: str = "time_spent", exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of a numeric column; NaN counts as missing.
 
-    ``exact`` uses interpolated exact percentiles (all distinct values are held while
-    aggregating); ``exact=False`` uses a mergeable quantile sketch with rank error of about
-    ``1 / accuracy`` of the row count, for very large inputs.
+    ``exact`` uses interpolated exact quartiles (see ``exact_quantiles``); ``exact=False`` uses a
+    mergeable quantile sketch with rank error of about ``1 / accuracy`` of the row count, in the
+    same pass as the other figures.
     """
-    return df.agg(*numeric_summary_aggs(col, exact, accuracy))
+    values = clean_double(col)
+    if exact:
+        summary = df.agg(*moment_aggs(col)).withColumn("quartiles", exact_quantiles(df.select(values)))
+    else:
+        summary = df.agg(*moment_aggs(col), F.percentile_approx(values, list(QUARTILES), accuracy).alias("quartiles"))
+    quartiles = [F.col("quartiles")[i].cast("double").alias(name) for i, name in enumerate(("p25", "p50", "p75"))]
+    return summary.select("count", "mean", "std", "min", *quartiles, "max")
 
 
-def null_counts(df: DataFrame, only_missing: bool = True) -> DataFrame:
-    """Missing values per column in one pass; NaN counts as missing in floating columns."""
+def missing_aggs(df: DataFrame) -> list[Column]:
+    """Aggregates counting missing values per column; NaN counts as missing in floating columns."""
     aggs = []
     for f in df.schema.fields:
-        c = F.col(f.name)
-        missing = c.isNull()
+        missing = F.col(f.name).isNull()
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            missing = missing | F.isnan(c)
+            missing = missing | F.isnan(f.name)
         aggs.append(F.count_if(missing).cast("bigint").alias(f.name))
-    wide = df.agg(*aggs)
+    return aggs
+
+
+def null_counts(df: DataFrame, only_missing: bool = True) -> DataFrame:
+    """Missing values per column in one pass; NaN counts as missing in floating columns."""
+    wide = df.agg(*missing_aggs(df))
     long = wide.unpivot([], [f.name for f in df.schema.fields], "column_name", "null_count")
     if only_missing:
         long = long.where(F.col("null_count") > 0)
@@ -109,11 +146,11 @@ def page_category_counts(df: DataFrame) -> DataFrame:
 def device_share(df: DataFrame) -> DataFrame:
     """Rows and percentage share per non-null device type; nulls are not in the denominator.
 
-    The denominator is a scalar subquery (a one-column count), not a global window, so no
-    step moves all groups into one partition.
+    The denominator sums the grouped counts in a scalar subquery, so no step moves all groups
+    into one partition.
     """
     counts = value_counts(df, "device_type")
-    total = df.agg(F.count("device_type")).scalar()
+    total = counts.agg(F.sum("events")).scalar()
     return counts.select(
         "device_type",
         "events",
@@ -124,27 +161,18 @@ def device_share(df: DataFrame) -> DataFrame:
 def preview(df: DataFrame, n: int = 5, order_by: str = "event_id") -> DataFrame:
     """The rows of the ``n`` smallest distinct ``order_by`` values, one row per value, ranked.
 
-    Copies of a row share its ``order_by`` value. The smallest values are found with a
-    bounded top-k (each task keeps only its ``n`` smallest distinct values), so the whole
-    table is never shuffled; the matching rows are then fetched with a broadcast of at most
-    ``n`` keys.
+    Copies of a row share its ``order_by`` value. Each value is the least one above the last, a
+    filtered minimum per value, so the table is never shuffled; the matching rows are then fetched
+    with a filter on at most ``n`` values.
     """
-    keys = df.select(order_by)
-
-    def smallest(batches):
-        import numpy as np
-        import pandas as pd
-
-        best = np.array([], dtype="int64")
-        for pdf in batches:
-            vals = pdf[order_by].dropna().to_numpy(dtype="int64")
-            if len(vals):
-                best = np.unique(np.concatenate([best, np.unique(vals)[:n]]))[:n]
-        yield pd.DataFrame({order_by: best})
-
-    candidates = keys.mapInPandas(smallest, schema=f"{order_by} bigint")
-    top = candidates.distinct().orderBy(order_by).limit(n)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(order_by)).cast("int"))
-    picked = df.join(F.broadcast(ranked), order_by, "inner")
+    found: list = []
+    while len(found) < n:
+        rest = df.where(F.col(order_by) > found[-1]) if found else df
+        least = rest.agg(F.min(order_by)).first()[0]
+        if least is None:
+            break
+        found.append(least)
+    rank = F.array_position(F.array(*[F.lit(v) for v in found]), F.col(order_by)).cast("int") if found else F.lit(None).cast("int")
+    picked = df.where(F.col(order_by).isin(found)).withColumn("rank", rank)
     one = picked.groupBy("rank").agg(F.min(F.struct(*[F.col(c) for c in df.columns])).alias("__row"))
     return one.select("rank", *[F.col(f"__row.{c}").alias(c) for c in df.columns])

@@ -52,17 +52,17 @@ def user_profiles(processed: DataFrame) -> DataFrame:
     return processed.groupBy("user_id").agg(*_metric_aggs(), *_mode_aggs())
 
 
-def approx_user_session_counts(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct sessions per user with a HyperLogLog++ sketch per user.
+def approx_user_session_counts(events: DataFrame, bits: int = 14) -> DataFrame:
+    """Estimated distinct sessions per user with a HyperLogLog sketch per user.
 
-    The sketch is a fixed-size, mergeable buffer, so the cost per user does not grow with
-    the number of sessions and no (user, session) pairs are shuffled. ``rsd`` is the target
-    relative standard deviation.
+    A sketch is as small as its few entries for most users and never exceeds ``2 ** bits``
+    registers, and no (user, session) pairs are shuffled. The relative standard deviation is
+    about ``0.83 / 2 ** (bits / 2)``, under 1% by default.
     """
     return (
         events.where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.approx_count_distinct("session_id", rsd).cast("double").alias("approx_sessions"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("session_id", bits)).cast("double").alias("approx_sessions"))
     )
 
 
@@ -80,15 +80,14 @@ _WEIGHTED = [
 ]
 
 
-def user_profiles_from_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """User profiles from cleaned events and session metrics, without joining metrics onto
+def user_metrics_from_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """User metrics from cleaned events and session metrics, without joining metrics onto
     every event.
 
     A user's event-weighted mean of a session value is the sum, over the user's sessions, of
     (the user's rows in that session x the value), divided by the user's rows. So events are
-    only counted per (user, session) and per (user, device) / (user, referrer), all partial
-    aggregates, and the session metrics are joined to the (user, session) counts. The result
-    equals ``user_profiles`` of the processed events (users and sessions filled with
+    only counted per (user, session), a partial aggregate, and the session metrics are joined
+    to these counts. The result equals ``user_metrics`` of the processed events (users and sessions filled with
     ``unknown``, rows without a session counting zero metrics).
     """
     user = F.coalesce(F.col("user_id"), F.lit("unknown")).alias("user_id")
@@ -107,14 +106,19 @@ def user_profiles_from_sessions(events: DataFrame, sessions: DataFrame) -> DataF
     weighted = [
         (F.sum(n * F.coalesce(F.col(src), F.lit(0))) / F.sum(n)).cast("double").alias(dst) for src, dst in _WEIGHTED
     ]
-    metrics = joined.groupBy("user_id").agg(
+    return joined.groupBy("user_id").agg(
         *weighted[:4],
         F.sum(n * F.coalesce(F.col("purchase_count"), F.lit(0))).cast("bigint").alias("total_purchases"),
         *weighted[4:],
         F.count_distinct(F.coalesce(F.col("session_id"), F.lit("unknown"))).cast("bigint").alias("session_count"),
     )
+
+
+def user_profiles_from_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """``user_metrics_from_sessions`` with each user's most used device and referrer."""
+    user = F.coalesce(F.col("user_id"), F.lit("unknown")).alias("user_id")
     modes = events.groupBy(user).agg(
         F.mode(F.coalesce(F.col("device_type"), F.lit("unknown")), True).alias("most_used_device"),
         F.mode(F.coalesce(F.col("referrer"), F.lit("unknown")), True).alias("most_common_referrer"),
     )
-    return metrics.join(modes, "user_id").select(*PROFILE_COLUMNS)
+    return user_metrics_from_sessions(events, sessions).join(modes, "user_id").select(*PROFILE_COLUMNS)

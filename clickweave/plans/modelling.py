@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from clickweave.operators import conversion as conv
 from clickweave.operators import features as feat
-from clickweave.operators import sampling
+from clickweave.operators import reports, sampling
+from clickweave.operators import segments as seg
 from clickweave.plans.stages import SEED, StageRun
 from clickweave.plans.users import profiles_of
 from clickweave.schemas import USER_CATEGORICAL_COLUMNS, USER_NUMERIC_COLUMNS
@@ -145,6 +146,25 @@ def business_insights(spark: SparkSession, folder: str) -> DataFrame:
     return publish_report(_run(spark, folder).insights(), job_dir(spark, folder, "business_insights") + "/insights")
 
 
+def holdout_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion matrix of the fitted forest on the sessions held out from its training, also
+    written as CSV with a header."""
+    matrix = reports.confusion_matrix(reports.confusion_counts(_run(spark, folder).scored()))
+    return publish_report(matrix, job_dir(spark, folder, "holdout_confusion_matrix") + "/confusion_matrix")
+
+
+def fitted_segment_journey(spark: SparkSession, folder: str) -> DataFrame:
+    """Page categories per segment that the clustering found, also written as CSV with a header.
+
+    The assignments are those that the segment stage has written.
+    """
+    run = _run(spark, folder)
+    assigned = run.segments()
+    counts = seg.segment_page_counts(run.processed(), assigned)
+    journey = seg.customer_journey(counts, seg.name_segments(assigned, run.table("segment_names")))
+    return publish_report(journey, job_dir(spark, folder, "fitted_segment_journey") + "/journey")
+
+
 def write_evaluation_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluation stage: write the five CSV reports and return the data rows of each."""
     return _run(spark, folder, "write_evaluation_reports").reports()

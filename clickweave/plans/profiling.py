@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.functions.events import parse_event_time
+from clickweave.functions.events import clean_double, parse_event_time
 from clickweave.operators import profile
 from clickweave.plans.common import clickstream, output_dir
 from clickweave.sources.sinks import publish_parquet
@@ -63,24 +63,26 @@ def raw_profile(raw: DataFrame) -> DataFrame:
     """One long (section, item, value) table: shape, dwell statistics, missing values and row
     counts by hour, event type, page category and device.
 
-    Two scans: one global aggregation for the shape, dwell statistics and missing values, and
-    one grouping-sets aggregation for the four value counts.
+    One global aggregation gives the shape, dwell moments and missing values, one grouping-sets
+    aggregation the four value counts; the exact quartiles count the dwell values once more.
     """
     stat_names = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
-    nulls = profile.null_counts(raw, only_missing=False)
-    glob = raw.agg(F.count(F.lit(1)).cast("double").alias("rows"), *profile.numeric_summary_aggs("time_spent"))
-    shape_and_dwell = glob.select(
+    missing = F.struct(*profile.missing_aggs(raw)).alias("missing")
+    whole = raw.agg(F.count(F.lit(1)).alias("rows"), *profile.moment_aggs("time_spent"), missing)
+    quartiles = profile.exact_quantiles(raw.select(clean_double("time_spent")))
+    whole = whole.withColumn("quartiles", quartiles).withColumns(
+        {name: F.col("quartiles")[i] for i, name in enumerate(("p25", "p50", "p75"))}
+    )
+    figures = whole.select(
         F.inline(
             F.array(
                 _item("shape", "rows", F.col("rows")),
-                _item("shape", "columns", F.lit(float(len(raw.columns)))),
+                _item("shape", "columns", F.lit(len(raw.columns))),
                 *[_item("time_spent", c, F.col(c)) for c in stat_names],
+                *[_item("nulls", c, F.nullif(F.col(f"missing.{c}"), F.lit(0))) for c in raw.columns],
             )
         )
-    )
-    missing = nulls.where(F.col("null_count") > 0).select(
-        F.lit("nulls").alias("section"), F.col("column_name").alias("item"), F.col("null_count").cast("double").alias("value")
-    )
+    ).where((F.col("section") != "nulls") | F.col("value").isNotNull())
     keyed = raw.select(
         F.hour(parse_event_time("timestamp")).cast("string").alias("hour"), "event_type", "page_category", "device_type"
     )
@@ -88,13 +90,10 @@ def raw_profile(raw: DataFrame) -> DataFrame:
     grouped = keyed.groupingSets([[c] for c in sections], *sections).agg(
         F.count(F.lit(1)).cast("double").alias("value"), *[F.grouping(c).alias(f"g_{c}") for c in sections]
     )
-    counts = None
-    for c in sections:
-        part = grouped.where((F.col(f"g_{c}") == 0) & F.col(c).isNotNull()).select(
-            F.lit(c).alias("section"), F.col(c).alias("item"), "value"
-        )
-        counts = part if counts is None else counts.unionByName(part)
-    return shape_and_dwell.unionByName(missing).unionByName(counts)
+    # In each grouped row only the column it is grouped by can hold a value.
+    section = F.coalesce(*[F.when(F.col(f"g_{c}") == 0, F.lit(c)) for c in sections])
+    counts = grouped.select(section.alias("section"), F.coalesce(*sections).alias("item"), "value")
+    return figures.unionByName(counts.where(F.col("item").isNotNull()))
 
 
 def profile_raw_clickstream(spark: SparkSession, folder: str) -> DataFrame:

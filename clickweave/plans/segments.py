@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweave.operators import segments as seg
 from clickweave.plans.common import output_dir, processed_events_only, segment_names, user_segments
 from clickweave.plans.events import PROCESSED_CTE_SQL
-from clickweave.plans.users import MODES_CTE_SQL, USER_METRICS_SELECT_SQL, profiles_of
+from clickweave.plans.users import MODES_CTE_SQL, USER_METRICS_SELECT_SQL, profiles_of, user_metrics
 from clickweave.schemas import USER_SEGMENTS
 from clickweave.sources import versions
 from clickweave.sources.sinks import publish_report
@@ -38,7 +38,7 @@ def join_cluster_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return seg.cluster_stats(seg.join_cluster_features(current_of(spark, folder), profiles_of(spark, folder)))
+    return seg.cluster_stats(seg.join_cluster_features(current_of(spark, folder), user_metrics(spark, folder)))
 
 
 def event_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ from clickweave.plans.events import PROCESSED_CTE_SQL
 
 
 def user_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles_of(spark, folder).drop("most_used_device", "most_common_referrer")
+    cleaned = clean_events(clickstream(spark, folder))
+    return users.user_metrics_from_sessions(cleaned, session_metrics(cleaned, time_col="timestamp"))
 
 
 def user_modal_device_referrer(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,3 +86,21 @@ def test_single_label_fails_unless_relabelling(spark, sf_small, scratch_dir):
     relabelled = StageRun(spark, data, root=f"{scratch_dir}/one", relabel=True)
     labels = {r.converted for r in relabelled.split().select("converted").distinct().collect()}
     assert labels == {0, 1}
+
+
+def test_holdout_confusion_matrix_counts_the_held_out_sessions(spark, sf_small):
+    rows = {r["Actual"]: r for r in modelling.holdout_confusion_matrix(spark, sf_small).collect()}
+    summary = modelling.train_conversion_model(spark, sf_small).first()
+    assert sorted(rows) == ["0", "1", "All"]
+    assert rows["All"]["All"] == summary.test_rows
+    assert (rows["0"]["0"] + rows["1"]["1"]) / summary.test_rows == pytest.approx(summary.accuracy)
+    for column in ("0", "1", "All"):
+        assert rows["0"][column] + rows["1"][column] == rows["All"][column]
+
+
+def test_fitted_segment_journey_counts_every_event_once(spark, sf_small, run):
+    journey = modelling.fitted_segment_journey(spark, sf_small)
+    assert {r.cluster for r in journey.select("cluster").distinct().collect()} == {0, 1, 2, 3}
+    found = {r.page_category: r["n"] for r in journey.groupBy("page_category").agg(F.sum("count").alias("n")).collect()}
+    events = {r.page_category: r["count"] for r in run.processed().groupBy("page_category").count().collect()}
+    assert found == events
