@@ -2,11 +2,11 @@
 
 The right side of these joins has at most one row per key (session metrics, a user's
 current segment), while the left side may hold a third of all its rows under one key. Keys
-holding more than ``share`` of the left rows are "hot"; there are at most ``1 / share`` of
-them, so their list is broadcast with a proven size bound. Left rows of a hot key are spread
-over ``salts`` sub-keys and the hot key's right row is repeated once per sub-key, so the hot
-key is joined by ``salts`` tasks; every other key joins as usual. Left rows with a null key
-never match and get distinct keys, so they spread over all partitions too.
+with more left rows than one task should get are "hot" and are split into as many parts as
+their row count needs. That limit is a share of all left rows, so the list of hot keys is
+broadcast with a proven size bound. Left rows of a hot key are spread over its parts and the
+hot key's right row is repeated once per part; every other key joins as usual. Left rows with
+a null key never match and get distinct keys, so they spread over all partitions too.
 """
 
 from __future__ import annotations
@@ -14,56 +14,56 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SHARE = 1 / 4096
-DEFAULT_SALTS = 64
+#: Most rows of one key in a part, as a share of all rows, and the number below which no key is split.
+PART_SHARE = 1 / 65536
+LEAST_PART_ROWS = 100
 
 
-def hot_keys_by_count(counts: DataFrame, key: str, count_col: str, share: float = DEFAULT_SHARE) -> DataFrame:
-    """Keys whose ``count_col`` exceeds ``share`` of the total; at most ``1 / share`` rows."""
+def hot_keys_by_count(counts: DataFrame, key: str, count_col: str, share: float = PART_SHARE) -> DataFrame:
+    """Hot keys and the number of ``parts`` to split each into.
+
+    There are at most ``1 / share`` keys, with at most ``2 / share`` parts together.
+    """
     total = counts.agg(F.sum(count_col)).scalar()
-    return counts.where(F.col(count_col) > total * F.lit(share)).select(F.col(key))
+    most = F.greatest(total * F.lit(share), F.lit(float(LEAST_PART_ROWS)))
+    parts = F.ceil(F.col(count_col) / most).cast("int")
+    return counts.where(F.col(count_col) > most).select(F.col(key), parts.alias("parts"))
 
 
-def hot_keys_of(df: DataFrame, key: str, share: float = DEFAULT_SHARE) -> DataFrame:
+def hot_keys_of(df: DataFrame, key: str, share: float = PART_SHARE) -> DataFrame:
     """Hot keys of ``df`` counted directly (a partial aggregate per key)."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     return hot_keys_by_count(counts, key, "__n", share)
 
 
-def _sub_key(value: Column, salt: Column) -> Column:
-    return F.concat(value.cast("string"), F.lit("\u0001"), salt.cast("string"))
+def _sub_key(value: Column, part: Column) -> Column:
+    return F.concat(value.cast("string"), F.lit("\u0001"), part.cast("string"))
 
 
-def skew_safe_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str,
-    hot: DataFrame,
-    salts: int = DEFAULT_SALTS,
-) -> DataFrame:
+def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: DataFrame) -> DataFrame:
     """``left.join(right, key, how)`` for ``how`` in (inner, left), with ``hot`` keys split.
 
-    ``right`` must hold at most one row per key; ``hot`` is a bounded list of keys (one
-    column named ``key``), for example from ``hot_keys_by_count``.
+    ``right`` must hold at most one row per key; ``hot`` has the columns ``key`` and ``parts``,
+    as from ``hot_keys_by_count``.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
     jk = "__join_key"
     row_id = F.monotonically_increasing_id()
-    flagged = left.join(F.broadcast(hot.select(F.col(key), F.lit(True).alias("__hot"))), key, "left")
+    parts = F.col("__parts")
+    split = F.broadcast(hot.select(F.col(key), F.col("parts").alias("__parts")))
     null_key = F.concat(F.lit("\u0000"), row_id.cast("string"))
     left_key = (
         F.when(F.col(key).isNull(), null_key)
-        .when(F.col("__hot"), _sub_key(F.col(key), F.pmod(row_id, F.lit(salts))))
+        .when(parts.isNotNull(), _sub_key(F.col(key), F.pmod(row_id, parts)))
         .otherwise(F.col(key).cast("string"))
     )
-    left_side = flagged.withColumn(jk, left_key).drop("__hot")
+    left_side = left.join(split, key, "left").withColumn(jk, left_key).drop("__parts")
     right_cols = [c for c in right.columns if c != key]
-    marked = right.join(F.broadcast(hot.select(F.col(key), F.lit(True).alias("__hot"))), key, "left")
-    cold = marked.where(F.col("__hot").isNull()).select(F.col(key).cast("string").alias(jk), *right_cols)
-    replicated = marked.where(F.col("__hot")).select(
-        F.explode(F.transform(F.sequence(F.lit(0), F.lit(salts - 1)), lambda i: _sub_key(F.col(key), i))).alias(jk),
+    marked = right.join(split, key, "left")
+    cold = marked.where(parts.isNull()).select(F.col(key).cast("string").alias(jk), *right_cols)
+    replicated = marked.where(parts.isNotNull()).select(
+        F.explode(F.transform(F.sequence(F.lit(0), parts - 1), lambda i: _sub_key(F.col(key), i))).alias(jk),
         *right_cols,
     )
     return left_side.join(cold.unionByName(replicated), jk, how).drop(jk)
