@@ -9,12 +9,13 @@ expressions, so parsing is one narrow projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickweave.functions.events import DECIMAL_PATTERN, null_token, parse_event_time
 from clickweave.schemas import EXPORT_FIELDS
+from clickweave.workspace import workspace_root
 
 # Accepted export rows: file and line, then the raw event fields with typed time and dwell.
 EXPORT_EVENTS = T.StructType(
@@ -110,22 +111,34 @@ def coerce_dwell(lines: DataFrame) -> DataFrame:
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Export lines of CSV files under ``path``: file name, 1-based line number, text.
+    """Export lines of CSV files under ``path``: file name, 1-based line number, text."""
+    return numbered_lines(with_blocks(spark.read.text(path, lineSep="\n"), F.col("_metadata.file_path")))
 
-    Each file is read whole (``wholetext``), so a file is always parsed in one piece and its
-    line numbers are exact; export files are bounded batches, so one file fits a task.
-    """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
+
+def with_blocks(lines: DataFrame, file_name: Column) -> DataFrame:
+    """Lines read from text files, with the file and the block of it that they were read in."""
+    return lines.select(
+        file_name.alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
     )
-    return lines_of_files(files)
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """Split whole-file rows (``file_name``, ``value``) into numbered lines."""
-    text = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    exploded = files.select("file_name", F.posexplode(F.split(text, r"\r?\n", -1)).alias("pos", "line"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``file_name``, 1-based ``line_no`` and ``line`` of the rows of ``with_blocks``.
+
+    Spark reads a large file in blocks, by several tasks, and each block in order. A line's number
+    is its place in the block plus the lines of the file's earlier blocks. The lines are
+    checkpointed first, so that places and blocks are the same for all that reads them.
+    """
+    workspace_root(lines.sparkSession)
+    placed = lines.withColumn("at", F.monotonically_increasing_id()).checkpoint()
+    blocks = placed.groupBy("path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    number = F.col("at") - F.col("first") + F.col("before") + 1
+    return placed.join(blocks, ["path", "block"]).select("file_name", number.alias("line_no"), "line")
 
 
 INGEST_CSV_EXPORTS_SQL = r"""

@@ -85,11 +85,14 @@ def _batch_writer(root: str, build):
     return write
 
 
-def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Rows of the newest committed attempt of every micro-batch, with its ``batch`` id."""
+def _read_batches(spark: SparkSession, root: str, schema: str, log: str | None = None) -> DataFrame:
+    """Rows of the newest committed attempt of every micro-batch, with its ``batch`` id.
+
+    Tables that are committed together share the commit entries below ``log``.
+    """
     try:
         data = spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(root)
-        commits = spark.read.schema("batch bigint, attempt string").json(f"{root}/_commits")
+        commits = spark.read.schema("batch bigint, attempt string").json(f"{log or root}/_commits")
         commits.limit(1).collect()
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
@@ -266,19 +269,18 @@ def current_hourly_conversions(spark: SparkSession, root: str) -> DataFrame:
 def export_file_stream(
     spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, named_folders: bool = False
 ) -> DataFrame:
-    """Export files landing under ``landing`` as whole-file rows (``file_name``, ``value``);
-    each file is one row, so a file is always applied in one micro-batch.
+    """Lines of the export files landing under ``landing``, with their file and block.
 
-    With ``named_folders`` the files lie in ``file_name=<export name>/`` folders and keep that
-    name; otherwise a file is named by its path.
+    A file belongs to one micro-batch, so it is always applied as a whole. With
+    ``named_folders`` the files lie in ``file_name=<export name>/`` folders, one in each, and keep
+    that name; otherwise a file is named by its path.
     """
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if named_folders:
-        return reader.schema("value string, file_name string").load(landing).select("file_name", "value")
-    files = reader.schema("value string").load(landing)
-    return files.select(F.col("_metadata.file_path").alias("file_name"), "value")
+        return exports.with_blocks(reader.schema("value string, file_name string").load(landing), F.col("file_name"))
+    return exports.with_blocks(reader.schema("value string").load(landing), F.col("_metadata.file_path"))
 
 
 def csv_exports_stream(
@@ -290,16 +292,15 @@ def csv_exports_stream(
     named_folders: bool = False,
 ) -> StreamingQuery:
     """Parse landing export files; each micro-batch writes its accepted events to
-    ``root/raw_events`` and its rejected lines to ``root/quarantine``."""
+    ``root/raw_events`` and its rejected lines to ``root/quarantine``, and commits both at once."""
     files = export_file_stream(spark, landing, max_files_per_trigger, named_folders)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = exports.ingest_lines(exports.lines_of_files(batch))
+        accepted, rejected = exports.ingest_lines(exports.numbered_lines(batch))
         attempt = _attempt_name()
         accepted.write.mode("errorifexists").parquet(f"{root}/raw_events/batch={batch_id}/attempt={attempt}")
         rejected.write.mode("errorifexists").parquet(f"{root}/quarantine/batch={batch_id}/attempt={attempt}")
-        _commit(batch.sparkSession, f"{root}/raw_events", batch_id, attempt)
-        _commit(batch.sparkSession, f"{root}/quarantine", batch_id, attempt)
+        _commit(batch.sparkSession, root, batch_id, attempt)
 
     writer = files.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint")
     return run_available(writer, trigger)
@@ -307,8 +308,7 @@ def csv_exports_stream(
 
 def ingested_exports(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     events_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in exports.EXPORT_EVENTS.fields)
-    accepted = _read_batches(spark, f"{root}/raw_events", events_schema).drop("batch")
-    rejected = _read_batches(spark, f"{root}/quarantine", "file_name string, line_no bigint, line string, reason string").drop(
-        "batch"
-    )
-    return accepted, rejected
+    lines_schema = "file_name string, line_no bigint, line string, reason string"
+    accepted = _read_batches(spark, f"{root}/raw_events", events_schema, root)
+    rejected = _read_batches(spark, f"{root}/quarantine", lines_schema, root)
+    return accepted.drop("batch"), rejected.drop("batch")
