@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickweave.workspace import workspace_root
+from clickweave.workspace import checkpointed
 
 # Accepted alternative names of the id, label and prediction columns of model inputs.
 STANDARD_ALIASES = {
@@ -58,9 +58,8 @@ def surrogate_ids(df: DataFrame, prefix: str, order_by: list[str], id_col: str =
     place. Rows with equal ``order_by`` values get distinct, arbitrary but stable numbers.
     """
     spark = df.sparkSession
-    workspace_root(spark)
     n = partitions or max(spark.sparkContext.defaultParallelism, 1)
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
+    ordered = checkpointed(df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by))
     tagged = ordered.withColumn("__mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("__pid", F.shiftright("__mid", 33)).withColumn(
         "__local", F.col("__mid") - F.shiftleft(F.col("__pid"), 33)

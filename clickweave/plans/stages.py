@@ -87,8 +87,11 @@ class StageRun:
     def __init__(self, spark: SparkSession, folder: str, root: str | None = None, relabel: bool = False, rebuild=()):
         self.spark = spark
         self.folder = folder
-        # Stages of an earlier state of the input are never taken for finished.
-        self.root = (root or job_dir(spark, folder, "stages")).rstrip("/") + "/" + input_version(spark, folder)
+        # Stages of an earlier state of the input are never taken for finished. All but the reports
+        # depend on the clickstream only, so other tables may change or arrive later.
+        base = (root or job_dir(spark, folder, "stages")).rstrip("/")
+        self.root = f"{base}/{input_version(spark, folder, 'clickstream.parquet')}"
+        self._all_tables = input_version(spark, folder)
         self.relabel = relabel
         self.rebuild = set(rebuild)
         self._entries: dict[str, dict | None] = {}
@@ -101,8 +104,11 @@ class StageRun:
     # the stage's completion log. Readers use the newest entry, so an interrupted rebuild
     # leaves the previous complete version in force, and nothing is deleted.
 
+    def _home(self, stage: str) -> str:
+        return f"{self.root}/{stage}/{self._all_tables}" if stage == STAGES[-1] else f"{self.root}/{stage}"
+
     def _log(self, stage: str) -> str:
-        return f"{self.root}/{stage}/_complete"
+        return f"{self._home(stage)}/_complete"
 
     def _entry(self, stage: str) -> dict | None:
         if stage not in self._entries:
@@ -142,7 +148,7 @@ class StageRun:
     def _run(self, stage: str, build) -> None:
         if not self._needs_build(stage):
             return
-        self._building[stage] = f"{self.root}/{stage}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        self._building[stage] = f"{self._home(stage)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         try:
             rows = build()
         except Exception as exc:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from clickweave.functions.events import DECIMAL_PATTERN, null_token, parse_event_time
 from clickweave.schemas import EXPORT_FIELDS
-from clickweave.workspace import workspace_root
+from clickweave.workspace import checkpointed
 
 # Accepted export rows: file and line, then the raw event fields with typed time and dwell.
 EXPORT_EVENTS = T.StructType(
@@ -132,8 +132,7 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     is its place in the block plus the lines of the file's earlier blocks. The lines are
     checkpointed first, so that places and blocks are the same for all that reads them.
     """
-    workspace_root(lines.sparkSession)
-    placed = lines.withColumn("at", F.monotonically_increasing_id()).checkpoint()
+    placed = checkpointed(lines.withColumn("at", F.monotonically_increasing_id()))
     blocks = placed.groupBy("path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.clickweave.workspace"
 
@@ -51,14 +51,25 @@ def job_dir(spark: SparkSession, data_folder: str, job: str) -> str:
     return f"{workspace_root(spark)}/{dataset_tag(data_folder)}/{job}"
 
 
-def input_version(spark: SparkSession, data_folder: str) -> str:
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed in the shared folder; one below the workspace if the session names none."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{workspace_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint()
+
+
+def input_version(spark: SparkSession, data_folder: str, tables: str = "*") -> str:
     """Short name of the present state of an input folder, from its tables' sizes and times.
 
+    ``tables`` is a file name or pattern, for output that depends on some of the tables only.
+
     Output that must not outlive a change of its input is kept under this name.
     """
-    root = spark._jvm.org.apache.hadoop.fs.Path(data_folder)
-    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    tables = sorted((t.getPath().getName(), t.getModificationTime()) for t in files.listStatus(root))
-    size = files.getContentSummary(root)
-    state = repr((tables, size.getLength(), size.getFileCount()))
-    return hashlib.sha1(state.encode("utf-8")).hexdigest()[:10]
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{data_folder}/{tables}")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    state = []
+    for found in files.globStatus(pattern) or []:
+        size = files.getContentSummary(found.getPath())
+        state.append((found.getPath().getName(), found.getModificationTime(), size.getLength(), size.getFileCount()))
+    return hashlib.sha1(repr(sorted(state)).encode("utf-8")).hexdigest()[:10]
