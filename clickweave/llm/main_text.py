@@ -31,6 +31,18 @@ frame 80 0 no, article-h 5 0 yes, article 14 0 yes, article 6 6 yes, article 22
 named 70 0 no, article 40 0 yes, article 3 0 yes, named 12 0 no, named 90 2 no, named 8 0 no, frame 15 1 no
 plain 6 5 no, plain 4 3 no, plain-h 4 0 yes, plain 30 0 yes, plain 25 3 yes, plain 8 8 no, plain 10 9 no, plain 3 0 no
 frame 5 5 no, article-h 9 9 yes, article 28 1 yes, article 12 12 yes, article 50 0 yes, frame 100 10 no, named 45 0 no
+plain 3 3 no, plain 2 2 no, plain-h 6 0 yes, plain 48 0 yes, plain-h 3 0 yes, plain 64 2 yes, plain-h 2 0 yes, plain 31 0 yes
+plain-h 9 0 yes, plain 5 0 yes, plain 38 1 yes, plain 4 0 yes, plain 110 0 yes, plain-h 4 0 yes, plain 17 0 yes, frame 6 0 no
+frame 1 1 no, frame 2 2 no, plain-h 5 0 yes, plain 22 0 yes, plain 7 0 yes, plain 6 0 yes, plain-h 3 0 yes, plain 95 6 yes, plain 13 0 yes, frame 3 3 no, frame 8 0 no
+plain-h 2 2 no, plain 1 1 no, plain 2 2 no, plain 1 1 no, plain 33 0 yes, plain 58 3 yes, plain 11 0 yes, plain 6 6 no, plain 7 7 no, plain 9 9 no
+named 3 3 no, plain-h 8 0 yes, plain 150 4 yes, plain-h 5 0 yes, plain 8 0 yes, plain 74 0 yes, plain-h 2 0 yes, plain 41 1 yes, named 14 0 no, named 36 0 no
+plain 41 0 yes
+plain-h 4 0 yes, plain 19 0 yes
+frame 4 4 no, plain 27 2 yes, plain 3 0 yes, plain 16 0 yes, plain-h 6 0 yes, plain 9 1 yes, plain 3 3 no, plain 4 4 no, plain 2 2 no, frame 11 1 no
+frame 2 2 no, article-h 4 4 yes, article 6 2 yes, article 18 5 yes, article 3 3 yes, article 5 5 yes, article 2 2 yes, article 40 9 yes, article 1 1 yes, frame 2 2 no
+article 2 2 yes, article-h 7 0 yes, article 24 8 yes, article 8 1 yes, article 4 4 yes, article 7 7 yes, article 11 10 yes, article 5 1 yes, article 15 2 yes
+plain 2 2 no, plain-h 5 0 yes, plain 20 4 yes, plain 12 3 yes, plain 7 1 yes, plain 34 12 yes, plain 6 2 yes, plain-h 3 0 yes, plain 5 1 yes, plain 26 6 yes, plain 3 3 no, plain 2 2 no
+plain-h 6 0 yes, plain 10 4 yes, plain 45 8 yes, plain 8 3 yes, plain 4 1 yes, plain 16 5 yes, plain 60 20 yes, plain 9 9 no, plain 12 12 no, plain 5 5 no, plain 4 4 no
 """
 
 #: Elements whose text is never shown as text of the page.
@@ -54,6 +66,8 @@ NAMED = re.compile(
     re.IGNORECASE,
 )
 ARTICLE = frozenset(("article", "main"))
+#: Labelled blocks that a leaf of the tree rests on at least, so that no single page makes a rule.
+LEAST_LEAF = 5
 
 
 @dataclass
@@ -152,7 +166,7 @@ def features(words: np.ndarray, linked: np.ndarray, places: list[str], headings:
 
 
 class Tree:
-    """Binary decision tree by Gini impurity."""
+    """Binary decision tree by Gini impurity; no leaf has fewer than ``LEAST_LEAF`` rows."""
 
     def __init__(self, rows: np.ndarray, labels: np.ndarray, depth: int = 6):
         self.share = labels.mean()
@@ -163,6 +177,8 @@ class Tree:
                 values = np.unique(rows[:, k])
                 for cut in (values[1:] + values[:-1]) / 2:
                     left = rows[:, k] <= cut
+                    if min(left.sum(), (~left).sum()) < LEAST_LEAF:
+                        continue
                     impurity = sum(2 * y.mean() * (1 - y.mean()) * len(y) for y in (labels[left], labels[~left]))
                     if impurity < best:
                         best, self.split = impurity, (k, cut)
