@@ -57,14 +57,32 @@ INLINE = frozenset(
 )
 #: Elements that an opening element of the same kind closes.
 UNNESTED = frozenset("p li dt dd tr td th option".split())
-#: Words in a class or id that name a part around the article.
-NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|side-?bar|side|widget\w*|related|recommend\w*|menu|nav\w*|"
-    r"breadcrumbs?|header|masthead|footer|foot|copyright|legal|cookies?|consent|gdpr|notice\w*|alert|popup|modal|overlay|"
-    r"newsletter|subscri\w*|signup|sign-up|login|forms?|search|share|sharing|social|comments?|commentlist|replies|reply|respond|disqus|discussion|"
-    r"pagination|pager|toolbar|skip|hidden)(?=$|[\s_-])",
-    re.IGNORECASE,
+#: Names of comments and of links to other articles; article elements in these are not the page's own.
+OTHERS = "related|recommend[a-z]*|comments?|commentlist|replies|reply|respond|disqus|discussion"
+#: Names of all parts around the article, and words that stand before or after them in a class or id.
+PARTS = (
+    OTHERS + "|ads?|advert[a-z]*|adsense|banner|sponsor[a-z]*|promo[a-z]*|sidebar|side|widgets?|menu|nav[a-z]*|breadcrumbs?|header|masthead|"
+    "footer|foot|copyright|legal|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscri[a-z]*|signup|sign-up|login|"
+    "forms?|search|share|sharing|social|pagination|pager|toolbar|skip|hidden"
 )
+BEFORE = "site|page|top|bottom|left|right|primary|secondary|main|global|post|entry|article"
+AFTER = (
+    "top|bottom|left|right|bar|box|lists?|links?|area|wrap|wrapper|container|section|block|rows?|col|columns?|items?|inner|content|text|"
+    "title|body|info|law|message|media|icons?|buttons?|groups?|fields?|slots?|units?|posts?|articles?|stories|to|[0-9]+"
+)
+
+
+def naming(parts: str) -> re.Pattern:
+    """Classes and ids that name one of ``parts`` as a whole: ``site-footer``, but not ``no-footer`` or ``tag-footer``.
+
+    The header of a post holds its title and is none.
+    """
+    return re.compile(
+        rf"(?<!\S)(?!(?:post|entry|article)[_-]+header)(?:(?:{BEFORE})[_-]+)*(?:{parts})(?:[_-]+(?:{PARTS}|{AFTER}))*(?!\S)", re.IGNORECASE
+    )
+
+
+NAMED, NAMED_OTHERS = naming(PARTS), naming(OTHERS)
 ARTICLE = frozenset(("article", "main"))
 #: Labelled blocks that a leaf of the tree rests on at least, so that no single page makes a rule.
 LEAST_LEAF = 5
@@ -108,15 +126,18 @@ class Blocks(HTMLParser):
             self.close_to(tag, {"ul", "ol", "dl", "table", "article", "section", "div", "blockquote"})
         above, hidden = self.open[-1][1:] if self.open else ("plain", False)
         place = above
-        if above != "named":
+        if tag in ARTICLE:
+            # An article in a named wrapper is the page's own, one in a named part of an article is not.
+            if above == "plain" or above == "named" and not any(t == "article" for t, _, _ in self.open):
+                place = "article"
+        elif above in ("plain", "article") and tag != "body":
             names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            if tag not in ARTICLE and tag != "body" and NAMED.search(names):
-                # A heading part within an article belongs to it.
-                place = "article" if above == "article" and tag == "header" else "named"
-            elif tag in ARTICLE and above != "frame":
-                place = "named" if NAMED.search(names) else "article"
-            elif tag in FRAME and not (above == "article" and tag == "header"):
-                place = "frame"
+            # A heading part within an article belongs to it.
+            if not (above == "article" and tag == "header"):
+                if NAMED_OTHERS.search(names) or tag in FRAME:
+                    place = "frame"
+                elif NAMED.search(names):
+                    place = "named"
         self.links += tag == "a"
         self.open.append((tag, place, hidden or tag in HIDDEN))
 
