@@ -1,30 +1,31 @@
 """Quality classifier by co-training a text view and a metadata view.
 
 Two logistic regressions see different columns: one the measures of the text, one language,
-source and stored length. Over some rounds each labels the pool documents it is sure of for
-the other one. Both are then calibrated on labelled documents that neither was fitted on, and
+source and stored length. Over some rounds each scores all unlabelled documents and labels a
+sample of those it is sure of for the other one. Both are then calibrated on labelled documents that neither was fitted on, and
 the calibrated views are combined. Features, both views and their combination are built-in
 expressions, so all documents are scored in the tasks that read them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm.common import SPACES, let, table
+from clickweave.llm.common import SPACES, held, let, stored, table, without
 from clickweave.llm.logistic import fit_dense, sigmoid
 from clickweave.llm.quality_rules import CAPITALS, SYMBOLS
 
-#: Labelled and unlabelled documents used at most for the fit, in the order of a hash of their ids.
+#: Labelled documents used at most for the fit, in the order of a hash of their ids.
 TRAINING_ROWS = 10_000
-POOL_ROWS = 10_000
 ROUNDS = 3
-#: A view hands on a pseudo-label if it gives it at least this probability, and at most so
-#: many a round, in the labels' proportions.
+#: A view is sure of a pseudo-label if it gives it at least this probability. Of all documents it
+#: is sure of, it hands on so many a round at most, by the same hash and in the labels' proportions.
 SURE = 0.95
 HANDED_ON = 1000
 KINDS = 32
@@ -122,50 +123,50 @@ class QualityModel:
         return [chance(a), chance(b), chance(a * u + b * v + w)]
 
 
-def _sure(chances: np.ndarray, free: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Free rows that a view is sure of, the surest first, and their labels."""
-    rows, labels = [], []
-    for label, certainty, most in ((1, chances, share), (0, 1 - chances, 1 - share)):
-        order = free[np.argsort(-certainty[free], kind="stable")][: round(HANDED_ON * most)]
-        order = order[certainty[order] >= SURE]
-        rows.append(order)
-        labels.append(np.full(len(order), label))
-    return np.concatenate(rows), np.concatenate(labels)
+def _sure_of(documents: DataFrame, turn: int, view: View, label: int, most: int, known: set[int]) -> dict[int, tuple]:
+    """At most ``most`` documents outside ``known`` that view ``turn`` gives ``label``: both feature arrays by id hash."""
+    margin = view.margin(F.col(("text", "metadata")[turn])) * (1 if label else -1)
+    sure = documents.filter(margin >= float(np.log(SURE / (1 - SURE))))
+    rows = sure.orderBy("at", "text", "metadata").limit(most + len(known)).collect() if most else []
+    found = {r["at"]: (r["text"], r["metadata"]) for r in reversed(rows) if r["at"] not in known}
+    return {at: found[at] for at in sorted(found)[:most]}
 
 
-def co_train(labelled: list[tuple], pool: list[tuple], rounds: int = ROUNDS) -> QualityModel:
-    """Fit on rows of text features, metadata features and, for ``labelled``, the label.
+def co_train(labelled: list[tuple], sure_of: Callable[..., dict[int, tuple]], rounds: int = ROUNDS) -> QualityModel:
+    """Fit on rows of text features, metadata features and the label, and on what ``sure_of`` finds.
 
+    ``sure_of(turn, view, label, most, known)`` is asked for unlabelled documents as in ``_sure_of``.
     Every fifth labelled row is kept for the calibration. Fewer than ten labelled rows, or
     labels of one kind only, give a model that accepts everything.
     """
     y = np.array([r[2] for r in labelled], float)
-    held = np.arange(len(y)) % 5 == 4
-    if len(y) < 10 or len(set(y[~held])) < 2:
+    kept = np.arange(len(y)) % 5 == 4
+    if len(y) < 10 or len(set(y[~kept])) < 2:
         return QualityModel(None, None, (0.0, 0.0, 0.0))
-    stack = lambda i, rows, width: np.array([r[i] for r in rows], float).reshape(len(rows), width)
-    seen = [stack(0, labelled, TEXT_FEATURES), stack(1, labelled, 4)]
-    extra = [stack(0, pool, TEXT_FEATURES), stack(1, pool, 4)]
-    views = [View.of(seen[i][~held], kinds) for i, kinds in ((0, 0), (1, 2))]
-    given: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, int), np.zeros(0))] * 2
+    seen = [np.array([r[i] for r in labelled], float) for i in (0, 1)]
+    views = [View.of(seen[i][~kept], kinds) for i, kinds in ((0, 0), (1, 2))]
+    share = y[~kept].mean()
+    # What each view was handed: its features and pseudo-label by document.
+    given: list[dict[int, tuple]] = [{}, {}]
     for turn in range(rounds + 1):
         for i in (0, 1):
-            rows, labels = given[i]
-            views[i] = views[i].fitted(np.vstack([seen[i][~held], extra[i][rows]]), np.concatenate([y[~held], labels]))
-        if turn == rounds or not len(pool):
+            more = list(given[i].values())
+            rows = np.vstack([seen[i][~kept], *[np.array(r, float) for r, _ in more]])
+            views[i] = views[i].fitted(rows, np.concatenate([y[~kept], [label for _, label in more]]))
+        if turn == rounds:
             break
-        handed = []
         for i in (0, 1):
-            free = np.setdiff1d(np.arange(len(pool)), given[1 - i][0])
-            handed.append(_sure(sigmoid(views[i].margins(extra[i])), free, y[~held].mean()))
-        given = [tuple(np.concatenate(pair) for pair in zip(given[i], handed[1 - i])) for i in (0, 1)]
-    margins = np.column_stack([v.margins(s[held]) for v, s in zip(views, seen)])
-    if len(set(y[held])) < 2:
+            known = set(given[1 - i])
+            for label, part in ((1, share), (0, 1 - share)):
+                found = sure_of(i, views[i], label, round(HANDED_ON * part), known)
+                given[1 - i] |= {at: (both[1 - i], label) for at, both in found.items()}
+    margins = np.column_stack([v.margins(s[kept]) for v, s in zip(views, seen)])
+    if len(set(y[kept])) < 2:
         return QualityModel(*views, (1.0, 0.0, 0.0))
     # Penalised towards the text view as it is, so that few rows change little.
     base = margins[:, 0].copy()
     scaled = np.column_stack([base, margins[:, 1] - np.log(y.mean() / (1 - y.mean()))])
-    (u, v), w = fit_dense(scaled, y[held], l2=1.0)
+    (u, v), w = fit_dense(scaled, y[kept], l2=1.0)
     prior = np.log(y.mean() / (1 - y.mean()))
     return QualityModel(*views, (float(max(u, 0)), float(max(v, 0)), float(w - max(v, 0) * prior)))
 
@@ -176,24 +177,24 @@ def _features(documents: DataFrame) -> list[Column]:
     return [text_features(F.col("text")), metadata]
 
 
-def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, pool: int = POOL_ROWS) -> QualityModel:
-    """Co-train on at most ``rows`` documents with a ``quality`` label and ``pool`` without one.
+def measure(documents: DataFrame) -> DataFrame:
+    """``doc_id``, its hash ``at``, and the features ``text`` and ``metadata`` of every row of ``documents``."""
+    text, metadata = _features(documents)
+    return documents.select("doc_id", F.xxhash64("doc_id").alias("at"), text.alias("text"), metadata.alias("metadata"))
+
+
+def fit(measures: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
+    """Co-train on at most ``rows`` measured documents with a ``quality`` label and on all without one.
 
-    Rows with a null id or label are left out.
+    ``measures`` are the stored rows of ``measure``, read in every round. Rows with a null id or
+    label are left out.
     """
-    by_hash = lambda df: df.orderBy(F.xxhash64("doc_id"), *df.columns[1:])
     known = labels.select("doc_id", "quality").dropna()
-    chosen = by_hash(known).limit(rows)
-    # Ids alone are drawn first; only drawn documents are measured.
-    ids = documents.select("doc_id").dropna()
-    free = by_hash(ids.join(known, "doc_id", "left_anti")).limit(pool).withColumn("quality", F.lit(None).cast("int"))
-    drawn = F.broadcast(chosen.unionByName(free))
-    data = documents.select("doc_id", "text", *[c for c in ("lang", "source", "n_chars") if c in documents.columns])
-    text, metadata = _features(data)
-    found = data.join(drawn, "doc_id").select(F.xxhash64("doc_id").alias("at"), text.alias("t"), metadata.alias("m"), "quality")
-    sample = sorted((r["at"], r["t"], r["m"], r["quality"]) for r in found.filter("quality is not null").collect())
-    others = sorted((r["at"], r["t"], r["m"]) for r in found.filter("quality is null").collect())
-    return co_train([r[1:] for r in sample], [r[1:] for r in others])
+    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "quality").limit(rows))
+    sample = sorted((r["at"], r["text"], r["metadata"], r["quality"]) for r in measures.join(chosen, "doc_id").collect())
+    unlabelled = without(measures.filter("doc_id is not null"), known.select("doc_id"), "doc_id").drop("doc_id")
+    with held(unlabelled, "quality-unlabelled") as free:
+        return co_train([r[1:] for r in sample], partial(_sure_of, free))
 
 
 def score(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -211,18 +212,15 @@ def score(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without those whose combined chance of good quality is under one half."""
-    found = score(documents, fit(documents, labels))
+    with held(measure(documents), "quality-measures") as measures:
+        model = fit(measures, labels)
+    found = score(documents, model)
     return found.filter("quality_score.both >= 0.5").select(*documents.columns)
 
 
 def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every row of ``documents``, learnt from ``labels``."""
-    documents = table(spark, folder, "documents")
-    found = score(documents, fit(documents, table(spark, folder, "labels")))
-    return found.select(
-        "doc_id",
-        F.col("quality_score.text").alias("text_score"),
-        F.col("quality_score.metadata").alias("metadata_score"),
-        F.col("quality_score.both").alias("score"),
-        (F.col("quality_score.both") >= 0.5).alias("kept"),
-    )
+    measures = stored(measure(table(spark, folder, "documents")), "quality-measures")
+    model = fit(measures, table(spark, folder, "labels"))
+    text, metadata, both = model.views(F.col("text"), F.col("metadata"))
+    return measures.select("doc_id", text.alias("text_score"), metadata.alias("metadata_score"), both.alias("score"), (both >= 0.5).alias("kept"))
