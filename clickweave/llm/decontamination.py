@@ -28,7 +28,9 @@ BLOCKS = 32
 INDEX_ITEMS = 20_000
 #: Shortest step between passages, in words; a passage has two steps.
 LEAST_STEP = 64
-WORD = re.compile(r"\w+")
+#: Letters of scripts without spaces between words (Thai to Tibetan, Burmese, Khmer, kana, Han); each counts as a word.
+UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|(?=\w)[{UNSPACED}]")
 SENTENCE = re.compile(r"(?<=[.?!])\s+|\n+")
 FOUND = "score double, question_overlap double, answer_overlap double, first_word long"
 
@@ -118,7 +120,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id``, ``score``, ``question_overlap``, ``answer_overlap`` and
     ``first_word``, the word at which the best passage begins. Items under five words are no
-    evidence and are not searched; null texts are empty; repeated documents are searched one by
+    evidence and are not searched, where a letter of a script without spaces is a word; null texts are empty; repeated documents are searched one by
     one. Items are indexed ``INDEX_ITEMS`` at a time with word frequencies of all items, and
     the documents are read once for each index.
     """
