@@ -23,7 +23,7 @@ LEAST_SCORE = 0.6
 LEAST_OVERLAP = 0.8
 SHINGLE_WORDS = 5
 K1, B = 1.2, 0.75
-#: Blocks of one index, and items in it at most; more items take further passes.
+#: Blocks of one index, and about how many different item texts it holds; more take further passes.
 BLOCKS = 32
 INDEX_ITEMS = 20_000
 #: Shortest step between passages, in words; a passage has two steps.
@@ -118,14 +118,18 @@ class ItemIndex:
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a ``benchmark`` item (``item_id``, ``text``) that it contains.
 
-    Returns ``doc_id``, ``item_id``, ``score``, ``question_overlap``, ``answer_overlap`` and
+    Items with the same words are searched once, and each of them is returned. Returns ``doc_id``, ``item_id``, ``score``, ``question_overlap``, ``answer_overlap`` and
     ``first_word``, the word at which the best passage begins. Items under five words are no
     evidence and are not searched, where a letter of a script without spaces is a word; null texts are empty; repeated documents are searched one by
-    one. Items are indexed ``INDEX_ITEMS`` at a time with word frequencies of all items, and
-    the documents are read once for each index.
+    one.
     """
-    spark = documents.sparkSession
-    id_kind = documents.schema["doc_id"].dataType.simpleString()
+    items = _split_items(benchmark)
+    found = _leaked_texts(documents, items)
+    return found.join(items.select("item_id", "item_text"), "item_text").select("doc_id", "item_id", *found.columns[2:])
+
+
+def _split_items(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, ``question`` and ``answer`` of the items to search; ``item_text`` is the same for the same words."""
     item_kind = benchmark.schema["item_id"].dataType.simpleString()
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,16 +139,28 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     items = benchmark.select("item_id", "text").mapInPandas(split, f"item_id {item_kind}, question array<string>, answer array<string>")
     items = items.filter(F.size("question") + F.size("answer") >= SHINGLE_WORDS)
+    joined = F.concat_ws("\n", F.concat_ws(" ", "question"), F.concat_ws(" ", "answer"))
+    return stored(items.withColumn("item_text", F.sha2(joined, 256)), "benchmark-items")
+
+
+def _leaked_texts(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of a document and an ``item_text`` that it contains.
+
+    Different texts are indexed ``INDEX_ITEMS`` at a time with word frequencies of all items, and
+    the documents are read once for each index.
+    """
+    spark = documents.sparkSession
+    id_kind = documents.schema["doc_id"].dataType.simpleString()
     words = F.concat("question", "answer")
-    items = stored(items.withColumn("part", F.xxhash64(words)), "benchmark-items")
+    texts = stored(items.drop("item_id").dropDuplicates(["item_text"]), "benchmark-texts")
     total, mean_words = items.agg(F.count("*"), F.coalesce(F.avg(F.size(words)), F.lit(1.0))).first()
     frequency = items.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count()
-    columns = f"doc_id {id_kind}, item_id {item_kind}, {FOUND}"
+    columns = f"doc_id {id_kind}, item_text string, {FOUND}"
     found = spark.createDataFrame([], columns)
-    passes = -(-total // INDEX_ITEMS)
+    passes = -(-texts.count() // INDEX_ITEMS)
     for k in range(passes):
-        own = items.filter(F.pmod("part", F.lit(passes)) == k)
-        rows = [(r["item_id"], r["question"], r["answer"]) for r in own.sort("item_id", "part").collect()]
+        own = texts.filter(F.pmod(F.xxhash64("item_text"), F.lit(passes)) == k)
+        rows = sorted((r["item_text"], r["question"], r["answer"]) for r in own.collect())
         used = own.select(F.explode(words).alias("word")).distinct()
         counts = {r["word"]: r["count"] for r in frequency.join(used, "word").collect()}
         if rows:
@@ -166,7 +182,7 @@ def _search(documents: DataFrame, index, columns: str) -> DataFrame:
 
 def drop_leaked(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that contain an item of ``benchmark``."""
-    return without(documents, leaks(documents, benchmark).select("doc_id").distinct(), "doc_id")
+    return without(documents, _leaked_texts(documents, _split_items(benchmark)).select("doc_id").distinct(), "doc_id")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
