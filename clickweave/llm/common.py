@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clickweave.workspace import workspace_root
 
 #: White space that separates words: space, tab, line breaks, vertical tab and form feed.
 SPACES = " \t\n\x0b\x0c\r"
+#: Rows that ``mapped`` hands back to Spark together.
+ROWS_AT_ONCE = 4096
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,9 +57,11 @@ def held(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """Like ``stored``, for a table that is needed within the ``with`` block only and deleted after it."""
     spark = df.sparkSession
     path = _write(df, name)
-    yield spark.read.schema(df.schema).parquet(path)
-    own = spark._jvm.org.apache.hadoop.fs.Path(path)
-    own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        own = spark._jvm.org.apache.hadoop.fs.Path(path)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
 
 
 def let(value: Column, body) -> Column:
@@ -65,3 +73,19 @@ def without(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is not in the only column of ``ids``; null keys stay."""
     gone = ids.toDF("__gone")
     return df.join(gone, df[key] == gone["__gone"], "left_anti")
+
+
+def mapped(df: DataFrame, function: Callable[[Iterable[tuple]], Iterable[tuple]], columns: str) -> DataFrame:
+    """``df`` with ``function`` applied to the stream of each partition's rows, in their order.
+
+    Rows are plain tuples, nulls ``None``, so numbers keep their type. ``columns`` is the result's schema.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+        results = iter(function(rows))
+        while held := list(islice(results, ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+
+    return df.mapInArrow(apply, columns)
