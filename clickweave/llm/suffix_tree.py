@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 
 from clickweave.llm.common import SPACES, stored, table
 
-DEPTH = 6
+DEPTH = 5
 LEAST_SHARE = 1e-5
 END = ord("\n")
-#: Bytes of text that are worked on together, and the most documents among them.
-SLICE_BYTES, SLICE_TEXTS = 1 << 24, 1 << 16
+#: Bytes of text that are worked on together, to count sequences and to list words, and the most texts among them.
+COUNTED_BYTES, LISTED_BYTES, SLICE_TEXTS = 1 << 21, 1 << 24, 1 << 16
 #: Different byte sequences that a task counts before it hands them to Spark.
-GRAMS_AT_ONCE = 1 << 22
+GRAMS_AT_ONCE = 1 << 21
 #: Symbols that are scored one after another; all stretches of this length in a slice advance together.
 STRETCH = 2048
 
@@ -48,13 +48,13 @@ class Tree(NamedTuple):
     next_context: np.ndarray
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parts of ``batches`` with about ``SLICE_BYTES`` of text each, or a single longer text."""
+def slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batches`` with about ``size`` bytes of text each, or a single longer text."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
         first = 0
         while first < len(batch):
-            room = SLICE_BYTES + (sizes[first - 1] if first else 0)
+            room = size + (sizes[first - 1] if first else 0)
             last = min(max(int(np.searchsorted(sizes, room, "right")), first + 1), first + SLICE_TEXTS - 1)
             yield batch.slice(first, last - first)
             first = last
@@ -100,7 +100,7 @@ def count_grams(documents: DataFrame) -> DataFrame:
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, COUNTED_BYTES):
             new, n = grams_of(symbols_of(words_of(batch["text"]))[0])
             grams, places = np.unique(np.concatenate((grams, new)), return_inverse=True)
             counts = np.bincount(places, np.concatenate((counts, n)), len(grams)).astype(np.int64)
@@ -109,7 +109,10 @@ def count_grams(documents: DataFrame) -> DataFrame:
                 grams, counts = grams[:0], counts[:0]
         yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "n"])
 
-    return documents.select("text").mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    # Sequences with the same last symbols are kept together, so that shorter ones can be summed where they are.
+    end = F.col("gram").bitwiseAND(F.lit((1 << 24) - 1)).alias("end")
+    found = documents.select("text").mapInArrow(counted, "gram long, n long").select(end, "gram", "n").repartition("end")
+    return found.groupBy("end", "gram").agg(F.sum("n").alias("n")).drop("end")
 
 
 def frequent_contexts(grams: DataFrame) -> DataFrame:
@@ -118,14 +121,17 @@ def frequent_contexts(grams: DataFrame) -> DataFrame:
     for depth in range(DEPTH + 1):
         gram = F.col("gram").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
         real = (F.shiftright("gram", 8 * depth).bitwiseAND(F.lit(255)) != 0) | F.lit(depth == 0)
-        depths.append(F.when(real, F.struct(F.lit(depth).alias("depth"), gram.alias("gram"))))
-    each = grams.select(F.explode(F.array_compact(F.array(*depths))).alias("at"), "n")
-    sums = each.groupBy("at.depth", "at.gram").agg(F.sum("n").alias("n"))
+        depths.append(F.when(real, gram.bitwiseOR(F.lit(depth << 56))))
+    each = grams.select(F.explode(F.array_compact(F.array(*depths))).alias("gram"), "n")
+    sums = each.groupBy("gram").agg(F.sum("n").alias("n"))
+    context = F.shiftright("gram", 8)
     follower = F.struct(F.col("gram").bitwiseAND(F.lit(255)).cast("int").alias("symbol"), "n")
-    contexts = sums.groupBy("depth", F.shiftright("gram", 8).alias("context")).agg(
+    contexts = sums.groupBy(context.alias("context")).agg(
         F.sum("n").alias("total"), F.collect_list(follower).alias("followers")  # at most one for each byte
     )
-    return contexts.where(F.col("total") >= grams.agg(F.sum("n")).scalar() * LEAST_SHARE)
+    frequent = contexts.where(F.col("total") >= grams.agg(F.sum("n")).scalar() * LEAST_SHARE)
+    depth = F.shiftright("context", 48)
+    return frequent.select(depth.alias("depth"), (F.col("context") - F.shiftleft(depth, 48)).alias("context"), "total", "followers")
 
 
 def build_tree(contexts: pa.Table) -> Tree:
@@ -138,7 +144,7 @@ def build_tree(contexts: pa.Table) -> Tree:
     row = np.repeat(np.arange(len(contexts)), pc.list_value_length(lists).to_numpy())
 
     seen = np.unique(symbol)
-    columns = np.full(256, len(seen))  # all other bytes share the last column
+    columns = np.full(256, len(seen), np.uint16)  # all other bytes share the last column
     columns[seen] = np.arange(len(seen))
     chance = np.full((max(len(contexts), 1), len(seen) + 1), 1 / 256)
     after = np.zeros(chance.shape, np.int32)
@@ -200,7 +206,7 @@ def list_words(documents: DataFrame, tree) -> DataFrame:
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(slices(batches), task):
+        for number, batch in enumerate(slices(batches, LISTED_BYTES), task):
             words, size = words_of(batch["text"]), len(batch)
             symbols, starts = symbols_of(words)
             scores = np.add.reduceat(score_symbols(tree.value, symbols), starts, dtype=np.float64)

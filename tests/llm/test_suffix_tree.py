@@ -98,12 +98,11 @@ def test_chances_of_every_context_sum_to_one(spark, texts):
     assert np.allclose(chance[:, :-1].sum(1) + (256 - seen) * chance[:, -1], 1, atol=1e-4)
 
 
-def test_slices_change_nothing(spark, texts, monkeypatch):
+def test_slices_change_nothing(texts):
     import pyarrow as pa
 
     batch = pa.RecordBatch.from_pydict({"text": pa.array([t[1] for t in texts], pa.string())})
-    monkeypatch.setattr(suffix_tree, "SLICE_BYTES", 500)
-    parts = list(suffix_tree.slices([batch]))
+    parts = list(suffix_tree.slices([batch], 500))
     assert len(parts) > 10 and pa.Table.from_batches(parts)["text"].to_pylist() == batch["text"].to_pylist()
 
 
