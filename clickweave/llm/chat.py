@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.packing import END_OF_TEXT, load_encoder
+from clickweave.llm.packing import END_OF_TEXT, encode, load_encoder
 
 MARK = next(iter(END_OF_TEXT))
 LEARNT = "assistant"
@@ -71,7 +71,7 @@ def format_conversations(conversations: DataFrame, tokenizers: str | None = None
             rows = []
             for conv_id, roles, texts in zip(frame["conv_id"], frame["roles"], frame["texts"]):
                 formatted, spans = render(list(zip(roles, texts)))
-                tokens = np.array(encoder.encode(formatted, allowed_special="all"), np.int32)
+                tokens = np.array(encode(encoder, folder, formatted), np.int32)
                 starts = np.cumsum(sizes[tokens]) - sizes[tokens]
                 in_loss = np.zeros(len(tokens), np.int8)
                 for first, last in np.searchsorted(starts, np.array(spans, np.int64).reshape(-1, 2)):

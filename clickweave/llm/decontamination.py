@@ -36,8 +36,11 @@ FOUND = "score double, question_overlap double, answer_overlap double, first_wor
 
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
-    """Words of ``text`` up to its last sentence or line, and of that; one sentence is all question."""
+    """Words of ``text`` up to its last sentence or line, and of that; one sentence or
+    a text too short for a shingle is all question."""
     parts = [w for part in SENTENCE.split(text) if (w := WORD.findall(part.lower()))]
+    if sum(map(len, parts)) < SHINGLE_WORDS:
+        return [w for part in parts for w in part], []
     return [w for part in parts[: max(1, len(parts) - 1)] for w in part], parts[-1] if len(parts) > 1 else []
 
 
@@ -118,10 +121,11 @@ class ItemIndex:
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a ``benchmark`` item (``item_id``, ``text``) that it contains.
 
-    Items with the same words are searched once, and each of them is returned. Returns ``doc_id``, ``item_id``, ``score``, ``question_overlap``, ``answer_overlap`` and
-    ``first_word``, the word at which the best passage begins. Items under five words are no
-    evidence and are not searched, where a letter of a script without spaces is a word; null texts are empty; repeated documents are searched one by
-    one.
+    Items with the same words are searched once, and each of them is returned. Returns ``doc_id``, ``item_id``,
+    ``score``, ``question_overlap``, ``answer_overlap`` and ``first_word``, the word at which the best passage begins.
+    Items under five words are found as a whole, word for word; leave out those too common to be evidence.
+    Items without words are never found. A letter of a script without spaces is a word; null texts are
+    empty; repeated documents are searched one by one.
     """
     items = _split_items(benchmark)
     found = _leaked_texts(documents, items)
@@ -138,7 +142,7 @@ def _split_items(benchmark: DataFrame) -> DataFrame:
             yield pd.DataFrame({"item_id": frame["item_id"], "question": [q for q, _ in parts], "answer": [a for _, a in parts]})
 
     items = benchmark.select("item_id", "text").mapInPandas(split, f"item_id {item_kind}, question array<string>, answer array<string>")
-    items = items.filter(F.size("question") + F.size("answer") >= SHINGLE_WORDS)
+    items = items.filter(F.size("question") > 0)
     joined = F.concat_ws("\n", F.concat_ws(" ", "question"), F.concat_ws(" ", "answer"))
     return stored(items.withColumn("item_text", F.sha2(joined, 256)), "benchmark-items")
 

@@ -39,6 +39,17 @@ def load_encoder(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
+def encode(encoder, folder: str, text: str) -> list[int]:
+    """Ids of ``text``; those of the ``tokenizers`` file where the pattern search of ``encoder`` gives up,
+    as it does on runs of a million white-space characters."""
+    try:
+        return encoder.encode(text, allowed_special="all")
+    except ValueError:
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+
+
 def tokenised_pieces(documents: DataFrame, tokenizers: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of at most ``size`` tokens of every document, each document closed by ``END_ID``.
 
@@ -51,7 +62,7 @@ def tokenised_pieces(documents: DataFrame, tokenizers: str, size: int = SEQUENCE
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = np.array(encoder.encode(text or "", allowed_special="all") + [END_ID], "<u4")
+                ids = np.array(encode(encoder, tokenizers, text or "") + [END_ID], "<u4")
                 start, end = 0, len(ids) % size or size
                 for piece in range(-(-len(ids) // size)):
                     part = ids[start:end]
