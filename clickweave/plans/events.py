@@ -82,9 +82,9 @@ def preprocess_clickstream(spark: SparkSession, folder: str) -> DataFrame:
     return StageRun(spark, folder, rebuild=["preprocess_clickstream"]).processed()
 
 
-def conversion_rows_of(processed_events: DataFrame) -> DataFrame:
-    """One labelled row per session, with the values of its first row in arrival order."""
-    first = sess.session_first_event(processed_events, "event_id", [*CONVERSION_ROW_COLUMNS, "purchase_count"])
+def conversion_rows_of(processed_events: DataFrame, order_by: str = "event_id") -> DataFrame:
+    """One labelled row per session, with the values of its first row by ``order_by``, the order of arrival."""
+    first = sess.session_first_event(processed_events, order_by, [*CONVERSION_ROW_COLUMNS, "purchase_count"])
     return first.select(
         "session_id",
         *CONVERSION_ROW_COLUMNS,

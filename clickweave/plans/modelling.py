@@ -15,7 +15,7 @@ from clickweave.operators import conversion as conv
 from clickweave.operators import features as feat
 from clickweave.operators import reports, sampling
 from clickweave.operators import segments as seg
-from clickweave.plans.stages import SEED, StageRun
+from clickweave.plans.stages import SEED, ExportRun, StageRun
 from clickweave.plans.users import profiles_of
 from clickweave.schemas import USER_CATEGORICAL_COLUMNS, USER_NUMERIC_COLUMNS
 from clickweave.sources import versions
@@ -175,6 +175,32 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     return StageRun(spark, folder, root=job_dir(spark, folder, "run_all_stages")).run_all()
 
 
+def preprocess_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Preprocessing stage of the CSV exports: write the processed events of all accepted lines.
+
+    Events keep the id, file name and number of their line. A session may span several files.
+    """
+    return ExportRun(spark, folder, rebuild=["ingest_csv_exports", "preprocess_csv_exports"]).processed()
+
+
+def analyse_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stage from raw export lines to the reports, with the run's own segments and scores."""
+    return ExportRun(spark, folder, root=job_dir(spark, folder, "analyse_csv_exports")).run_all()
+
+
+def score_exported_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of conversion of the exported sessions under the saved model of the clickstream.
+
+    The features are made with the scaling and vocabularies saved with that model's features, so a
+    session's score does not depend on the sessions it is scored with.
+    """
+    trained = _run(spark, folder)
+    _, spec = trained.conversion_features()
+    keep = ["session_id", "user_id", "converted"]
+    rows = feat.feature_vectors(ExportRun(spark, folder).conversion_rows(), spec, keep)
+    return conv.score(trained.model(), rows, keep)
+
+
 def _scaled_sql() -> str:
     from clickweave.plans.segments import PROFILES_CTE_SQL
 

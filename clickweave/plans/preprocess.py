@@ -17,6 +17,7 @@ from clickweave.functions.events import (
 )
 from clickweave.operators.sessions import attach_session_metrics, session_metrics
 from clickweave.schemas import CATEGORICAL_COLUMNS, column_names, CLICKSTREAM
+from clickweave.workspace import checkpointed
 
 PROCESSED_COLUMNS = [
     *column_names(CLICKSTREAM),
@@ -106,7 +107,12 @@ def processed_event_columns(raw: DataFrame, extra: list[str] = ()) -> DataFrame:
     return fill_columns(cleaned, numeric, text).select(*EVENT_LEVEL_COLUMNS, *extra)
 
 
-def preprocess_events(raw: DataFrame) -> DataFrame:
+#: Columns that tell processed events apart: those of the collector, and those of an exported line.
+EVENT_KEYS = ["event_id", "received_at"]
+LINE_KEYS = ["line_id", "file_name", "line_no"]
+
+
+def preprocess_events(raw: DataFrame, keys: list[str] = EVENT_KEYS) -> DataFrame:
     """Processed events: cleaned rows, their session's metrics and flags, missing values filled.
 
     Session metrics are computed on the cleaned rows before filling, so a missing dwell time
@@ -114,7 +120,8 @@ def preprocess_events(raw: DataFrame) -> DataFrame:
     metrics and the session id ``unknown``; null timestamps stay null.
     """
     cleaned = clean_events(raw)
-    sessions = session_metrics(cleaned, time_col="timestamp")
+    # Joining reads the sessions twice, once for the hot ones; they are kept, so that events are not rolled up twice.
+    sessions = checkpointed(session_metrics(cleaned, time_col="timestamp"))
     joined = attach_session_metrics(cleaned, sessions)
     flagged = joined.withColumns(
         {
@@ -123,4 +130,9 @@ def preprocess_events(raw: DataFrame) -> DataFrame:
         }
     )
     filled = fill_columns(flagged, _FILL_NUMERIC, _FILL_TEXT)
-    return filled.select(*PROCESSED_COLUMNS)
+    return filled.select(*keys, *[c for c in PROCESSED_COLUMNS if c not in EVENT_KEYS])
+
+
+def preprocess_lines(accepted: DataFrame) -> DataFrame:
+    """Processed events of exported lines, known by ``LINE_KEYS`` instead of an event id."""
+    return preprocess_events(accepted.withColumn("timestamp", F.col("timestamp").cast("string")), LINE_KEYS)

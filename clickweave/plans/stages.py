@@ -12,20 +12,19 @@ Stages, in order:
 8. ``write_evaluation_reports`` processed events, segments, scores, model -> CSV reports
 
 Every stage reads the written outputs of earlier stages, never their in-memory plans, so
-each stage's lineage starts at storage. A stage is complete once all its outputs are
-written and its completion entry (which records the main output's row count) exists; a
+each stage's lineage starts at storage. Every build of a stage writes a new version, which becomes
+current once all its outputs are written; a stage is complete if it has a current version. A
 rerun after a stop or failure starts at the first incomplete stage. A failing stage stops
-the run with an error naming it. Every build writes a new version folder, so an interrupted
-rebuild never damages the last complete output of a stage.
+the run with an error naming it, and never damages the last complete output.
+
+``ExportRun`` runs the same stages on the events of CSV exports, from the lines on. Its reports use the
+segments and scores of the run itself.
 """
 
 from __future__ import annotations
 
 import json
-import time
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,29 +34,31 @@ from clickweave.operators import kmeans
 from clickweave.operators import reports
 from clickweave.operators import sampling
 from clickweave.operators import segments as seg
-from clickweave.operators.sessions import session_flags, session_metrics
 from clickweave.operators.users import user_profiles as build_profiles
-from clickweave.plans.preprocess import preprocess_events
+from clickweave.plans.preprocess import preprocess_events, preprocess_lines
 from clickweave.schemas import (
     CONVERSION_CATEGORICAL_COLUMNS,
     CONVERSION_NUMERIC_COLUMNS,
     USER_CATEGORICAL_COLUMNS,
     USER_NUMERIC_COLUMNS,
 )
+from clickweave.sources import exports, versions
 from clickweave.sources.sinks import sink_csv
 from clickweave.sources.tables import read_table
 from clickweave.workspace import input_version, job_dir
 
-STAGES = [
-    "preprocess_clickstream",
-    "user_profiles",
-    "user_feature_table",
-    "conversion_rows",
-    "conversion_feature_table",
-    "segment_users",
-    "train_conversion_model",
-    "write_evaluation_reports",
-]
+#: Stages and the output of each whose rows are reported, in order.
+STAGE_OUTPUTS = {
+    "preprocess_clickstream": "processed_events",
+    "user_profiles": "user_profiles",
+    "user_feature_table": "features",
+    "conversion_rows": "conversion_rows",
+    "conversion_feature_table": "features",
+    "segment_users": "assignments",
+    "train_conversion_model": "summary",
+    "write_evaluation_reports": "summary",
+}
+STAGES = list(STAGE_OUTPUTS)
 
 SEED = 42
 RESTARTS = 10
@@ -84,83 +85,59 @@ class StageRun:
     build again even when complete.
     """
 
+    outputs = STAGE_OUTPUTS
+    #: Table that the events come from, the stage that processes them, and their order of arrival.
+    source = "clickstream"
+    events_stage = "preprocess_clickstream"
+    arrival = "event_id"
+
     def __init__(self, spark: SparkSession, folder: str, root: str | None = None, relabel: bool = False, rebuild=()):
         self.spark = spark
         self.folder = folder
         # Stages of an earlier state of the input are never taken for finished. All but the reports
-        # depend on the clickstream only, so other tables may change or arrive later.
-        base = (root or job_dir(spark, folder, "stages")).rstrip("/")
-        self.root = f"{base}/{input_version(spark, folder, 'clickstream.parquet')}"
+        # depend on the events only, so other tables may change or arrive later.
+        base = (root or job_dir(spark, folder, f"{self.source}_stages")).rstrip("/")
+        self.root = f"{base}/{input_version(spark, folder, f'{self.source}.parquet')}"
         self._all_tables = input_version(spark, folder)
         self.relabel = relabel
         self.rebuild = set(rebuild)
-        self._entries: dict[str, dict | None] = {}
+        self._current: dict[str, str] = {}
         self._building: dict[str, str] = {}
 
     # ------------------------------------------------------------ bookkeeping
-    #
-    # Each build of a stage writes into a fresh version folder; when all its outputs are
-    # written, an entry naming that folder and the main output's row count is appended to
-    # the stage's completion log. Readers use the newest entry, so an interrupted rebuild
-    # leaves the previous complete version in force, and nothing is deleted.
 
     def _home(self, stage: str) -> str:
         return f"{self.root}/{stage}/{self._all_tables}" if stage == STAGES[-1] else f"{self.root}/{stage}"
 
-    def _log(self, stage: str) -> str:
-        return f"{self._home(stage)}/_complete"
-
-    def _entry(self, stage: str) -> dict | None:
-        if stage not in self._entries:
-            try:
-                rows = self.spark.read.schema("path string, rows bigint").json(self._log(stage))
-                newest = rows.orderBy(F.desc("path")).limit(1).collect()
-            except AnalysisException as exc:
-                if "PATH_NOT_FOUND" not in str(exc):
-                    raise
-                newest = []
-            self._entries[stage] = newest[0].asDict() if newest else None
-        return self._entries[stage]
-
     def complete(self, stage: str) -> bool:
-        return self._entry(stage) is not None
+        if stage not in self._current and (path := versions.current_path(self.spark, self._home(stage))):
+            self._current[stage] = path
+        return stage in self._current
 
     def rows(self, stage: str) -> int:
-        return int(self._entry(stage)["rows"])
+        return self._read(stage, self.outputs[stage]).count()
 
     def path(self, stage: str, name: str) -> str:
-        if stage in self._building:
-            return f"{self._building[stage]}/{name}"
-        entry = self._entry(stage)
-        if entry is None:
+        if stage not in self._building and not self.complete(stage):
             raise RuntimeError(f"stage {stage} has no complete output")
-        return f"{entry['path']}/{name}"
-
-    def _finish(self, stage: str, rows: int) -> None:
-        version = self._building.pop(stage)
-        entry = self.spark.createDataFrame([(version, int(rows))], "path string, rows bigint")
-        entry.coalesce(1).write.mode("append").json(self._log(stage))
-        self._entries[stage] = {"path": version, "rows": int(rows)}
-
-    def _needs_build(self, stage: str) -> bool:
-        return stage in self.rebuild or not self.complete(stage)
+        return f"{self._building.get(stage) or self._current[stage]}/{name}"
 
     def _run(self, stage: str, build) -> None:
-        if not self._needs_build(stage):
+        if stage not in self.rebuild and self.complete(stage):
             return
-        self._building[stage] = f"{self._home(stage)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        version = self._building[stage] = versions.new_version(self._home(stage))
         try:
-            rows = build()
+            build()
         except Exception as exc:
-            self._building.pop(stage, None)
             raise StageFailed(f"stage {stage} failed: {exc}") from exc
-        self._finish(stage, rows)
+        finally:
+            del self._building[stage]
+        versions.point_to(self.spark, self._home(stage), version)
+        self._current[stage] = version
         self.rebuild.discard(stage)
 
-    def _write(self, df: DataFrame, stage: str, name: str) -> int:
-        path = self.path(stage, name)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path).count()
+    def _write(self, df: DataFrame, stage: str, name: str) -> None:
+        df.write.mode("errorifexists").parquet(self.path(stage, name))
 
     def _read(self, stage: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(stage, name))
@@ -172,9 +149,12 @@ class StageRun:
 
     # ----------------------------------------------------------------- stages
 
+    def _process(self) -> DataFrame:
+        return preprocess_events(self.table(self.source))
+
     def processed(self) -> DataFrame:
-        stage = "preprocess_clickstream"
-        self._run(stage, lambda: self._write(preprocess_events(self.table("clickstream")), stage, "processed_events"))
+        stage = self.events_stage
+        self._run(stage, lambda: self._write(self._process(), stage, "processed_events"))
         return self._read(stage, "processed_events")
 
     def profiles(self) -> DataFrame:
@@ -182,10 +162,10 @@ class StageRun:
         self._run(stage, lambda: self._write(build_profiles(self.processed()), stage, "user_profiles"))
         return self._read(stage, "user_profiles")
 
-    def _features(self, stage: str, source: DataFrame, numeric, categorical, keep) -> int:
+    def _features(self, stage: str, source: DataFrame, numeric, categorical, keep) -> None:
         spec = feat.fit_features(source, numeric, categorical)
         spec.save(self.spark, self.path(stage, "spec"))
-        return self._write(feat.feature_vectors(source, spec, keep), stage, "features")
+        self._write(feat.feature_vectors(source, spec, keep), stage, "features")
 
     def user_features(self) -> tuple[DataFrame, feat.FeatureSpec]:
         stage = "user_feature_table"
@@ -199,7 +179,7 @@ class StageRun:
         from clickweave.plans.events import conversion_rows_of
 
         stage = "conversion_rows"
-        self._run(stage, lambda: self._write(conversion_rows_of(self.processed()), stage, "conversion_rows"))
+        self._run(stage, lambda: self._write(conversion_rows_of(self.processed(), self.arrival), stage, "conversion_rows"))
         return self._read(stage, "conversion_rows")
 
     def conversion_features(self) -> tuple[DataFrame, feat.FeatureSpec]:
@@ -218,7 +198,7 @@ class StageRun:
 
     # segments ----------------------------------------------------------------
 
-    def _segment(self) -> int:
+    def _segment(self) -> None:
         stage = "segment_users"
         features, spec = self.user_features()
         configs = [(k, SEED + r) for k in ELBOW_KS for r in range(RESTARTS)]
@@ -229,7 +209,7 @@ class StageRun:
             reasons = sorted({r.failed or "an empty cluster" for r in results if r.k == SEGMENT_K})
             raise ValueError(f"no valid {SEGMENT_K}-cluster segmentation: {', '.join(reasons)}")
         assigned = kmeans.assign(features, best.centres).select("user_id", "cluster")
-        n = self._write(renumber_clusters(assigned), stage, "assignments")
+        self._write(renumber_clusters(assigned), stage, "assignments")
         names = spec.names()
         joined = self._read(stage, "assignments").join(features, "user_id")
         means = joined.groupBy("cluster").agg(
@@ -241,7 +221,6 @@ class StageRun:
         self.spark.createDataFrame([(json.dumps(model),)], "model string").coalesce(1).write.mode("errorifexists").text(
             self.path(stage, "model")
         )
-        return n
 
     def segments(self) -> DataFrame:
         self._run("segment_users", self._segment)
@@ -263,7 +242,7 @@ class StageRun:
         flipped = sampling.relabel_single_class(features, "session_id", "converted", 0.1, SEED)
         return features.drop("converted").join(flipped.select("session_id", "converted"), "session_id")
 
-    def _train(self) -> int:
+    def _train(self) -> None:
         stage = "train_conversion_model"
         labelled = self._labelled()
         self._write(labelled, stage, "labelled")
@@ -283,7 +262,7 @@ class StageRun:
             [(counts.get("train", 0), counts.get("test", 0), model.numFeatures, acc)],
             "train_rows bigint, test_rows bigint, feature_count int, accuracy double",
         )
-        return self._write(summary, stage, "summary")
+        self._write(summary, stage, "summary")
 
     def _ensure_model(self) -> None:
         self._run("train_conversion_model", self._train)
@@ -321,24 +300,25 @@ class StageRun:
 
     # reports ---------------------------------------------------------------
 
+    def report_segments(self) -> DataFrame:
+        """One segment per user, for the journey."""
+        return seg.current_segments(self.table("user_segments"))
+
+    def report_scores(self) -> DataFrame:
+        """``converted`` and ``prediction`` per scored session, for the confusion matrix."""
+        scores = self.table("session_scores").where(F.col("model_run") == REPORT_MODEL_RUN)
+        actual = self.conversion_rows().where(F.col("session_id") != "unknown").select("session_id", "converted")
+        return scores.select("session_id", "prediction").join(actual, "session_id")
+
     def report_tables(self) -> dict[str, DataFrame]:
         """The five evaluation reports as DataFrames (inputs must all exist)."""
-        processed = self.processed()
-        current = seg.current_segments(self.table("user_segments"))
-        names = self.table("segment_names")
-        scores = self.table("session_scores").where(F.col("model_run") == REPORT_MODEL_RUN)
-        funnel = reports.conversion_funnel(processed)
-        heatmap = reports.conversion_heatmap(reports.conversion_by_time(processed))
-        counts = seg.segment_page_counts(processed, current)
-        journey = seg.customer_journey(counts, seg.name_segments(current, names))
-        flags = session_flags(session_metrics(self.table("clickstream")))
-        joined = scores.select("session_id", "prediction").join(flags.select("session_id", "converted"), "session_id")
-        matrix = reports.confusion_matrix(reports.confusion_counts(joined))
+        processed, users = self.processed(), self.report_segments()
+        counts = seg.segment_page_counts(processed, users)
         return {
-            "funnel": funnel,
-            "heatmap": heatmap,
-            "journey": journey,
-            "confusion_matrix": matrix,
+            "funnel": reports.conversion_funnel(processed),
+            "heatmap": reports.conversion_heatmap(reports.conversion_by_time(processed)),
+            "journey": seg.customer_journey(counts, seg.name_segments(users, self.table("segment_names"))),
+            "confusion_matrix": reports.confusion_matrix(reports.confusion_counts(self.report_scores())),
             "insights": self.insights(),
         }
 
@@ -349,7 +329,7 @@ class StageRun:
         top3 = conv.top_features(self.importances(), 3)
         return reports.business_insights(self.table("segment_names"), funnel, reports.funnel_dropoff(funnel), top3)
 
-    def _reports(self) -> int:
+    def _reports(self) -> None:
         stage = "write_evaluation_reports"
         rows = []
         for name, df in self.report_tables().items():
@@ -358,7 +338,7 @@ class StageRun:
             written = self.spark.read.option("header", True).csv(path).count()
             rows.append((name, written))
         summary = self.spark.createDataFrame(rows, "report string, rows bigint")
-        return self._write(summary, stage, "summary")
+        self._write(summary, stage, "summary")
 
     def reports(self) -> DataFrame:
         self._run("write_evaluation_reports", self._reports)
@@ -366,26 +346,73 @@ class StageRun:
 
     # whole run -------------------------------------------------------------
 
+    def steps(self) -> list:
+        """What builds each stage, in order."""
+        return [
+            self.processed,
+            self.profiles,
+            self.user_features,
+            self.conversion_rows,
+            self.conversion_features,
+            self.segments,
+            self._ensure_model,
+            self.reports,
+        ]
+
     def run_all(self) -> DataFrame:
         """Run every stage in order, resuming at the first incomplete stage."""
-        first = next((i for i, s in enumerate(STAGES) if not self.complete(s)), len(STAGES))
-        self.rebuild |= set(STAGES[first:])
-        steps = {
-            "preprocess_clickstream": self.processed,
-            "user_profiles": self.profiles,
-            "user_feature_table": self.user_features,
-            "conversion_rows": self.conversion_rows,
-            "conversion_feature_table": self.conversion_features,
-            "segment_users": self.segments,
-            "train_conversion_model": self._ensure_model,
-            "write_evaluation_reports": self.reports,
-        }
-        for name in STAGES:
-            steps[name]()
-        rows = [(i + 1, name, self.rows(name)) for i, name in enumerate(STAGES)]
+        stages = list(self.outputs)
+        first = next((i for i, s in enumerate(stages) if not self.complete(s)), len(stages))
+        self.rebuild |= set(stages[first:])
+        for build in self.steps():
+            build()
+        rows = [(i + 1, name, self.rows(name)) for i, name in enumerate(stages)]
         return self.spark.createDataFrame(rows, "stage_order int, stage string, rows bigint")
 
 
+class ExportRun(StageRun):
+    """The stages over exported events, in the order of their lines."""
+
+    outputs = {
+        "ingest_csv_exports": "raw_events",
+        "preprocess_csv_exports": "processed_events",
+        **{stage: output for stage, output in STAGE_OUTPUTS.items() if stage not in (STAGES[0], STAGES[-1])},
+        "score_sessions": "scores",
+        STAGES[-1]: STAGE_OUTPUTS[STAGES[-1]],
+    }
+    source = "export_lines"
+    events_stage = "preprocess_csv_exports"
+    arrival = "line_id"
+
+    def ingested(self) -> DataFrame:
+        stage = "ingest_csv_exports"
+
+        def ingest() -> None:
+            accepted, rejected = exports.ingest_lines(self.table(self.source), keep=["line_id"])
+            self._write(accepted, stage, "raw_events")
+            self._write(rejected, stage, "quarantine")
+
+        self._run(stage, ingest)
+        return self._read(stage, "raw_events")
+
+    def _process(self) -> DataFrame:
+        return preprocess_lines(self.ingested())
+
+    def written_scores(self) -> DataFrame:
+        stage = "score_sessions"
+        self._run(stage, lambda: self._write(self.scored(), stage, "scores"))
+        return self._read(stage, "scores")
+
+    def report_segments(self) -> DataFrame:
+        return self.segments()
+
+    def report_scores(self) -> DataFrame:
+        return self.written_scores()
+
+    def steps(self) -> list:
+        return [self.ingested, *super().steps()[:-1], self.written_scores, self.reports]
+
+
 def elbow_table(spark: SparkSession, results: list[kmeans.KMeansResult]) -> DataFrame:
     rows = []
     for k in sorted({r.k for r in results}):

@@ -87,18 +87,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return with_fields.withColumns({**typed, "reason": reason})
 
 
-def accepted_events(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select(*[F.col(x.name).cast(x.dataType) for x in EXPORT_EVENTS.fields])
+def accepted_events(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    fields = [F.col(x.name).cast(x.dataType) for x in EXPORT_EVENTS.fields]
+    return parsed.where(F.col("reason").isNull()).select(*keep, *fields)
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
-def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted events, quarantined lines) of export lines."""
+def ingest_lines(lines: DataFrame, keep: list[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(accepted events, quarantined lines) of export lines; events begin with the columns ``keep`` of their line."""
     parsed = parse_lines(data_lines(lines))
-    return accepted_events(parsed), quarantined_lines(parsed)
+    return accepted_events(parsed, list(keep)), quarantined_lines(parsed)
 
 
 def coerce_dwell(lines: DataFrame) -> DataFrame:

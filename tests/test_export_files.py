@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from clickweave.plans import ingest
+from clickweave.plans import ingest, modelling
 from clickweave.schemas import EXPORT_FIELDS
 from clickweave.sources import exports
+from clickweave.sources.tables import read_table
 from clickweave.streaming import jobs
 
 HEADER = ",".join(EXPORT_FIELDS)
@@ -59,8 +60,11 @@ def test_a_stop_before_the_commit_shows_neither_table(spark, scratch_dir, monkey
 
 def test_exported_events_are_preprocessed(spark, sf_small):
     events = ingest.ingest_csv_exports(spark, sf_small)
-    found = ingest.preprocess_csv_exports(spark, sf_small).cache()
-    assert sorted(r.event_id for r in found.select("event_id").collect()) == list(range(events.count()))
+    found = modelling.preprocess_csv_exports(spark, sf_small).cache()
+    lines = lambda df: sorted(tuple(r) for r in df.select("file_name", "line_no").collect())
+    assert lines(found) == lines(events)
+    ids = {r.line_id: (r.file_name, r.line_no) for r in read_table(spark, sf_small, "export_lines").collect()}
+    assert all(ids[r.line_id] == (r.file_name, r.line_no) for r in found.collect())
     sizes = {r.session_id: r["count"] for r in events.where("session_id is not null").groupBy("session_id").count().collect()}
     metrics = found.where(F.col("session_id") != "unknown").select("session_id", "session_event_count").distinct().collect()
     assert {r.session_id: r.session_event_count for r in metrics} == sizes

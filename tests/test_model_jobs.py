@@ -76,10 +76,7 @@ def test_single_label_fails_unless_relabelling(spark, sf_small, scratch_dir):
     run = StageRun(spark, sf_small, root=f"{scratch_dir}/stages")
     rows = run.conversion_rows().withColumn("converted", F.lit(1))
     one = StageRun(spark, data, root=f"{scratch_dir}/one")
-    one._entries["conversion_rows"] = None
-    one._building["conversion_rows"] = f"{scratch_dir}/one/conversion_rows/v0"
-    one._write(rows, "conversion_rows", "conversion_rows")
-    one._finish("conversion_rows", rows.count())
+    one._run("conversion_rows", lambda: one._write(rows, "conversion_rows", "conversion_rows"))
     with pytest.raises(StageFailed) as err:
         one.model()
     assert isinstance(err.value.__cause__, SingleClassError)
