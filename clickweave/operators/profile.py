@@ -161,18 +161,19 @@ def device_share(df: DataFrame) -> DataFrame:
 def preview(df: DataFrame, n: int = 5, order_by: str = "event_id") -> DataFrame:
     """The rows of the ``n`` smallest distinct ``order_by`` values, one row per value, ranked.
 
-    Copies of a row share its ``order_by`` value. Each value is the least one above the last, a
-    filtered minimum per value, so the table is never shuffled; the matching rows are then fetched
-    with a filter on at most ``n`` values.
+    Copies of a row share its ``order_by`` value. One pass takes the first rows, with room for copies;
+    only if copies fill that room does another pass go on behind them.
     """
-    found: list = []
+    found: dict = {}
+    room = 20 * n
+    order = [order_by, *[c for c in df.columns if c != order_by]]
     while len(found) < n:
-        rest = df.where(F.col(order_by) > found[-1]) if found else df
-        least = rest.agg(F.min(order_by)).first()[0]
-        if least is None:
+        rest = df.where(F.col(order_by) > max(found) if found else F.col(order_by).isNotNull())
+        rows = rest.orderBy(*order).limit(room).collect()
+        for row in rows:
+            found.setdefault(row[order_by], row)
+        if len(rows) < room:
             break
-        found.append(least)
-    rank = F.array_position(F.array(*[F.lit(v) for v in found]), F.col(order_by)).cast("int") if found else F.lit(None).cast("int")
-    picked = df.where(F.col(order_by).isin(found)).withColumn("rank", rank)
-    one = picked.groupBy("rank").agg(F.min(F.struct(*[F.col(c) for c in df.columns])).alias("__row"))
-    return one.select("rank", *[F.col(f"__row.{c}").alias(c) for c in df.columns])
+    first = [(rank, *found[value]) for rank, value in enumerate(sorted(found)[:n], 1)]
+    schema = T.StructType([T.StructField("rank", T.IntegerType()), *df.schema.fields])
+    return df.sparkSession.createDataFrame(first, schema)

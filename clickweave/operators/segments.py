@@ -8,6 +8,8 @@ from pyspark.sql.window import Window
 
 from clickweave.functions.events import epoch_micros
 from clickweave.operators.joins import hot_keys_of, skew_safe_join
+from clickweave.operators.sessions import with_event_time
+from clickweave.operators.visits import hour_of
 from clickweave.schemas import USER_NUMERIC_COLUMNS
 
 
@@ -96,6 +98,42 @@ def event_segments(events: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def segment_at_event_time(events: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Each event with the segment that its user had when it happened.
+
+    That is the user's latest assignment made at or before the event; among equal times the smallest
+    cluster counts. Assignments without a cluster are ignored. Events before any assignment, or without a user
+    or valid time, stay with nulls. Copies of an event count once.
+
+    Events and assignments are ordered together within each hour of a user, so a busy user is spread over many
+    tasks; every hour starts with the last assignment of the hours before it.
+    """
+    once = with_event_time(events).select("event_id", "user_id", "event_time").dropDuplicates(["event_id"])
+    placed = F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
+    happened = once.where(placed).withColumn("hour", hour_of("event_time"))
+    known = assignments.where(F.col("user_id").isNotNull() & F.col("assigned_at").isNotNull() & F.col("cluster").isNotNull())
+    changes = known.groupBy("user_id", "assigned_at").agg(F.min("cluster").alias("cluster")).select(
+        "user_id", hour_of("assigned_at").alias("hour"), F.struct("assigned_at", "cluster").alias("segment")
+    )
+    hours = changes.withColumn("busy", F.lit(False)).unionByName(
+        happened.select("user_id", "hour", F.lit(True).alias("busy")).distinct(), allowMissingColumns=True
+    ).groupBy("user_id", "hour").agg(F.max("segment").alias("segment"), F.bool_or("busy").alias("busy"))
+    earlier = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    starts = hours.withColumn("segment", F.last("segment", ignorenulls=True).over(earlier)).where("busy").drop("busy")
+    # Without a time, an hour's first segment sorts before all else; at equal times a change sorts before events.
+    moments = (
+        happened.withColumn("is_event", F.lit(True))
+        .unionByName(changes.withColumns({"event_time": F.col("segment.assigned_at"), "is_event": F.lit(False)}), allowMissingColumns=True)
+        .unionByName(starts.withColumn("is_event", F.lit(False)), allowMissingColumns=True)
+    )
+    so_far = Window.partitionBy("user_id", "hour").orderBy("event_time", "is_event").rowsBetween(Window.unboundedPreceding, 0)
+    tagged = moments.withColumn("segment", F.last("segment", ignorenulls=True).over(so_far)).where("is_event")
+    rest = once.where(~placed)
+    return tagged.select("event_id", "user_id", "event_time", "segment.cluster", "segment.assigned_at").unionByName(
+        rest, allowMissingColumns=True
+    )
+
+
 def segment_page_counts(events: DataFrame, current: DataFrame) -> DataFrame:
     """Events per (cluster, page category) for users with a current segment.
 

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.functions.events import clean_double
+from clickweave.operators.sessions import finalize_session_metrics, merge_partials, partial_session_aggs
 from clickweave.schemas import USER_NUMERIC_COLUMNS
+from clickweave.workspace import checkpointed
 
 
 def _metric_aggs():
@@ -80,18 +83,31 @@ _WEIGHTED = [
 ]
 
 
-def user_metrics_from_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """User metrics from cleaned events and session metrics, without joining metrics onto
-    every event.
+#: What a visit is: the rows of a user in a session with one device and one referrer.
+VISIT = ["user_id", "session_id", "device_type", "referrer"]
+
+
+def user_visits(events: DataFrame) -> DataFrame:
+    """Mergeable session metrics per ``VISIT`` of cleaned events: all that profiles need, from one pass over them.
+
+    Users, devices and referrers are filled with ``unknown``; a missing session stays null. The result is
+    checkpointed, since several roll-ups read it.
+    """
+    filled = events.withColumns({c: F.coalesce(F.col(c), F.lit("unknown")) for c in VISIT if c != "session_id"})
+    sums = partial_session_aggs(F.col("event_type"), clean_double("time_spent"), F.col("timestamp"))
+    return checkpointed(filled.groupBy(*VISIT).agg(*sums))
+
+
+def user_metrics_of_visits(visits: DataFrame) -> DataFrame:
+    """User metrics from ``user_visits``, without joining session metrics onto every event.
 
     A user's event-weighted mean of a session value is the sum, over the user's sessions, of
-    (the user's rows in that session x the value), divided by the user's rows. So events are
-    only counted per (user, session), a partial aggregate, and the session metrics are joined
-    to these counts. The result equals ``user_metrics`` of the processed events (users and sessions filled with
-    ``unknown``, rows without a session counting zero metrics).
+    (the user's rows in that session x the value), divided by the user's rows. So the session metrics
+    are joined to one row per user and session. The result equals ``user_metrics`` of the processed
+    events (rows without a session counting zero metrics).
     """
-    user = F.coalesce(F.col("user_id"), F.lit("unknown")).alias("user_id")
-    pairs = events.groupBy(user, F.col("session_id")).agg(F.count(F.lit(1)).alias("__n"))
+    sessions = finalize_session_metrics(merge_partials(visits.where(F.col("session_id").isNotNull())))
+    pairs = visits.groupBy("user_id", "session_id").agg(F.sum("session_event_count").alias("__n"))
     # Rows without a session match nothing; a per-user key spreads them over partitions.
     join_key = F.coalesce(F.col("session_id"), F.concat(F.lit("\u0000"), F.col("user_id")))
     values = sessions.select(
@@ -114,11 +130,14 @@ def user_metrics_from_sessions(events: DataFrame, sessions: DataFrame) -> DataFr
     )
 
 
-def user_profiles_from_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """``user_metrics_from_sessions`` with each user's most used device and referrer."""
-    user = F.coalesce(F.col("user_id"), F.lit("unknown")).alias("user_id")
-    modes = events.groupBy(user).agg(
-        F.mode(F.coalesce(F.col("device_type"), F.lit("unknown")), True).alias("most_used_device"),
-        F.mode(F.coalesce(F.col("referrer"), F.lit("unknown")), True).alias("most_common_referrer"),
-    )
-    return user_metrics_from_sessions(events, sessions).join(modes, "user_id").select(*PROFILE_COLUMNS)
+def _most_common(visits: DataFrame, column: str, name: str) -> DataFrame:
+    """Each user's most frequent value of ``column``; ties go to the first value."""
+    counts = visits.groupBy("user_id", column).agg(F.sum("session_event_count").alias("n"))
+    return counts.groupBy("user_id").agg(F.min_by(column, F.struct(-F.col("n"), F.col(column))).alias(name))
+
+
+def user_profiles_of_visits(visits: DataFrame) -> DataFrame:
+    """``user_metrics_of_visits`` with each user's most used device and referrer."""
+    device = _most_common(visits, "device_type", "most_used_device")
+    referrer = _most_common(visits, "referrer", "most_common_referrer")
+    return user_metrics_of_visits(visits).join(device, "user_id").join(referrer, "user_id").select(*PROFILE_COLUMNS)

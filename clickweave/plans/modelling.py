@@ -20,7 +20,7 @@ from clickweave.plans.users import profiles_of
 from clickweave.schemas import USER_CATEGORICAL_COLUMNS, USER_NUMERIC_COLUMNS
 from clickweave.sources import versions
 from clickweave.sources.sinks import publish_report
-from clickweave.workspace import job_dir
+from clickweave.workspace import checkpointed, job_dir
 
 
 def _run(spark: SparkSession, folder: str, *rebuild: str) -> StageRun:
@@ -32,14 +32,14 @@ def _run(spark: SparkSession, folder: str, *rebuild: str) -> StageRun:
 
 def standard_scale_user_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The nine numeric profile columns z-scored with the population standard deviation."""
-    profiles = profiles_of(spark, folder)
+    profiles = checkpointed(profiles_of(spark, folder))  # read to fit and to apply
     spec = feat.fit_features(profiles, USER_NUMERIC_COLUMNS)
     return feat.scaled_columns(profiles, spec, "user_id")
 
 
 def one_hot_categoricals(spark: SparkSession, folder: str) -> DataFrame:
     """One indicator row per user and vocabulary entry of modal device and referrer."""
-    profiles = profiles_of(spark, folder)
+    profiles = checkpointed(profiles_of(spark, folder))  # read to fit and to apply
     spec = feat.fit_features(profiles, [], USER_CATEGORICAL_COLUMNS)
     return feat.one_hot_long(profiles, spec, "user_id")
 

@@ -14,11 +14,12 @@ from clickweave.functions.events import clean_double, parse_event_time
 from clickweave.operators import profile
 from clickweave.plans.common import clickstream, output_dir
 from clickweave.sources.sinks import publish_parquet
+from clickweave.sources.tables import scan_parquet, table_path
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count, column count and each column's position, name and type."""
-    return profile.table_profile(clickstream(spark, folder))
+    """Row count, column count and each column's position, name and type, as the table is stored."""
+    return profile.table_profile(scan_parquet(spark, table_path(folder, "clickstream")))
 
 
 def describe_time_spent(spark: SparkSession, folder: str) -> DataFrame:

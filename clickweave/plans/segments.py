@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.operators import segments as seg
-from clickweave.plans.common import output_dir, processed_events_only, segment_names, user_segments
-from clickweave.plans.events import PROCESSED_CTE_SQL
+from clickweave.plans.common import clickstream, output_dir, processed_events_only, segment_names, user_segments
+from clickweave.plans.events import EVENT_TIME_SQL, PROCESSED_CTE_SQL
 from clickweave.plans.users import MODES_CTE_SQL, USER_METRICS_SELECT_SQL, profiles_of, user_metrics
 from clickweave.schemas import USER_SEGMENTS
 from clickweave.sources import versions
@@ -49,6 +49,11 @@ def page_counts_of(spark: SparkSession, folder: str) -> DataFrame:
     return seg.segment_page_counts(processed_events_only(spark, folder), current_of(spark, folder))
 
 
+def segment_at_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event with the segment its user had at the time, so that later reassignments do not rewrite history."""
+    return seg.segment_at_event_time(clickstream(spark, folder), user_segments(spark, folder))
+
+
 def segment_page_counts(spark: SparkSession, folder: str) -> DataFrame:
     return page_counts_of(spark, folder)
 
@@ -150,3 +155,10 @@ prev AS (SELECT DISTINCT ON (a.user_id) a.user_id, a.cluster FROM a JOIN cur ON
 SELECT prev.cluster AS previous_cluster, cur.cluster AS current_cluster, count(*) AS users
 FROM prev JOIN cur ON prev.user_id = cur.user_id GROUP BY 1, 2
 """
+
+SEGMENT_AT_EVENT_TIME_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (event_id) event_id, user_id, {EVENT_TIME_SQL} AS event_time FROM clickstream),
+a AS (SELECT user_id, assigned_at, min(cluster) AS cluster FROM user_segments WHERE cluster IS NOT NULL GROUP BY 1, 2)
+SELECT e.event_id, e.user_id, e.event_time, a.cluster, a.assigned_at
+FROM e ASOF LEFT JOIN a ON e.user_id = a.user_id AND e.event_time >= a.assigned_at
+"""

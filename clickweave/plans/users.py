@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.operators import users
-from clickweave.operators.sessions import session_metrics
 from clickweave.plans.common import clickstream, processed_events_only
 from clickweave.plans.preprocess import clean_events
 from clickweave.plans.events import PROCESSED_CTE_SQL
 
 
 def user_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    cleaned = clean_events(clickstream(spark, folder))
-    return users.user_metrics_from_sessions(cleaned, session_metrics(cleaned, time_col="timestamp"))
+    return users.user_metrics_of_visits(users.user_visits(clean_events(clickstream(spark, folder))))
 
 
 def user_modal_device_referrer(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,10 +19,8 @@ def user_modal_device_referrer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profiles_of(spark: SparkSession, folder: str) -> DataFrame:
-    """User profiles straight from the raw clickstream: session metrics are joined to
-    per-(user, session) counts instead of to every event."""
-    cleaned = clean_events(clickstream(spark, folder))
-    return users.user_profiles_from_sessions(cleaned, session_metrics(cleaned, time_col="timestamp"))
+    """User profiles straight from the raw clickstream, which is read once."""
+    return users.user_profiles_of_visits(users.user_visits(clean_events(clickstream(spark, folder))))
 
 
 def approx_user_session_counts(spark: SparkSession, folder: str) -> DataFrame:

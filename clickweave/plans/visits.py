@@ -31,6 +31,41 @@ def session_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
     return summaries[0].unionByName(summaries[1])
 
 
+def ordered_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many sessions pass from page view through click and add to cart to purchase, in that order."""
+    return visits.ordered_funnel(clickstream(spark, folder))
+
+
+def inactivity_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of each user for events whose session id is missing or unreliable."""
+    return visits.inactivity_sessions(clickstream(spark, folder))
+
+
+ORDERED_FUNNEL_SQL = f"""
+WITH {CLEAN_CTE_SQL},
+e AS (SELECT session_id, event_type AS et, (ts, event_id) AS k FROM c WHERE session_id IS NOT NULL AND ts IS NOT NULL),
+a AS (SELECT session_id, min(k) AS k FROM e WHERE et = 'page_view' GROUP BY 1),
+b AS (SELECT e.session_id, min(e.k) AS k FROM e JOIN a USING (session_id) WHERE et = 'click' AND e.k > a.k GROUP BY 1),
+d AS (SELECT e.session_id, min(e.k) AS k FROM e JOIN b USING (session_id) WHERE et = 'add_to_cart' AND e.k > b.k GROUP BY 1),
+p AS (SELECT e.session_id, min(e.k) AS k FROM e JOIN d USING (session_id) WHERE et = 'purchase' AND e.k > d.k GROUP BY 1),
+n AS (SELECT 1 AS stage_order, 'Page Views' AS stage, (SELECT count(*) FROM a) AS sessions
+      UNION ALL SELECT 2, 'Clicks', (SELECT count(*) FROM b)
+      UNION ALL SELECT 3, 'Add to Cart', (SELECT count(*) FROM d)
+      UNION ALL SELECT 4, 'Purchase', (SELECT count(*) FROM p))
+SELECT *, 100.0 * sessions / nullif((SELECT count(*) FROM a), 0) AS conversion_rate FROM n
+"""
+
+INACTIVITY_SESSIONS_SQL = f"""
+WITH {CLEAN_CTE_SQL},
+e AS (SELECT DISTINCT ON (event_id) user_id, ts, event_type FROM c WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+o AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) >= INTERVAL 30 MINUTE, true) AS opens FROM e),
+v AS (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM o)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 60000000.0 AS duration_minutes
+FROM v GROUP BY user_id, visit
+"""
+
 PAGE_TRANSITIONS_SQL = f"""
 WITH {CLEAN_CTE_SQL},
 e AS (SELECT DISTINCT event_id, session_id, ts, coalesce(page_category, 'unknown') AS a

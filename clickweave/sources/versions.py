@@ -45,6 +45,19 @@ def point_to(spark: SparkSession, root: str, version: str) -> None:
     spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("append").json(f"{root}/{POINTER}")
 
 
+def commit_batch(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
+    """Make ``attempt``, written below ``root`` beforehand, the current one of a micro-batch."""
+    point_to(spark, root, f"{batch_id}/{attempt}")
+
+
+def committed_batches(spark: SparkSession, root: str) -> DataFrame:
+    """``batch`` and its current ``attempt`` for every committed micro-batch."""
+    entry = F.split("path", "/")
+    entries = spark.read.schema("path string").json(f"{root}/{POINTER}")
+    return entries.select(entry[0].cast("bigint").alias("batch"), entry[1].alias("attempt")).groupBy("batch").agg(
+        F.max("attempt").alias("attempt")
+    )
+
 
 def commit(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and make it current."""

@@ -33,6 +33,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clickweave.functions.events import instant_wall_time, lowercase, parse_event_time, wall_time_instant
 from clickweave.operators import sessions as sess
 from clickweave.operators.reports import conversion_funnel
+from clickweave.operators.visits import abandoned_carts
 from clickweave.schemas import CLICKSTREAM, SESSION_METRIC_COLUMNS
 from clickweave.sources import exports, versions
 
@@ -69,18 +70,13 @@ def _attempt_name() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
-    entry = spark.createDataFrame([(int(batch_id), attempt)], "batch bigint, attempt string")
-    entry.coalesce(1).write.mode("append").json(f"{root}/_commits")
-
-
 def _batch_writer(root: str, build):
     """``foreachBatch`` function writing ``build(batch)`` as a committed attempt of the batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = _attempt_name()
         build(batch).write.mode("errorifexists").parquet(f"{root}/batch={batch_id}/attempt={attempt}")
-        _commit(batch.sparkSession, root, batch_id, attempt)
+        versions.commit_batch(batch.sparkSession, root, batch_id, attempt)
 
     return write
 
@@ -92,13 +88,11 @@ def _read_batches(spark: SparkSession, root: str, schema: str, log: str | None =
     """
     try:
         data = spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(root)
-        commits = spark.read.schema("batch bigint, attempt string").json(f"{log or root}/_commits")
-        commits.limit(1).collect()
+        newest = versions.committed_batches(spark, log or root)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         return spark.createDataFrame([], f"{schema}, batch bigint")
-    newest = commits.groupBy("batch").agg(F.max("attempt").alias("attempt"))
     return data.join(newest, ["batch", "attempt"]).drop("attempt")
 
 
@@ -127,6 +121,19 @@ def ingest_events(
     return run_available(writer.option("path", sink), trigger)
 
 
+def deduplicated_events_stream(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None, trigger=None
+) -> StreamingQuery:
+    """Append every event once to the Parquet table at ``sink``, however late its copies arrive.
+
+    The ids seen so far are kept in the query's state, without a time limit. For long streams, keep that state on
+    disk: set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
+    """
+    stream = event_stream(spark, source, max_files_per_trigger).dropDuplicates(["event_id"])
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    return run_available(writer.option("path", sink), trigger)
+
+
 def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
     """The landed table; the file sink's log lists only committed files."""
     cols = [f.name for f in CLICKSTREAM.fields] + ["event_time", "event_date"]
@@ -263,6 +270,33 @@ def current_hourly_conversions(spark: SparkSession, root: str) -> DataFrame:
     return latest.select("window_start", F.col("v.events").alias("events"), F.col("v.purchases").alias("purchases"))
 
 
+# --------------------------------------------------------- abandoned carts
+
+
+def _cart_events(batch: DataFrame) -> DataFrame:
+    """Carts filled and purchases made in a micro-batch, and a row without a session for its latest event time."""
+    timed = with_event_date(batch).select("session_id", "user_id", "event_id", "event_time", lowercase("event_type").alias("event_type"))
+    latest = timed.agg(F.max("event_time").alias("event_time"))
+    told = timed.where(F.col("session_id").isNotNull() & F.col("event_type").isin("add_to_cart", "purchase"))
+    return told.unionByName(latest, allowMissingColumns=True)
+
+
+def abandoned_carts_stream(
+    spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, trigger=None
+) -> StreamingQuery:
+    """Append the cart events of each micro-batch to ``root/events``; a late purchase still withdraws a cart."""
+    stream = event_stream(spark, source, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(_batch_writer(f"{root}/events", _cart_events))
+    return run_available(writer.option("checkpointLocation", f"{root}/checkpoint"), trigger)
+
+
+def current_abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Carts abandoned as of the latest event time seen so far."""
+    schema = "session_id string, user_id string, event_id bigint, event_time timestamp_ntz, event_type string"
+    events = _read_batches(spark, f"{root}/events", schema).drop("batch")
+    return abandoned_carts(events, events.agg(F.max("event_time")).scalar())
+
+
 # -------------------------------------------------------------- CSV exports
 
 
@@ -300,7 +334,7 @@ def csv_exports_stream(
         attempt = _attempt_name()
         accepted.write.mode("errorifexists").parquet(f"{root}/raw_events/batch={batch_id}/attempt={attempt}")
         rejected.write.mode("errorifexists").parquet(f"{root}/quarantine/batch={batch_id}/attempt={attempt}")
-        _commit(batch.sparkSession, root, batch_id, attempt)
+        versions.commit_batch(batch.sparkSession, root, batch_id, attempt)
 
     writer = files.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint")
     return run_available(writer, trigger)

@@ -8,9 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from clickweave.operators.conversion import score
+from clickweave.operators.features import feature_vectors
 from clickweave.plans import ingest, modelling
+from clickweave.plans.stages import ExportRun, StageRun
 from clickweave.schemas import EXPORT_FIELDS
-from clickweave.sources import exports
+from clickweave.sources import exports, versions
 from clickweave.sources.tables import read_table
 from clickweave.streaming import jobs
 
@@ -50,7 +53,7 @@ def test_a_stop_before_the_commit_shows_neither_table(spark, scratch_dir, monkey
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched:
-        patched.setattr(jobs, "_commit", stop)
+        patched.setattr(versions, "commit_batch", stop)
         with pytest.raises(StreamingQueryException):
             jobs.csv_exports_stream(spark, landing, root)
     assert [t.count() for t in jobs.ingested_exports(spark, root)] == [0, 0]
@@ -70,3 +73,30 @@ def test_exported_events_are_preprocessed(spark, sf_small):
     assert {r.session_id: r.session_event_count for r in metrics} == sizes
     times = lambda df: sorted(str(r.timestamp) for r in df.select("timestamp").collect())
     assert times(found) == times(events)
+
+
+def test_exported_sessions_are_scored_alone_as_together(spark, sf_small):
+    scored = {r.session_id: r for r in modelling.score_exported_sessions(spark, sf_small).collect()}
+    rows = ExportRun(spark, sf_small).conversion_rows()
+    assert {r.session_id: (r.user_id, r.converted) for r in rows.collect()} == {s: (r.user_id, r.converted) for s, r in scored.items()}
+    trained = StageRun(spark, sf_small)
+    _, spec = trained.conversion_features()
+    one = rows.limit(1).withColumn("referrer", F.lit("never seen"))
+    vector = feature_vectors(one, spec, ["session_id"]).first()["features"]
+    assert len(vector) == trained.model().numFeatures
+    assert sum(x for name, x in zip(spec.names(), vector) if name.startswith("referrer=")) == 0
+    some = rows.orderBy("session_id").limit(3)
+    again = score(trained.model(), feature_vectors(some, spec, ["session_id"]), ["session_id"]).collect()
+    assert all(r.probability == scored[r.session_id].probability and r.prediction == (r.probability > 0.5) for r in again)
+
+
+def test_exports_are_analysed_again_when_lines_arrive(spark, sf_mid, scratch_dir):
+    lines, names = (read_table(spark, sf_mid, t) for t in ("export_lines", "segment_names"))
+    names.write.parquet(f"{scratch_dir}/segment_names.parquet")
+    for part in (lines.where(F.crc32("file_name") % 2 == 0), lines):
+        part.write.mode("overwrite").parquet(f"{scratch_dir}/export_lines.parquet")
+        rows = {r.stage: r.rows for r in modelling.analyse_csv_exports(spark, scratch_dir).collect()}
+        assert rows["ingest_csv_exports"] == rows["preprocess_csv_exports"] == exports.ingest_lines(part)[0].count()
+        assert rows["user_profiles"] == rows["user_feature_table"] == rows["segment_users"]
+        assert rows["conversion_rows"] == rows["conversion_feature_table"]
+        assert rows["write_evaluation_reports"] == 5

@@ -174,13 +174,13 @@ def test_event_level_plan_equals_processed_columns(spark, raw, sf_small):
         assert full.exceptAll(light).count() == 0 and light.exceptAll(full).count() == 0
 
 
-def test_profiles_from_session_pairs_equal_per_event_profiles(spark, raw, sf_small):
+def test_profiles_from_visits_equal_per_event_profiles(spark, raw, sf_small):
     from clickweave.plans.preprocess import clean_events
     from clickweave.sources.tables import read_table
 
     for source in (raw, read_table(spark, sf_small, "clickstream")):
         cleaned = clean_events(source)
-        fast = {r.user_id: r for r in users.user_profiles_from_sessions(cleaned, sess.session_metrics(cleaned, "timestamp")).collect()}
+        fast = {r.user_id: r for r in users.user_profiles_of_visits(users.user_visits(cleaned)).collect()}
         slow = {r.user_id: r for r in users.user_profiles(preprocess_events(source)).collect()}
         assert fast.keys() == slow.keys()
         for u, s in slow.items():

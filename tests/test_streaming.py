@@ -133,3 +133,46 @@ def test_csv_export_stream_applies_each_file_once(spark, scratch_dir):
     assert sorted(accepted.collect()) == sorted(want_acc.collect())
     assert sorted(rejected.collect()) == sorted(want_rej.collect())
     assert accepted.count() == 2 and rejected.count() == 2
+
+
+def test_redelivered_events_are_dropped_across_restarts(spark, raw, scratch_dir):
+    landing, sink, cp = (os.path.join(scratch_dir, x) for x in ("landing", "sink", "cp"))
+    first, second = waves(raw)
+    land(first, landing, 2)
+    jobs.deduplicated_events_stream(spark, landing, sink, cp, max_files_per_trigger=1)
+    land(second.unionByName(first.limit(100)), landing, 2)
+    jobs.deduplicated_events_stream(spark, landing, sink, cp, max_files_per_trigger=1)
+    found = spark.read.parquet(sink)
+    assert found.count() == raw.select("event_id").distinct().count()
+    assert found.exceptAll(raw.dropDuplicates(["event_id"])).count() == 0
+
+
+def test_a_late_purchase_withdraws_an_abandoned_cart(spark, scratch_dir):
+    from clickweave.schemas import CLICKSTREAM
+
+    landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "carts")
+
+    def arrive(events):
+        # Made-up events: id, user, session, minute after ten, type.
+        rows = [(i, None, u, s, f"2026-03-02 {10 + m // 60}:{m % 60:02d}:00", "cart", "/cart", t, None, None, None, None, None) for i, u, s, m, t in events]
+        spark.createDataFrame(rows, CLICKSTREAM).coalesce(1).write.mode("append").parquet(landing)
+        jobs.abandoned_carts_stream(spark, landing, root, max_files_per_trigger=1)
+        return {r.session_id: (r.user_id, r.cart_time.strftime("%H:%M")) for r in jobs.current_abandoned_carts(spark, root).collect()}
+
+    filled = [(1, "u", "a", 0, "Add_To_Cart"), (2, None, "b", 5, "add_to_cart"), (3, "v", "c", 20, "add_to_cart")]
+    assert arrive(filled) == {}
+    assert arrive([(4, "w", "d", 35, "click")]) == {"a": ("u", "10:00"), "b": (None, "10:05")}
+    assert arrive([(5, "u", "a", 30, "purchase"), (6, "v", "c", 51, "purchase")]) == {"b": (None, "10:05"), "c": ("v", "10:20")}
+
+
+def test_streams_start_anew_when_their_table_is_replaced(spark, raw, scratch_dir):
+    from clickweave.plans import streams
+
+    table, half = os.path.join(scratch_dir, "clickstream.parquet"), waves(raw)[0].count()
+    queries = [streams.stream_ingest_clickstream, streams.stream_deduplicated_events, streams.stream_conversion_funnel]
+    waves(raw)[0].write.parquet(table)
+    before = [query(spark, scratch_dir).count() for query in queries]
+    raw.write.mode("overwrite").parquet(table)
+    after = [query(spark, scratch_dir).count() for query in queries]
+    assert before == [half, waves(raw)[0].select("event_id").distinct().count(), 4]
+    assert after == [raw.count(), raw.select("event_id").distinct().count(), 4]
