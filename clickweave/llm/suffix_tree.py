@@ -20,8 +20,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clickweave.llm.common import SPACES, stored, table
 
@@ -29,7 +31,7 @@ DEPTH = 5
 LEAST_SHARE = 1e-5
 END = ord("\n")
 #: Bytes of text that are worked on together, to count sequences and to list words, and the most texts among them.
-COUNTED_BYTES, LISTED_BYTES, SLICE_TEXTS = 1 << 21, 1 << 24, 1 << 16
+COUNTED_BYTES, LISTED_BYTES, SLICE_TEXTS = 1 << 21, 1 << 23, 1 << 16
 #: Different byte sequences that a task counts before it hands them to Spark.
 GRAMS_AT_ONCE = 1 << 21
 #: Symbols that are scored one after another; all stretches of this length in a slice advance together.
@@ -197,8 +199,12 @@ def score_symbols(tree: Tree, symbols: np.ndarray) -> np.ndarray:
     return scores.T.reshape(-1)[: len(symbols)]
 
 
-#: A row for each different word of a slice, with the places of the texts it occurs in, and one for each text.
-LISTED = "slice long, word string, places binary, learnt long, place int, held_out boolean, n_tokens long, score double"
+#: Rows of a slice: one for each different word (``code`` to ``learnt``), one for each text (``place`` on), and one that
+#: holds for all words, in order of their codes, how often they occur (``sizes``) and in which texts (``places``).
+LISTED = (
+    "slice long, code int, word string, learnt long, sizes binary, places binary, "
+    "place int, held_out boolean, n_tokens long, score double"
+)
 
 
 def list_words(documents: DataFrame, tree) -> DataFrame:
@@ -207,43 +213,40 @@ def list_words(documents: DataFrame, tree) -> DataFrame:
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(slices(batches, LISTED_BYTES), task):
+
+            def rows(n: int, **columns) -> pa.RecordBatch:
+                whole = {"slice": np.full(n, number), **columns}
+                return pa.RecordBatch.from_arrays([pa.array(whole[f.name], f.type) if f.name in whole else pa.nulls(n, f.type) for f in schema], schema=schema)
+
             words, size = words_of(batch["text"]), len(batch)
             symbols, starts = symbols_of(words)
             scores = np.add.reduceat(score_symbols(tree.value, symbols), starts, dtype=np.float64)
             lengths = words.value_lengths().to_numpy()
             coded = pc.dictionary_encode(words.flatten())
-            codes = np.concatenate((coded.indices.to_numpy(), np.full(size, len(coded.dictionary))))
-            texts = np.concatenate((np.repeat(np.arange(size), lengths), np.arange(size))).astype("<u2")
+            kinds = len(coded.dictionary) + 1  # the last one is the end of a text
+            codes = np.concatenate((coded.indices.to_numpy(), np.full(size, kinds - 1, np.int32)))
+            texts = np.concatenate((np.repeat(np.arange(size, dtype="<u2"), lengths), np.arange(size, dtype="<u2")))
             held_out = batch["held_out"].to_numpy(zero_copy_only=False)
-            each = np.bincount(codes, minlength=len(coded.dictionary) + 1)
-            places = texts[np.argsort(codes, kind="stable")]
-            offsets = np.concatenate(([0], np.cumsum(each) * 2)).astype(np.int32)
-            kinds = len(each)
-            yield pa.RecordBatch.from_pydict({
-                "slice": np.full(kinds, number),
-                "word": pa.concat_arrays([coded.dictionary.cast(pa.string()), pa.array(["\n"])]),
-                "places": pa.Array.from_buffers(pa.binary(), kinds, [None, pa.py_buffer(offsets), pa.py_buffer(places)]),
-                "learnt": np.bincount(codes, ~held_out[texts], kinds).astype(np.int64),
-                "place": pa.nulls(kinds, pa.int32()),
-                "held_out": pa.nulls(kinds, pa.bool_()),
-                "n_tokens": pa.nulls(kinds, pa.int64()),
-                "score": pa.nulls(kinds, pa.float64()),
-                "doc_id": pa.nulls(kinds, batch["doc_id"].type),
-            })
-            yield pa.RecordBatch.from_pydict({
-                "slice": np.full(size, number),
-                "word": pa.nulls(size, pa.string()),
-                "places": pa.nulls(size, pa.binary()),
-                "learnt": pa.nulls(size, pa.int64()),
-                "place": np.arange(size, dtype=np.int32),
-                "held_out": batch["held_out"],
-                "n_tokens": lengths.astype(np.int64) + 1,
-                "score": scores,
-                "doc_id": batch["doc_id"],
-            })
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text", "held_out").mapInArrow(listed, f"{LISTED}, doc_id {kind}")
+            yield rows(
+                kinds,
+                code=np.arange(kinds),
+                word=pa.concat_arrays([coded.dictionary, pa.array(["\n"])]),
+                learnt=np.bincount(codes[~held_out[texts]], minlength=kinds),
+            )
+            sizes = np.bincount(codes, minlength=kinds).astype("<i4")
+            yield rows(1, sizes=[sizes.tobytes()], places=[texts[np.argsort(codes, kind="stable")].tobytes()])
+            yield rows(
+                size,
+                place=np.arange(size),
+                held_out=batch["held_out"],
+                n_tokens=lengths.astype(np.int64) + 1,
+                score=scores,
+                doc_id=batch["doc_id"],
+            )
+
+    columns = f"{LISTED}, doc_id {documents.schema['doc_id'].dataType.simpleString()}"
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return documents.select("doc_id", "text", "held_out").mapInArrow(listed, columns)
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -259,19 +262,22 @@ def score_documents(documents: DataFrame) -> DataFrame:
     grams = stored(count_grams(documents.where(~F.col("held_out"))), "grams")
     tree = spark.sparkContext.broadcast(build_tree(frequent_contexts(grams).toArrow()))
     rows = stored(list_words(documents, tree), "words")
-    words = rows.where(F.col("word").isNotNull()).select("slice", "word", "places", "learnt")
-    vocabulary = words.groupBy("word").agg(F.sum("learnt").alias("n")).where("n > 0")
-    learnt, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    word = Window.partitionBy("word")
+    words = rows.where(F.col("word").isNotNull()).select(
+        "slice", "code", F.sum("learnt").over(word).alias("n"), (F.min("slice").over(word) == F.col("slice")).alias("first")
+    )
+    words = stored(words.where("n > 0"), "counts")
+    once = words.where("first").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)))
+    learnt, kinds = once.first()
     unit = np.log10(learnt + 0.5 * (kinds + 1))
 
     def summed(part: pa.Table) -> pa.Table:
         """Word scores of the texts of a slice."""
-        part = part.combine_chunks()
         texts = part.filter(pc.is_valid(part["place"])).sort_by("place")
-        listed = part.filter(pc.is_valid(part["places"]))
-        n = pc.fill_null(listed["n"], 0).to_numpy()
-        each = pc.binary_length(listed["places"]).to_numpy() // 2
-        places = np.frombuffer(b"".join(listed["places"].to_pylist()), "<u2")
+        whole, counted = (part.filter(pc.is_valid(part[column])) for column in ("places", "code"))
+        each, places = (np.frombuffer(whole[column][0].as_py(), kind) for column, kind in (("sizes", "<i4"), ("places", "<u2")))
+        n = np.zeros(len(each), np.int64)
+        n[counted["code"].to_numpy()] = counted["n"].to_numpy()
         known = np.bincount(places, np.repeat(n > 0, each), len(texts)).astype(np.int64)
         base = np.bincount(places, np.repeat(np.log10(n + 0.5) - unit, each), len(texts))
         return pa.table({
@@ -284,11 +290,10 @@ def score_documents(documents: DataFrame) -> DataFrame:
             "score": texts["score"],
         })
 
-    found = words.drop("learnt").join(vocabulary, "word", "left").drop("word")
-    texts = rows.where(F.col("word").isNull()).select("slice", "place", "doc_id", "held_out", "n_tokens", "score")
+    texts = rows.where(F.col("word").isNull()).drop("code", "word", "learnt")
     kind = documents.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return found.unionByName(texts, allowMissingColumns=True).groupBy("slice").applyInArrow(summed, columns)
+    return words.drop("first").unionByName(texts, allowMissingColumns=True).groupBy("slice").applyInArrow(summed, columns)
 
 
 def probability_of_documents(spark: SparkSession, folder: str) -> DataFrame:
