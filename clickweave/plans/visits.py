@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.operators import profile, visits
+from clickweave.operators import paths, profile, visits
 from clickweave.operators.sessions import session_metrics
 from clickweave.plans.common import clickstream
 from clickweave.plans.events import CLEAN_CTE_SQL
@@ -41,6 +41,11 @@ def inactivity_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return visits.inactivity_sessions(clickstream(spark, folder))
 
 
+def frequent_page_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The common ways through the shop: ordered page categories that at least 5% of the sessions share."""
+    return paths.frequent_page_sequences(clickstream(spark, folder))
+
+
 ORDERED_FUNNEL_SQL = f"""
 WITH {CLEAN_CTE_SQL},
 e AS (SELECT session_id, event_type AS et, (ts, event_id) AS k FROM c WHERE session_id IS NOT NULL AND ts IS NOT NULL),
