@@ -1,24 +1,25 @@
 """Quality classifier by co-training a text view and a metadata view.
 
-Two logistic regressions see different columns: one the measures of the text, one language,
-source and stored length. Over some rounds each scores all unlabelled documents and labels a
+Two logistic regressions see different columns: one the text, by its measures and by the words
+and word pairs in it that tell good from bad, one language, source and stored length. Over some rounds each scores all unlabelled documents and labels a
 sample of those it is sure of for the other one. Both are then calibrated on labelled documents that neither was fitted on, and
-the calibrated views are combined. Features, both views and their combination are built-in
-expressions, so all documents are scored in the tasks that read them.
+the calibrated views are combined. All documents are scored in the tasks that read them; only the search for the
+telling words needs Python there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.llm.common import SPACES, held, let, stored, table, without
-from clickweave.llm.logistic import fit_dense, sigmoid
+from clickweave.llm.logistic import fit_dense
 from clickweave.llm.quality_rules import CAPITALS, SYMBOLS
 
 #: Labelled documents used at most for the fit, in the order of a hash of their ids.
@@ -30,6 +31,57 @@ SURE = 0.95
 HANDED_ON = 1000
 KINDS = 32
 TEXT_FEATURES = 10
+#: Words and word pairs that the text view knows at most, of so many characters at most. Each is in
+#: so many of the labelled documents at least.
+TERMS = 1000
+TERM_CHARS = 60
+LEAST_DOCUMENTS = 5
+#: Characters whose words are held at once, to bound memory for very long texts.
+BLOCK = 1 << 20
+#: One in so many labelled documents is kept for the calibration.
+CALIBRATION = 5
+
+
+def terms_of(text: str | None) -> Iterator[set[str]]:
+    """Lower-cased words of ``text`` and pairs of neighbours, as sets that together hold all of them."""
+    text, at, words = text or "", 0, []
+    while at < len(text):
+        end = text.find(" ", at + BLOCK)
+        end = len(text) if end < 0 else end
+        words = [*words[-1:], *text[at:end].lower().split()]
+        yield {*words, *map(" ".join, zip(words, words[1:]))}
+        at = end
+
+
+def telling_terms(documents: DataFrame, known: DataFrame) -> tuple[str, ...]:
+    """Terms whose shares of good and of bad documents differ most; ``known`` has few enough rows to broadcast."""
+
+    def distinct(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for text, quality in zip(frame["text"], frame["quality"]):
+                found = [t for t in set().union(*terms_of(text)) if len(t) <= TERM_CHARS]
+                if found:
+                    yield pd.DataFrame({"term": found, "quality": quality})
+
+    texts = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", F.col("quality").cast("int"))
+    sizes = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
+    counts = texts.mapInPandas(distinct, "term string, quality int").groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("quality").alias("good"))
+    share = lambda part, label: part / float(max(sizes.get(label, 0), 1))
+    apart = F.abs(share(F.col("good"), 1) - share(F.col("n") - F.col("good"), 0))
+    best = counts.where(F.col("n") >= LEAST_DOCUMENTS).orderBy(apart.desc(), "term").limit(TERMS)
+    return tuple(sorted(r["term"] for r in best.collect()))
+
+
+def known_terms(text: Column, terms: tuple[str, ...]) -> Column:
+    """Places in ``terms`` of those that ``text`` contains, ascending."""
+    places = {term: float(i) for i, term in enumerate(terms)}
+
+    @F.pandas_udf("array<double>")
+    def contained(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted({places[t] for found in terms_of(text) for t in found & places.keys()}) for text in texts], dtype=object)
+
+    # Spark may repeat a deterministic function wherever its result is used.
+    return contained.asNondeterministic()(text) if terms else F.array().cast("array<double>")
 
 
 def text_features(text: Column) -> Column:
@@ -50,7 +102,7 @@ def text_features(text: Column) -> Column:
             per_word(count(".,;:")),
             count(CAPITALS) / F.greatest(n, F.lit(1)),
             count("0123456789") / F.greatest(n, F.lit(1)),
-            F.log(m["distinct"]) / F.log(w + 1),
+            F.log1p(m["distinct"]) / F.log1p(w),
             F.least(count("\n") / w, F.lit(1.0)),
             (w < 10).cast("double"),
         )
@@ -67,29 +119,39 @@ def metadata_features(lang: Column, source: Column, n_chars: Column) -> Column:
 
 @dataclass(frozen=True)
 class View:
-    """A logistic regression over scaled features; the first ``kinds`` are looked up by bucket."""
+    """A logistic regression over buckets, scaled numbers and the terms of a text.
+
+    A row has ``kinds`` buckets, then the numbers, then the places of any number of terms. The
+    terms of a row share one unit of length, so that a long text is not judged by its length.
+    """
 
     kinds: int
+    terms: int
     centre: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
     intercept: float
 
     @staticmethod
-    def of(rows: np.ndarray, kinds: int) -> View:
+    def of(rows: list[list[float]], kinds: int, numbers: int, terms: int = 0) -> View:
         """A view scaled to ``rows`` and not fitted yet."""
-        numbers = rows[:, kinds:]
-        return View(kinds, numbers.mean(0), np.maximum(numbers.std(0), 1e-3), np.zeros(0), 0.0)
-
-    def matrix(self, rows: np.ndarray) -> np.ndarray:
-        kinds = [np.eye(KINDS)[rows[:, i].astype(int)] for i in range(self.kinds)]
-        return np.hstack([*kinds, np.clip((rows[:, self.kinds :] - self.centre) / self.scale, -5, 5)])
-
-    def fitted(self, rows: np.ndarray, labels: np.ndarray) -> View:
+        found = np.array([r[kinds : kinds + numbers] for r in rows], float)
+        return View(kinds, terms, found.mean(0), np.maximum(found.std(0), 1e-3), np.zeros(0), 0.0)
+
+    def matrix(self, rows: list[list[float]]) -> np.ndarray:
+        first = self.kinds + len(self.centre)
+        fixed = np.array([r[:first] for r in rows], float)
+        kinds = [np.eye(KINDS)[fixed[:, i].astype(int)] for i in range(self.kinds)]
+        terms = np.zeros((len(rows), self.terms))
+        for own, row in zip(terms, rows):
+            own[np.array(row[first:], int)] = 1 / np.sqrt(max(len(row) - first, 1))
+        return np.hstack([*kinds, np.clip((fixed[:, self.kinds :] - self.centre) / self.scale, -5, 5), terms])
+
+    def fitted(self, rows: list[list[float]], labels: np.ndarray) -> View:
         weights, intercept = fit_dense(self.matrix(rows), labels, l2=2.0)
         return replace(self, weights=weights, intercept=intercept)
 
-    def margins(self, rows: np.ndarray) -> np.ndarray:
+    def margins(self, rows: list[list[float]]) -> np.ndarray:
         return self.matrix(rows) @ self.weights + self.intercept
 
     def margin(self, features: Column) -> Column:
@@ -102,6 +164,13 @@ class View:
             scaled = (F.get(features, F.lit(i + self.kinds)) - float(centre)) / float(scale)
             scaled = F.least(F.greatest(scaled, F.lit(-5.0)), F.lit(5.0))
             total += scaled * float(self.weights[self.kinds * KINDS + i])
+        if self.terms:
+            # One constant instead of an expression per weight.
+            own = F.split(F.lit(",".join(map(repr, self.weights[-self.terms :].tolist()))), ",").cast("array<double>")
+            first = self.kinds + len(self.centre)
+            places = F.slice(features, first + 1, F.size(features) - first)
+            found = F.aggregate(places, F.lit(0.0), lambda acc, place: acc + F.get(own, place.cast("int")))
+            total += found / F.sqrt(F.greatest(F.size(features) - first, F.lit(1)))
         return total
 
 
@@ -112,6 +181,7 @@ class QualityModel:
     text: View | None
     metadata: View | None
     combined: tuple[float, float, float]
+    terms: tuple[str, ...] = ()
 
     def views(self, text: Column, metadata: Column) -> list[Column]:
         """Probability of good quality by text, by metadata and by both."""
@@ -132,95 +202,110 @@ def _sure_of(documents: DataFrame, turn: int, view: View, label: int, most: int,
     return {at: found[at] for at in sorted(found)[:most]}
 
 
-def co_train(labelled: list[tuple], sure_of: Callable[..., dict[int, tuple]], rounds: int = ROUNDS) -> QualityModel:
-    """Fit on rows of text features, metadata features and the label, and on what ``sure_of`` finds.
+def co_train(labelled: list[tuple], sure_of: Callable[..., dict[int, tuple]], terms: tuple[str, ...] = (), rounds: int = ROUNDS) -> QualityModel:
+    """Fit on rows of text features, metadata features, the label and whether to keep the row for the calibration, and on what ``sure_of`` finds.
 
     ``sure_of(turn, view, label, most, known)`` is asked for unlabelled documents as in ``_sure_of``.
-    Every fifth labelled row is kept for the calibration. Fewer than ten labelled rows, or
+    ``terms`` are those that the text features refer to. Fewer than ten labelled rows, or
     labels of one kind only, give a model that accepts everything.
     """
     y = np.array([r[2] for r in labelled], float)
-    kept = np.arange(len(y)) % 5 == 4
+    kept = np.array([r[3] for r in labelled], bool)
     if len(y) < 10 or len(set(y[~kept])) < 2:
         return QualityModel(None, None, (0.0, 0.0, 0.0))
-    seen = [np.array([r[i] for r in labelled], float) for i in (0, 1)]
-    views = [View.of(seen[i][~kept], kinds) for i, kinds in ((0, 0), (1, 2))]
+    part = lambda i, held_out: [r[i] for r in labelled if r[3] == held_out]
+    views = [View.of(part(0, False), 0, TEXT_FEATURES, len(terms)), View.of(part(1, False), 2, 2)]
     share = y[~kept].mean()
     # What each view was handed: its features and pseudo-label by document.
     given: list[dict[int, tuple]] = [{}, {}]
     for turn in range(rounds + 1):
         for i in (0, 1):
             more = list(given[i].values())
-            rows = np.vstack([seen[i][~kept], *[np.array(r, float) for r, _ in more]])
+            rows = [*part(i, False), *[r for r, _ in more]]
             views[i] = views[i].fitted(rows, np.concatenate([y[~kept], [label for _, label in more]]))
         if turn == rounds:
             break
         for i in (0, 1):
             known = set(given[1 - i])
-            for label, part in ((1, share), (0, 1 - share)):
-                found = sure_of(i, views[i], label, round(HANDED_ON * part), known)
+            for label, most in ((1, share), (0, 1 - share)):
+                found = sure_of(i, views[i], label, round(HANDED_ON * most), known)
                 given[1 - i] |= {at: (both[1 - i], label) for at, both in found.items()}
-    margins = np.column_stack([v.margins(s[kept]) for v, s in zip(views, seen)])
     if len(set(y[kept])) < 2:
-        return QualityModel(*views, (1.0, 0.0, 0.0))
+        return QualityModel(*views, (1.0, 0.0, 0.0), terms)
+    margins = np.column_stack([v.margins(part(i, True)) for i, v in enumerate(views)])
     # Penalised towards the text view as it is, so that few rows change little.
     base = margins[:, 0].copy()
     scaled = np.column_stack([base, margins[:, 1] - np.log(y.mean() / (1 - y.mean()))])
     (u, v), w = fit_dense(scaled, y[kept], l2=1.0)
     prior = np.log(y.mean() / (1 - y.mean()))
-    return QualityModel(*views, (float(max(u, 0)), float(max(v, 0)), float(w - max(v, 0) * prior)))
+    return QualityModel(*views, (float(max(u, 0)), float(max(v, 0)), float(w - max(v, 0) * prior)), terms)
 
 
-def _features(documents: DataFrame) -> list[Column]:
+def _features(documents: DataFrame, terms: tuple[str, ...]) -> list[Column]:
     column = lambda name, kind: F.col(name) if name in documents.columns else F.lit(None).cast(kind)
     metadata = metadata_features(column("lang", "string"), column("source", "string"), column("n_chars", "long"))
-    return [text_features(F.col("text")), metadata]
+    return [F.concat(text_features(F.col("text")), known_terms(F.col("text"), terms)), metadata]
+
+
+def _labelled(labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """At most ``rows`` labels, and whether each is kept for the calibration."""
+    at = F.xxhash64("doc_id")
+    chosen = labels.select("doc_id", "quality").dropna().orderBy(at, "quality").limit(rows)
+    return chosen.withColumn("held_out", F.pmod(at, F.lit(CALIBRATION)) == 0)
 
 
-def measure(documents: DataFrame) -> DataFrame:
-    """``doc_id``, its hash ``at``, and the features ``text`` and ``metadata`` of every row of ``documents``."""
-    text, metadata = _features(documents)
-    return documents.select("doc_id", F.xxhash64("doc_id").alias("at"), text.alias("text"), metadata.alias("metadata"))
+def measure(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
+    """``documents`` with a struct ``__quality``: hash ``at`` of the id, features ``text`` and ``metadata``.
+
+    Also returns the terms that the text features refer to, chosen by the ``labels`` outside the calibration.
+    A column ``__quality`` of its own is replaced. Null texts are empty, and missing metadata
+    counts as a kind of its own.
+    """
+    terms = telling_terms(documents, _labelled(labels).where("not held_out").drop("held_out"))
+    text, metadata = _features(documents, terms)
+    features = F.struct(F.xxhash64("doc_id").alias("at"), text.alias("text"), metadata.alias("metadata"))
+    return documents.withColumn("__quality", features), terms
 
 
-def fit(measures: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
-    """Co-train on at most ``rows`` measured documents with a ``quality`` label and on all without one.
+def fit(measured: DataFrame, terms: tuple[str, ...], labels: DataFrame) -> QualityModel:
+    """Co-train on at most ``TRAINING_ROWS`` measured documents with a ``quality`` label and on all without one.
 
-    ``measures`` are the stored rows of ``measure``, read in every round. Rows with a null id or
+    ``measured`` are the stored rows of ``measure``, read in every round. Rows with a null id or
     label are left out.
     """
+    measures = measured.select("doc_id", "__quality.*")
     known = labels.select("doc_id", "quality").dropna()
-    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "quality").limit(rows))
-    sample = sorted((r["at"], r["text"], r["metadata"], r["quality"]) for r in measures.join(chosen, "doc_id").collect())
+    found = measures.join(F.broadcast(_labelled(labels)), "doc_id").collect()
+    sample = sorted((r["at"], r["text"], r["metadata"], r["quality"], r["held_out"]) for r in found)
     unlabelled = without(measures.filter("doc_id is not null"), known.select("doc_id"), "doc_id").drop("doc_id")
     with held(unlabelled, "quality-unlabelled") as free:
-        return co_train([r[1:] for r in sample], partial(_sure_of, free))
-
+        return co_train([r[1:] for r in sample], partial(_sure_of, free), terms)
 
-def score(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """``documents`` with a struct ``quality_score``: chances by ``text``, ``metadata`` and ``both``.
 
-    All rows and columns return; a column ``quality_score`` of its own is replaced. Null texts
-    are empty, and missing metadata counts as a kind of its own.
-    """
-    chances = model.views(F.col("__text"), F.col("__metadata"))
-    text, metadata = _features(documents)
-    measured = documents.withColumns({"__text": text, "__metadata": metadata})
+def score(measured: DataFrame, model: QualityModel) -> DataFrame:
+    """Rows of ``measure`` with a struct ``quality_score`` instead: chances by ``text``, ``metadata`` and ``both``."""
+    chances = model.views(F.col("__quality.text"), F.col("__quality.metadata"))
     named = F.struct(*[c.alias(n) for c, n in zip(chances, ("text", "metadata", "both"))])
-    return measured.withColumn("quality_score", named).drop("__text", "__metadata")
+    return measured.withColumn("quality_score", named).drop("__quality")
 
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` without those whose combined chance of good quality is under one half."""
-    with held(measure(documents), "quality-measures") as measures:
-        model = fit(measures, labels)
-    found = score(documents, model)
-    return found.filter("quality_score.both >= 0.5").select(*documents.columns)
+    """``documents`` without those whose combined chance of good quality is under one half.
+
+    Documents are stored with their features, so that their texts are measured once.
+    """
+    measured, terms = measure(documents, labels)
+    measured = stored(measured, "quality-measures")
+    model = fit(measured, terms, labels)
+    both = model.views(F.col("__quality.text"), F.col("__quality.metadata"))[2]
+    return measured.filter(both >= 0.5).select(*documents.columns)
 
 
 def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every row of ``documents``, learnt from ``labels``."""
-    measures = stored(measure(table(spark, folder, "documents")), "quality-measures")
-    model = fit(measures, table(spark, folder, "labels"))
-    text, metadata, both = model.views(F.col("text"), F.col("metadata"))
-    return measures.select("doc_id", text.alias("text_score"), metadata.alias("metadata_score"), both.alias("score"), (both >= 0.5).alias("kept"))
+    labels = table(spark, folder, "labels")
+    measured, terms = measure(table(spark, folder, "documents"), labels)
+    measured = stored(measured.select("doc_id", "__quality"), "quality-measures")
+    found = score(measured, fit(measured, terms, labels))
+    text, metadata, both = (F.col(f"quality_score.{n}") for n in ("text", "metadata", "both"))
+    return found.select("doc_id", text.alias("text_score"), metadata.alias("metadata_score"), both.alias("score"), (both >= 0.5).alias("kept"))
