@@ -7,20 +7,26 @@ their (bounded) results into report form run over a handful of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickweave.schemas import EVENT_TYPES, FUNNEL_STAGES, WEEKDAY_NAMES
 
 
-def conversion_funnel(events: DataFrame, stages: list[tuple[str, str]] = FUNNEL_STAGES) -> DataFrame:
+def _events_where(condition: Column, rows_col: str | None) -> Column:
+    """Number of events that meet ``condition``."""
+    return F.coalesce(F.sum(F.when(condition, F.col(rows_col))), F.lit(0)) if rows_col else F.count_if(condition)
+
+
+def conversion_funnel(events: DataFrame, stages: list[tuple[str, str]] = FUNNEL_STAGES, rows_col: str | None = None) -> DataFrame:
     """Event totals per funnel stage, each as a percentage of the first stage.
 
     Counts are events, not users, in any order, so a later stage can exceed the first. The
-    rate is null when the first stage has no events. One global aggregation pass.
+    rate is null when the first stage has no events. One global aggregation pass. With ``rows_col``
+    a row stands for as many events as that column says.
     """
-    counts = events.agg(*[F.count_if(F.col("event_type") == et).alias(f"s{i}") for i, (_, et) in enumerate(stages)])
+    counts = events.agg(*[_events_where(F.col("event_type") == et, rows_col).alias(f"s{i}") for i, (_, et) in enumerate(stages)])
     rows = F.array(
         *[
             F.struct(F.lit(i + 1).alias("stage_order"), F.lit(name).alias("stage"), F.col(f"s{i}").alias("count"))
@@ -53,21 +59,22 @@ def funnel_dropoff(funnel: DataFrame) -> DataFrame:
     )
 
 
-def conversion_by_time(events: DataFrame, time_col: str = "timestamp") -> DataFrame:
+def conversion_by_time(events: DataFrame, time_col: str = "timestamp", rows_col: str | None = None) -> DataFrame:
     """Events, purchases and purchase rate per hour of day and weekday of the event time.
 
     Rows without an event time are skipped; cells without rows are absent, which keeps "no
-    traffic" apart from a 0% rate.
+    traffic" apart from a 0% rate. ``rows_col`` as in ``conversion_funnel``.
     """
     ts = F.col(time_col)
     keyed = events.where(ts.isNotNull()).select(
         F.hour(ts).cast("int").alias("hour_of_day"),
         F.weekday(ts).cast("int").alias("day_index"),
         F.col("event_type"),
+        *([rows_col] if rows_col else []),
     )
     agg = keyed.groupBy("hour_of_day", "day_index").agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_if(F.col("event_type") == "purchase").alias("conversions"),
+        _events_where(F.lit(True), rows_col).alias("total_events"),
+        _events_where(F.col("event_type") == "purchase", rows_col).alias("conversions"),
     )
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
     return agg.select(

@@ -65,9 +65,9 @@ def session_partials(events: DataFrame, time_col: str = "event_time") -> DataFra
     )
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine several partial rows per session into one (sums add, times take min and max)."""
-    return partials.groupBy("session_id").agg(
+def merge_partials(partials: DataFrame, keys: list[str] = ["session_id"]) -> DataFrame:
+    """Combine several partial rows per session, or per ``keys``, into one (sums add, times take min and max)."""
+    return partials.groupBy(*keys).agg(
         *[F.sum(c).alias(c) for c in PARTIAL_COLUMNS[:5]],
         F.sum("dwell_sum").alias("dwell_sum"),
         F.sum("dwell_count").alias("dwell_count"),

@@ -122,6 +122,11 @@ def preprocess_events(raw: DataFrame, keys: list[str] = EVENT_KEYS) -> DataFrame
     cleaned = clean_events(raw)
     # Joining reads the sessions twice, once for the hot ones; they are kept, so that events are not rolled up twice.
     sessions = checkpointed(session_metrics(cleaned, time_col="timestamp"))
+    return with_sessions(cleaned, sessions, keys)
+
+
+def with_sessions(cleaned: DataFrame, sessions: DataFrame, keys: list[str] = EVENT_KEYS) -> DataFrame:
+    """Processed events from cleaned ones and the metrics of all their sessions."""
     joined = attach_session_metrics(cleaned, sessions)
     flagged = joined.withColumns(
         {
