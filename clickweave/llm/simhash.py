@@ -92,7 +92,7 @@ def close_pairs(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
         chain = F.element_at(F.array(*[F.lit(_signed(m)) for m in prefix[length]]), F.col("at") + 1)
         close &= F.bit_count(differ.bitwiseAND(chain)) <= length * distance // parts
     close &= F.bit_count(differ) <= distance
-    return keyed("a", exact).join(keyed("b", near), ["at", "key"]).filter(close).select("a", "b")
+    return keyed("a", exact).join(keyed("b", near).hint("merge"), ["at", "key"]).filter(close).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
@@ -100,19 +100,20 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, distance:
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. Fingerprints at most
     ``distance`` bits apart are linked, directly or through others. Equal fingerprints count once
-    in the search, so copies add no pairs. Repeated rows are returned as often as they
+    in the search, so copies add no pairs. All joins merge sorted rows: a table of fingerprints compresses so
+    well that Spark would take it for small and gather it in its driver. Repeated rows are returned as often as they
     occur; documents without words share fingerprint 0; a group that holds only null ids has a
     null ``component_id``.
     """
     prints = stored(fingerprints(documents, words), "fingerprints")
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     linked = connected_components(close_pairs(first.select("fingerprint"), distance))
-    groups = first.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    groups = first.join(linked.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
     groups = groups.withColumn("component", F.coalesce("component", "fingerprint"))
     least = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
     # Most fingerprints stand alone; only those of linked groups need their group's minimum.
-    classes = stored(groups.join(least, "component").select("fingerprint", "component_id"), "fingerprint-groups")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    classes = stored(groups.join(least.hint("merge"), "component").select("fingerprint", "component_id"), "fingerprint-groups")
+    return prints.join(classes.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
