@@ -119,7 +119,9 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, distance:
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` without those that are linked to a document with a smaller ``doc_id``."""
     found = near_duplicates(documents)
-    return without(documents, found.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id")
+    gone = found.filter("doc_id <> component_id").select("doc_id").distinct()
+    # Looked up by share, so that neither the ids are gathered in Spark's driver nor the texts sorted.
+    return without(documents, gone.hint("shuffle_hash"), "doc_id")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
