@@ -53,6 +53,11 @@ def test_session_metrics_join_is_exact_and_balanced(spark, skewed):
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
+def test_events_are_not_sorted_to_join_their_sessions(skewed):
+    plan = preprocess_events(skewed)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_event_segments_with_a_heavy_user(spark, skewed):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
