@@ -118,7 +118,8 @@ def ingest_events(
         .partitionBy("event_date")
         .outputMode("append")
     )
-    return run_available(writer.option("path", sink), trigger)
+    with versions.open_partitions(spark):
+        return run_available(writer.option("path", sink), trigger)
 
 
 def deduplicated_events_stream(

@@ -176,3 +176,22 @@ def test_streams_start_anew_when_their_table_is_replaced(spark, raw, scratch_dir
     after = [query(spark, scratch_dir).count() for query in queries]
     assert before == [half, waves(raw)[0].select("event_id").distinct().count(), 4]
     assert after == [raw.count(), raw.select("event_id").distinct().count(), 4]
+
+
+def test_ingest_by_date_writes_dates_side_by_side(spark, raw, scratch_dir, monkeypatch):
+    landing, sink, cp = (os.path.join(scratch_dir, x) for x in ("landing", "sink", "cp"))
+    run, open_files = jobs.run_available, []
+
+    def watched(writer, trigger=None):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return run(writer, trigger)
+
+    monkeypatch.setattr(jobs, "run_available", watched)
+    # Made-up times: neighbouring rows lie on different dates.
+    day = (F.col("event_id") % 9 + 1).cast("string")
+    mixed = raw.limit(400).withColumn("timestamp", F.concat(F.lit("2026-03-0"), day, F.lit(" 10:00:00")))
+    mixed.coalesce(1).write.parquet(landing)
+    jobs.ingest_events(spark, landing, sink, cp)
+    # Without room for open files, a task sorts all its rows by date first.
+    assert open_files[0] >= 9 and int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == 0
+    assert jobs.read_ingested(spark, sink).count() == 400
