@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickweave.operators import reports
 from clickweave.operators import sessions as sess
 from clickweave.plans.preprocess import preprocess_events
+from clickweave.sources import versions
 from clickweave.sources.tables import read_table
 from clickweave.streaming import jobs
 
@@ -195,3 +197,15 @@ def test_ingest_by_date_writes_dates_side_by_side(spark, raw, scratch_dir, monke
     # Without room for open files, a task sorts all its rows by date first.
     assert open_files[0] >= 9 and int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == 0
     assert jobs.read_ingested(spark, sink).count() == 400
+
+
+def test_partitioned_tables_are_written_side_by_side(spark, raw, scratch_dir, monkeypatch):
+    write, open_files = DataFrameWriter.parquet, []
+
+    def watched(writer, path, *args, **options):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    written = versions.commit(raw, os.path.join(scratch_dir, "table"), partition_by=["event_type"])
+    assert open_files[0] > 1 and spark.read.parquet(written).count() == raw.count()
