@@ -186,7 +186,8 @@ def _search(documents: DataFrame, index, columns: str) -> DataFrame:
 
 def drop_leaked(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that contain an item of ``benchmark``."""
-    return without(documents, _leaked_texts(documents, _split_items(benchmark)).select("doc_id").distinct(), "doc_id")
+    leaked = stored(_leaked_texts(documents, _split_items(benchmark)).select("doc_id").distinct(), "leaked-ids")
+    return without(documents, leaked, "doc_id")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm.common import SPACES, held, let, stored, table, without
+from clickweave.llm.common import BATCH_BYTES, SPACES, TEXTS_AT_ONCE, held, let, setting, stored, table, without
 from clickweave.llm.logistic import fit_dense
 from clickweave.llm.quality_rules import CAPITALS, SYMBOLS
 
@@ -69,7 +69,8 @@ def telling_terms(documents: DataFrame, known: DataFrame) -> tuple[str, ...]:
     share = lambda part, label: part / float(max(sizes.get(label, 0), 1))
     apart = F.abs(share(F.col("good"), 1) - share(F.col("n") - F.col("good"), 0))
     best = counts.where(F.col("n") >= LEAST_DOCUMENTS).orderBy(apart.desc(), "term").limit(TERMS)
-    return tuple(sorted(r["term"] for r in best.collect()))
+    with setting(documents.sparkSession, BATCH_BYTES, TEXTS_AT_ONCE):
+        return tuple(sorted(r["term"] for r in best.collect()))
 
 
 def known_terms(text: Column, terms: tuple[str, ...]) -> Column:
