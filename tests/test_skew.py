@@ -75,3 +75,13 @@ def test_event_segments_with_a_heavy_user(spark, skewed):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_first_events_are_found_without_sorting_all_events(spark):
+    from clickweave.operators.sessions import session_first_event
+
+    rows = [("a", 2, "x"), ("a", 1, "z"), ("a", 1, "y"), ("b", 5, "x"), ("b", None, "w"), (None, 0, "x")]
+    first = session_first_event(spark.createDataFrame(rows, "session_id string, event_id long, page string"))
+    assert sorted(map(tuple, first.collect())) == [("a", 1, "y"), ("b", None, "w")]
+    before_join = first._jdf.queryExecution().sparkPlan().toString().partition("LeftSemi")[2]
+    assert "HashAggregate" in before_join and "Sort" not in before_join
