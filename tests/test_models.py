@@ -103,6 +103,19 @@ def test_kmeans_with_too_few_distinct_vectors_fails(spark):
     assert not result.valid and "distinct" in (result.failed or "")
 
 
+def test_kmeans_does_not_depend_on_how_many_rows_are_held_at_once(planted, monkeypatch):
+    (whole,) = kmeans.fit_many(planted.coalesce(1), [(5, 42)])
+    monkeypatch.setattr(kmeans, "ROWS_AT_ONCE", 7)
+    (pieces,) = kmeans.fit_many(planted.coalesce(1), [(5, 42)])
+    assert pieces.sizes == whole.sizes and np.allclose(pieces.centres, whole.centres)
+
+
+def test_kmeans_gives_rows_between_equal_centres_to_the_first(spark):
+    df = spark.createDataFrame([("a", [-1.0]), ("b", [0.0]), ("c", [1.0])], "user_id string, features array<double>")
+    for model in kmeans.fit_many(df, [(2, seed) for seed in range(8)]):
+        assert model.valid and sum(model.sizes) == 3
+
+
 @pytest.fixture(scope="module")
 def rule_rows(spark):
     # Made-up sessions: converted exactly when the first feature is positive.
