@@ -103,6 +103,24 @@ def test_kmeans_with_too_few_distinct_vectors_fails(spark):
     assert not result.valid and "distinct" in (result.failed or "")
 
 
+def tasks_of_jobs(spark, work) -> list[int]:
+    """Number of tasks in each finished stage that ``work`` ran."""
+    context, group = spark.sparkContext, f"group-{id(work)}"
+    context.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds]
+    return [stage.numTasks for stage in stages if stage and stage.numCompletedTasks]
+
+
+def test_kmeans_reads_all_parts_of_the_rows_side_by_side(spark, planted):
+    parts = planted.repartition(3).localCheckpoint()
+    assert set(tasks_of_jobs(spark, lambda: kmeans.fit_many(parts, [(3, 42)]))) == {3}
+
+
 def test_kmeans_does_not_depend_on_how_many_rows_are_held_at_once(planted, monkeypatch):
     (whole,) = kmeans.fit_many(planted.coalesce(1), [(5, 42)])
     monkeypatch.setattr(kmeans, "ROWS_AT_ONCE", 7)
