@@ -163,3 +163,9 @@ def test_forest_learns_rule_and_importances_sum_to_one(spark, rule_rows, scratch
     assert sorted(scored.collect()) == sorted(again.collect())
     probs = [r.probability for r in scored.collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
+
+
+def test_forest_spreads_many_rows_over_tasks(spark, rule_rows, monkeypatch):
+    monkeypatch.setattr(conv, "ROWS_PER_TASK", 50, raising=False)
+    weighted = sampling.balanced_weights(rule_rows.coalesce(1), "converted")
+    assert 12 in tasks_of_jobs(spark, lambda: conv.train_forest(weighted, num_trees=2, max_depth=2))
