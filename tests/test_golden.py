@@ -82,6 +82,12 @@ def test_user_profiles(processed):
         assert (r.most_used_device, r.most_common_referrer) == exp[9:], u
 
 
+def test_user_profiles_do_not_collect_values_per_user(processed):
+    # Such aggregates sort all their rows once there are more than a few users.
+    plan = users.user_profiles(processed)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan
+
+
 def test_describe_and_nulls(raw):
     d = profile.describe_numeric(raw, "time_spent").first()
     assert (d["count"], d["mean"], d["min"], d["max"]) == (8, 20.0, 4.0, 60.0)
