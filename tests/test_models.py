@@ -169,3 +169,10 @@ def test_forest_spreads_many_rows_over_tasks(spark, rule_rows, monkeypatch):
     monkeypatch.setattr(conv, "ROWS_PER_TASK", 50, raising=False)
     weighted = sampling.balanced_weights(rule_rows.coalesce(1), "converted")
     assert 12 in tasks_of_jobs(spark, lambda: conv.train_forest(weighted, num_trees=2, max_depth=2))
+
+
+def test_rows_get_their_split_without_moving(labelled):
+    marked = sampling.with_split(labelled, "session_id", "converted", 0.2, 42)
+    assert marked.columns == [*labelled.columns, "split"]
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert plan(marked).count("Exchange") == plan(labelled).count("Exchange") and "Join" not in plan(marked)
