@@ -9,11 +9,12 @@ sessions then go through prefix-projected pattern growth.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, islice
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,36 @@ def essential_steps(steps: list[int], kinds: int, longest: int) -> list[int]:
     return kept[::-1]
 
 
+def changes(column: pa.Array) -> np.ndarray:
+    """Whether each value but the first differs from the one before it; missing values are equal."""
+    here, before = column.slice(1), column.slice(0, len(column) - 1)
+    differ = pc.coalesce(pc.not_equal(here, before), pc.xor(pc.is_null(here), pc.is_null(before)))
+    return differ.to_numpy(zero_copy_only=False)
+
+
+def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, str | None, list[int]]]:
+    """Sorted events as ``part``, the session that begins (None if the last one goes on) and up to ``BLOCK`` steps.
+
+    Copies of an event have the same time and stand next to each other; they count once.
+    """
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if last is None else pa.concat_batches([last, batch])
+        begins = changes(rows["session_id"])
+        differs = begins | changes(rows["event_time"]) | changes(rows["event_id"])
+        if last is None:
+            begins, differs = np.append(True, begins), np.append(True, differs)
+        last = batch.slice(batch.num_rows - 1)
+        part, steps = batch["part"][0].as_py(), batch["step"].to_numpy()[differs].tolist()
+        starts = np.flatnonzero(begins[differs]).tolist()
+        sessions = batch["session_id"].take(pa.array(np.flatnonzero(begins))).to_pylist()
+        for session, start, end in zip([None, *sessions], [0, *starts], [*starts, len(steps)]):
+            for at in range(start, end, BLOCK):
+                yield part, session if at == start else None, steps[at : min(at + BLOCK, end)]
+
+
 def session_sequences(steps: DataFrame, kinds: int, longest: int) -> DataFrame:
     """``session_id`` and its ``steps`` in order, without those that do not matter for paths up to ``longest``.
 
@@ -59,11 +90,13 @@ def session_sequences(steps: DataFrame, kinds: int, longest: int) -> DataFrame:
     """
     schema = pa.schema([("session_id", pa.string()), ("part", pa.int32()), ("nth", pa.int32()), ("steps", pa.list_(pa.int32()))])
 
-    def parts(session: str, part: int, own: Iterable[tuple]) -> Iterator[tuple]:
-        # Copies of an event have the same time and stand next to each other.
-        once = (next(copies)[4] for _, copies in groupby(own, key=lambda row: row[2:4]))
-        nth, held = 0, []
-        while more := list(islice(once, BLOCK)):
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        session, part, nth, held = None, None, 0, []
+        for part, begun, more in stretches(batches):
+            if begun is not None:
+                if held:
+                    yield session, part, nth, held
+                session, nth, held = begun, 0, []
             held += more
             if len(held) > BLOCK:
                 held = essential_steps(held, kinds, longest)
@@ -74,8 +107,7 @@ def session_sequences(steps: DataFrame, kinds: int, longest: int) -> DataFrame:
             yield session, part, nth, held
 
     def shortened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
-        found = chain.from_iterable(parts(*key, own) for key, own in groupby(rows, key=lambda row: row[:2]))
+        found = parts(batches)
         while some := list(islice(found, 1024)):
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), schema)], schema=schema)
 
@@ -119,6 +151,8 @@ def frequent_page_sequences(events: DataFrame) -> DataFrame:
     sequences = session_sequences(numbered.drop("category"), len(names), longest)
     # Half a session less than the least number, since the share is not exact as a fraction.
     growth = PrefixSpan(minSupport=(least - 0.5) / used, maxPatternLength=longest, sequenceCol="sequence")
-    found = growth.findFrequentSequentialPatterns(sequences.select(F.transform("steps", lambda s: F.array(s)).alias("sequence")))
+    # Kept, since pattern growth reads the sequences several times.
+    sequences = checkpointed(sequences.select(F.transform("steps", lambda s: F.array(s)).alias("sequence")))
+    found = growth.findFrequentSequentialPatterns(sequences)
     path = F.transform("sequence", lambda s: F.get(known, s[0]))
     return found.select(path.alias("path"), F.col("freq").alias("sessions"), (F.col("freq") / sessions).alias("support"))

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +81,21 @@ def test_support_is_a_share_of_all_sessions_and_exactly_five_percent_is_enough(s
     found = paths.frequent_page_sequences(spark.createDataFrame(rows, EVENTS)).collect()
     assert [(r.path, r.sessions, r.support) for r in found] == [(["cart"], 2, pytest.approx(0.05))]
     assert paths.frequent_page_sequences(spark.createDataFrame(rows, EVENTS).where(F.lit(False))).count() == 0
+
+
+def test_stretches_go_on_over_batches_and_leave_out_copies():
+    rows = [("a", 1, 5, 0), ("a", 1, 5, 0), ("a", 1, None, 1), ("a", 1, None, 1), ("a", 2, 5, 2), ("b", 2, 5, 3), ("c", 2, 5, 4)]
+    names = ["session_id", "event_time", "event_id", "step"]
+    for size in range(1, len(rows) + 1):
+        batches = [
+            pa.RecordBatch.from_arrays([pa.array(c) for c in (*zip(*rows[at : at + size]), [7] * len(rows[at : at + size]))], [*names, "part"])
+            for at in range(0, len(rows), size)
+        ]
+        typed = [b.cast(pa.schema([("session_id", pa.string()), *[(n, pa.int64()) for n in (*names[1:], "part")]])) for b in batches]
+        whole: list = []
+        for part, session, steps in paths.stretches(typed):
+            assert part == 7
+            whole += [(session, steps)] if session else []
+            if not session:
+                whole[-1] = (whole[-1][0], whole[-1][1] + steps)
+        assert whole == [("a", [0, 1, 2]), ("b", [3]), ("c", [4])]
