@@ -1,13 +1,14 @@
 """Weekly refresh: takes in the events received in a week and brings events, profiles and reports up to date.
 
 What earlier weeks add up to is kept as counts per visit and per hour, so only the new week is aggregated from
-events. Late events change sessions of earlier weeks; the processed events of those weeks are written anew, all
-others stay as they are. A load becomes visible as a whole or not at all.
+events. Late events change sessions of earlier weeks; the processed events of those sessions are written anew with
+the week's own, and readers leave out the earlier ones. A load becomes visible as a whole or not at all.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from clickweave.operators import reports, users
 from clickweave.operators.sessions import finalize_session_metrics, merge_partials
 from clickweave.plans.common import clickstream
-from clickweave.plans.preprocess import clean_events, with_sessions
+from clickweave.plans.preprocess import EVENT_KEYS, PROCESSED_COLUMNS, clean_events, with_sessions
 from clickweave.sources import versions
 from clickweave.workspace import checkpointed, input_version, job_dir
 
@@ -23,6 +24,8 @@ LOADS = (
     "load_week date, new_rows bigint, new_sessions bigint, updated_sessions bigint,"
     " page_views bigint, purchases bigint, purchase_rate double, path string"
 )
+#: Sessions with late events that are sent to all tasks rather than moving the events of all earlier weeks.
+FEW_SESSIONS = 1_000_000
 REPORT_COLUMNS = ["load_week", "new_rows", "new_sessions", "updated_sessions", "page_views", "purchases", "purchase_rate"]
 
 
@@ -61,30 +64,36 @@ def apply_week(spark: SparkSession, root: str, raw: DataFrame, week: date | None
     cleaned = clean_events(received_in(raw, week))
     visits, hours = users.user_visits(cleaned), events_by_hour_and_type(cleaned)
     new_rows = visits.agg(F.sum("session_event_count")).first()[0] or 0
-    own = visits.where(F.col("session_id").isNotNull()).select("session_id").distinct()
-    weeks = own.withColumn("load_week", F.lit(week).cast("date"))
-    met, updated, changed = own.count(), 0, set()
+    own = checkpointed(visits.where(F.col("session_id").isNotNull()).select("session_id").distinct())
+    load_week = F.lit(week).cast("date").alias("load_week")
+    # The load that holds a session's processed events, and those that held them before.
+    latest = own.select("session_id", load_week)
+    replaced, met, updated, changing = latest.limit(0), own.count(), 0, received_in(raw, week)
     if done:
-        earlier = checkpointed(stored("session_weeks").join(own, "session_id"))
-        updated = earlier.select("session_id").distinct().count()
-        changed = {r[0] for r in earlier.select("load_week").distinct().collect()}
-        weeks = stored("session_weeks").unionByName(weeks)
+        earlier = checkpointed(stored("latest_loads").join(own, "session_id"))
+        updated = earlier.count()
+        latest = stored("latest_loads").join(own, "session_id", "left_anti").unionByName(latest)
+        replaced = stored("replaced").unionByName(earlier)
+        before = reduce(DataFrame.unionByName, [received_in(raw, w) for w in done])
+        late = earlier.select("session_id")
+        changing = changing.unionByName(before.join(F.broadcast(late) if updated <= FEW_SESSIONS else late, "session_id", "left_semi"))
         visits = checkpointed(merge_partials(stored("visits").unionByName(visits), users.VISIT))
         hours = stored("hours").unionByName(hours).groupBy("timestamp", "event_type").agg(F.sum("n").alias("n"))
     hours = checkpointed(hours)
-    sessions = checkpointed(finalize_session_metrics(merge_partials(visits.where(F.col("session_id").isNotNull()))))
-    paths = {w: versions.new_version(f"{root}/events") for w in {week} | changed}
-    for of_week, path in paths.items():
-        with_sessions(clean_events(received_in(raw, of_week)), sessions).write.parquet(path)
+    sessions = checkpointed(finalize_session_metrics(merge_partials(visits.join(own, "session_id", "left_semi"))))
+    path = versions.new_version(f"{root}/events")
+    marked = clean_events(changing).withColumn("has_session", F.col("session_id").isNotNull())
+    with_sessions(marked, sessions, [*EVENT_KEYS, "has_session"]).withColumn("load_week", load_week).write.parquet(path)
     funnel = reports.conversion_funnel(hours, rows_col="n")
     stages = {r["stage"]: r for r in funnel.collect()}
     views, bought = stages["Page Views"], stages["Purchase"]
-    done[week] = dict(zip(REPORT_COLUMNS, (week, new_rows, met - updated, updated, views["count"], bought["count"], bought["conversion_rate"])))
-    rows = [[(row | {"path": paths.get(w, row.get("path"))})[c] for c in (*REPORT_COLUMNS, "path")] for w, row in done.items()]
+    done[week] = dict(zip(REPORT_COLUMNS, (week, new_rows, met - updated, updated, views["count"], bought["count"], bought["conversion_rate"])), path=path)
+    rows = [[row[c] for c in (*REPORT_COLUMNS, "path")] for row in done.values()]
     tables = {
         "loads": spark.createDataFrame(rows, LOADS),
         "visits": visits,
-        "session_weeks": weeks,
+        "latest_loads": latest,
+        "replaced": replaced,
         "hours": hours,
         "profiles": users.user_profiles_of_visits(visits),
         "funnel": funnel,
@@ -95,8 +104,11 @@ def apply_week(spark: SparkSession, root: str, raw: DataFrame, week: date | None
 
 
 def processed_events(spark: SparkSession, root: str) -> DataFrame:
-    """Processed events of all weeks taken in so far."""
-    return spark.read.parquet(*[r["path"] for r in versions.read_current_table(spark, root, "loads").collect()])
+    """Processed events of all weeks taken in so far, each session's from the last load that changed it."""
+    written = spark.read.parquet(*[r["path"] for r in versions.read_current_table(spark, root, "loads").collect()])
+    replaced = versions.read_current_table(spark, root, "replaced").toDF("__session", "__load")
+    outdated = F.col("has_session") & (F.col("session_id") == F.col("__session")) & F.col("load_week").eqNullSafe(F.col("__load"))
+    return written.join(replaced, outdated, "left_anti").select(*PROCESSED_COLUMNS)
 
 
 def refresh_root(spark: SparkSession, folder: str) -> str:

@@ -49,3 +49,17 @@ def test_events_without_a_receipt_time_are_a_load_of_their_own(spark, sf_small,
     assert weeks[0] is None and len(weeks) == 2 and weekly.received_weeks(raw.limit(0)) == []
     assert all([weekly.apply_week(spark, scratch_dir, raw, week) for week in weeks])
     assert weekly.processed_events(spark, scratch_dir).count() == 100
+
+
+def test_a_load_writes_only_events_of_sessions_that_it_changes(spark, sf_small, scratch_dir):
+    raw = clickstream(spark, sf_small)
+    first, second = weekly.received_weeks(raw)[:2]
+    paths = lambda: {r.load_week: r.path for r in versions.read_current_table(spark, scratch_dir, "loads").collect()}
+    weekly.apply_week(spark, scratch_dir, raw, first)
+    before = paths()
+    weekly.apply_week(spark, scratch_dir, raw, second)
+    after = paths()
+    assert after[first] == before[first]
+    own = weekly.received_in(raw, second)
+    late = weekly.received_in(raw, first).join(own.select("session_id").distinct(), "session_id", "left_semi")
+    assert spark.read.parquet(after[second]).count() == own.count() + late.count() > own.count()
