@@ -18,6 +18,8 @@ from clickweave.operators.sessions import with_event_time
 FUNNEL = {"page_view": "Page Views", "click": "Clicks", "add_to_cart": "Add to Cart", "purchase": "Purchase"}
 #: A visit ends when the user does nothing for so long; a cart is abandoned if nothing is bought for so long.
 INACTIVITY = "INTERVAL 30 MINUTES"
+#: Events that a task puts in order at once, at a few hundred bytes each.
+ROWS_PER_TASK = 250_000
 
 
 def hour_of(time: str):
@@ -30,7 +32,8 @@ def page_transitions(events: DataFrame) -> DataFrame:
 
     Events are ordered by time, then ``event_id``; copies of an event count once. Events are
     ordered within each hour of a session, and the hours are then linked by their first and
-    last categories, so that a session with very many events is spread over many tasks.
+    last categories, so that a session with very many events is spread over many tasks. The number of
+    tasks grows with the events, and so their memory does not.
     """
     timed = with_event_time(events).where(F.col("session_id").isNotNull() & F.col("event_time").isNotNull())
     steps = timed.select(
@@ -40,6 +43,12 @@ def page_transitions(events: DataFrame) -> DataFrame:
         "event_id",
         F.coalesce(F.lower("page_category"), F.lit("unknown")).alias("from_category"),
     )
+    rows = events.count()
+
+    def spread(df: DataFrame, *keys: str) -> DataFrame:
+        return df.repartition(-(-rows // ROWS_PER_TASK), *keys) if rows > ROWS_PER_TASK else df
+
+    steps = spread(steps, "session_id", "hour")
     in_hour = Window.partitionBy("session_id", "hour").orderBy("event_time", "event_id")
     once = steps.withColumn("before", F.lag("event_id").over(in_hour)).where(
         F.col("before").isNull() | (F.col("before") != F.col("event_id"))
@@ -48,15 +57,16 @@ def page_transitions(events: DataFrame) -> DataFrame:
         {"to_category": F.lead("from_category").over(in_hour), "place": F.row_number().over(in_hour)}
     )
     # One row per hour and pair, and the categories at which the hour begins and ends.
-    within = linked.where(F.col("to_category").isNotNull()).select("session_id", "from_category", "to_category")
+    pair = ["session_id", "hour", "from_category", "to_category"]
+    within = linked.where(F.col("to_category").isNotNull()).groupBy(*pair).agg(F.count(F.lit(1)).alias("n"))
     hours = linked.groupBy("session_id", "hour").agg(
         F.max(F.when(F.col("place") == 1, F.col("from_category"))).alias("first"),
         F.max(F.when(F.col("to_category").isNull(), F.col("from_category"))).alias("from_category"),
     )
     by_hour = Window.partitionBy("session_id").orderBy("hour")
-    across = hours.withColumn("to_category", F.lead("first").over(by_hour)).where(F.col("to_category").isNotNull())
-    pairs = within.unionByName(across.select("session_id", "from_category", "to_category"))
-    per_session = pairs.groupBy("session_id", "from_category", "to_category").agg(F.count(F.lit(1)).alias("n"))
+    across = spread(hours, "session_id").withColumn("to_category", F.lead("first").over(by_hour)).where(F.col("to_category").isNotNull())
+    pairs = spread(within.unionByName(across.select(*pair, F.lit(1).cast("bigint").alias("n"))), "session_id")
+    per_session = pairs.groupBy("session_id", "from_category", "to_category").agg(F.sum("n").alias("n"))
     counts = per_session.groupBy("from_category", "to_category").agg(
         F.sum("n").cast("bigint").alias("transitions"), F.count(F.lit(1)).alias("sessions")
     )

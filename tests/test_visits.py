@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import functions as F
 
 from clickweave.operators import segments, visits
+from clickweave.plans.common import clickstream
 
 SCHEMA = "event_id long, user_id string, session_id string, timestamp string, page_category string"
 
@@ -122,3 +123,13 @@ def test_a_busy_user_is_spread_over_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert sum(sizes) == 6000 and max(sizes) < 3000
+
+
+def test_events_of_page_transitions_are_ordered_by_as_many_tasks_as_they_need(spark, sf_small, monkeypatch):
+    raw = clickstream(spark, sf_small)
+    rows = sorted(map(str, visits.page_transitions(raw).select("from_category", "to_category", "transitions").collect()))
+    monkeypatch.setattr(visits, "ROWS_PER_TASK", 100)
+    spread = visits.page_transitions(raw)
+    tasks = -(-raw.count() // 100)
+    assert f", {tasks})" in spread._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, spread.select("from_category", "to_category", "transitions").collect())) == rows
